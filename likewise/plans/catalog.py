@@ -17,11 +17,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from likewise.config import run_dir
+from likewise.operators import activity as act
 from likewise.operators import extract, scoring, seeds, sets, stats
 from likewise.operators import encode as enc
-from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, feature_table
+from likewise.plans import jobs
+from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, feature_table, top_app_feature_table
 from likewise.sources import dictionaries as dicts
-from likewise.sources import tables
+from likewise.sources import tables, textio
+from likewise.sources.store import DailyStore
 from likewise.sources import window as win
 
 TOP_K = 1000
@@ -273,21 +277,34 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_genuine_macs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seeds.filter_genuine_macs(_values(spark, data_dir, "raw_identifiers"), _values(spark, data_dir, "mac_prefixes"))
+    """Genuine-vendor lines of the uploaded list, written as one text file and read back."""
+    out = run_dir(spark, "genuine-macs")
+    return jobs.filter_genuine_macs(
+        _values(spark, data_dir, "raw_identifiers"), _values(spark, data_dir, "mac_prefixes"), out
+    )
 
 
 def resolve_device_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices owning a listed MAC, written as one text file and read back."""
     registry = tables.read_registry(spark, _path(data_dir, "device_registry"))
-    return seeds.resolve_device_ids(registry, _values(spark, data_dir, "raw_identifiers"), "mac")
+    out = run_dir(spark, "resolved-ids")
+    return jobs.resolve_device_ids(registry, _values(spark, data_dir, "raw_identifiers"), "mac", out)
 
 
 def seed_macs_to_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genuine MAC lines (written) resolved to devices (written as one file)."""
+    out = run_dir(spark, "seed-macs")
     registry = tables.read_registry(spark, _path(data_dir, "device_registry"))
-    return seeds.resolve_device_ids(registry, filter_genuine_macs(spark, data_dir), "mac")
+    kept = jobs.filter_genuine_macs(
+        _values(spark, data_dir, "raw_identifiers"), _values(spark, data_dir, "mac_prefixes"), f"{out}/genuine_macs"
+    )
+    return jobs.resolve_device_ids(registry, kept, "mac", f"{out}/devices")
 
 
 def match_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seeds.match_seeds(standard_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"))
+    """Feature rows of the seed lines, written as id<TAB>features in one file."""
+    out = run_dir(spark, "matched-seeds")
+    return jobs.match_seeds(standard_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"), out)
 
 
 def sample_devices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +315,7 @@ def approx_seed_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct seed lines, and those naming a device with features, by HyperLogLog."""
     seed_lines = _values(spark, data_dir, "seed_list")
     ids = standard_feature_table(spark, data_dir).select(F.col("device_id").alias("value"))
-    matched = seeds.lookup_join(seed_lines, ids, "value", "left_semi")
+    matched = seed_lines.join(ids, "value", "left_semi")
     rsd = 0.005
     n_seeds = seed_lines.agg(F.approx_count_distinct("value", rsd).alias("seeds"))
     n_matched = matched.agg(F.approx_count_distinct("value", rsd).alias("matched"))
@@ -310,3 +327,205 @@ def approx_seed_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.least("matched", "seeds").cast("bigint").alias("matched"),
     )
 
+
+
+# --- jobs that write -------------------------------------------------------------------
+
+
+def _sources(spark: SparkSession, data_dir: str) -> FeatureSources:
+    return FeatureSources.from_folder(spark, data_dir)
+
+
+def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged build (daily store, period sets, encodings, text), read back."""
+    out = run_dir(spark, "feature-build")
+    return jobs.build_feature_table(_sources(spark, data_dir), _till(spark, data_dir), STANDARD_DAYS, out)
+
+
+def build_top_app_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features = a device's apps among the top-app vocabulary; written as text."""
+    src = _sources(spark, data_dir)
+    table = top_app_feature_table(src, read_top_app_dictionary(spark, data_dir), _till(spark, data_dir))
+    out = run_dir(spark, "top-app-features")
+    textio.write_lines(textio.features_to_text(table), out)
+    return textio.read_feature_table(spark, out)
+
+
+def lookalike_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build features, score with the external model, rank and write the ranking."""
+    out = run_dir(spark, "lookalike-scoring")
+    features = jobs.build_feature_table(
+        _sources(spark, data_dir), _till(spark, data_dir), STANDARD_DAYS, f"{out}/build"
+    )
+    return jobs.score_and_rank(features, _weights(spark, data_dir), f"{out}/scores")
+
+
+def export_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked scores written as text, read back in file and line order."""
+    out = run_dir(spark, "scores")
+    jobs.export_scores(rank_devices(spark, data_dir), out)
+    lines = textio.numbered_file_lines(spark, out).select(
+        F.col("line_no").alias("position"), F.col("line").alias("value")
+    )
+    return textio.scores_from_text(lines, keep=["position"])
+
+
+def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """10% reproducible sample of the feature table, label 0, as one LibSVM file."""
+    out = run_dir(spark, "training-set")
+    return jobs.build_training_set(standard_feature_table(spark, data_dir), out, 0, SAMPLE_PROPORTION, SAMPLE_SALT)
+
+
+def export_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row as a LibSVM line, positive when the device is a seed."""
+    features = standard_feature_table(spark, data_dir)
+    seed_ids = seeds.match_seeds(features, _values(spark, data_dir, "seed_list"), distinct=True).select(
+        "device_id", F.lit(1).alias("label")
+    )
+    labelled = features.join(seed_ids, "device_id", "left").fillna(0, ["label"])
+    out = run_dir(spark, "libsvm")
+    return jobs.export_libsvm(labelled, out)
+
+
+def labelled_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "labelled-export")
+    return jobs.labelled_training_export(
+        standard_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"), out, SAMPLE_PROPORTION, SAMPLE_SALT
+    )
+
+
+def seed_macs_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "seed-macs-training")
+    return jobs.seed_macs_to_training_set(
+        _values(spark, data_dir, "raw_identifiers"),
+        _values(spark, data_dir, "mac_prefixes"),
+        tables.read_registry(spark, _path(data_dir, "device_registry")),
+        standard_feature_table(spark, data_dir),
+        out,
+    )
+
+
+def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-2 statistics of the feature table, with both reports written."""
+    out = run_dir(spark, "describe")
+    return jobs.describe_features(standard_feature_table(spark, data_dir), out, 2)
+
+
+def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    out = run_dir(spark, "describe")
+    jobs.describe_features(standard_feature_table(spark, data_dir), out, 2)
+    return textio.numbered_file_lines(spark, f"{out}/{name}")
+
+
+def export_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature report file's lines, numbered from 1."""
+    out = run_dir(spark, "feature-report")
+    jobs.describe_features(standard_feature_table(spark, data_dir), out, 1)
+    return textio.numbered_file_lines(spark, f"{out}/features")
+
+
+def export_pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pair report file's lines, numbered from 1."""
+    return _report(spark, data_dir, "pairs")
+
+
+# --- text round trips -----------------------------------------------------------------
+
+
+def _round_trip(spark: SparkSession, name: str, lines: DataFrame, reader) -> DataFrame:
+    out = run_dir(spark, name)
+    textio.write_lines(lines, out)
+    return reader(spark.read.text(out))
+
+
+def app_sets_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_trip(spark, "app-sets", textio.app_sets_to_text(period_app_sets(spark, data_dir)), textio.app_sets_from_text)
+
+
+def aoi_sets_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_trip(spark, "aoi-sets", textio.aoi_sets_to_text(period_aoi_sets(spark, data_dir)), textio.aoi_sets_from_text)
+
+
+def model_sets_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _round_trip(
+        spark, "model-sets", textio.model_sets_to_text(period_model_sets(spark, data_dir)), textio.model_sets_from_text
+    )
+
+
+def export_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch timelines written as text; returns each device's line."""
+    out = run_dir(spark, "timeline")
+    timeline = launch_timeline(spark, data_dir)
+    textio.write_lines(textio.timeline_to_text(timeline), out)
+    lines = spark.read.text(out)
+    return lines.select(F.substring_index("value", "\t", 1).alias("device_id"), F.col("value").alias("line"))
+
+
+def active_hours_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: app-hour lines and device-hour lines written, app lines read back."""
+    out = run_dir(spark, "hour-profiles")
+    jobs.build_hour_profiles(tables.read_ad_events(spark, _path(data_dir, "ad_events")), out)
+    lines = spark.read.schema("value string, day date").text(f"{out}/app_hours")
+    return textio.app_hours_from_text(lines, keep=["day"])
+
+
+# --- activity ----------------------------------------------------------------------------
+
+
+def package_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.package_launch_counts(_device_log(spark, data_dir))
+
+
+def day_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = _device_log(spark, data_dir).where(F.col("source") == "ta")
+    return act.day_ordinals(log, _till(spark, data_dir), STANDARD_DAYS)
+
+
+def launch_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.launch_timeline(_device_log(spark, data_dir), _till(spark, data_dir), STANDARD_DAYS)
+
+
+def build_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "activity")
+    return jobs.build_activity_features(_device_log(spark, data_dir), _till(spark, data_dir), STANDARD_DAYS, out)
+
+
+def active_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.active_hours(tables.read_ad_events(spark, _path(data_dir, "ad_events")))
+
+
+def device_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return act.device_hour_profile(active_hours(spark, data_dir))
+
+
+def build_hour_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "hour-profiles")
+    return jobs.build_hour_profiles(tables.read_ad_events(spark, _path(data_dir, "ad_events")), out)
+
+
+# --- daily store ----------------------------------------------------------------------------
+
+
+def daily_store_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged day written to a day-partitioned store (the last day twice),
+    then the whole store read back."""
+    src = _sources(spark, data_dir)
+    store = DailyStore(spark, run_dir(spark, "daily-store"))
+    first = min(win.earliest_day(src.device_log), win.earliest_day(src.location_log))
+    last = max(win.latest_day(src.device_log), win.latest_day(src.location_log))
+    jobs.add_days_to_store(src, store, first, last)
+    jobs.add_days_to_store(src, store, last, last)
+    return store.read_all_as_text()
+
+
+def incremental_period_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the window's first days, add the rest (rewriting the boundary day),
+    then refresh the period sets from the store."""
+    src = _sources(spark, data_dir)
+    till = _till(spark, data_dir)
+    first = till - dt.timedelta(days=STANDARD_DAYS - 1)
+    split = till - dt.timedelta(days=14)
+    store = DailyStore(spark, run_dir(spark, "incremental-store"))
+    jobs.add_days_to_store(src, store, first, split)
+    jobs.add_days_to_store(src, store, split, till)
+    return jobs.refresh_period_sets(store, till, STANDARD_DAYS)

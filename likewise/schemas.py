@@ -70,3 +70,5 @@ FEATURE_TABLE = T.StructType(
         T.StructField("features", T.ArrayType(T.IntegerType())),
     ]
 )
+
+TIMELINE = T.ArrayType(TIMELINE_ENTRY)

@@ -31,10 +31,10 @@ def number_lines(spark: SparkSession, path: str) -> DataFrame:
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
+        F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
-    numbered = with_position(raw, [F.col("_file"), F.col("_start"), F.col("_seq")], "line_no")
+    numbered = with_position(raw, [F.col("_file"), F.col("_block"), F.col("_seq")], "line_no")
     return numbered.select(F.col("line_no").cast("bigint"), "line")
 
 

@@ -104,3 +104,8 @@ def union_sources(
 def latest_day(log: DataFrame) -> dt.date:
     """Most recent day present in a daily log (a one-value aggregate)."""
     return log.agg(F.max("day")).first()[0]
+
+
+def earliest_day(log: DataFrame) -> dt.date:
+    """Oldest day present in a daily log (a one-value aggregate)."""
+    return log.agg(F.min("day")).first()[0]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from likewise.config import run_dir
 from likewise.operators import activity as act
-from likewise.operators import extract, scoring, seeds, sets, stats
+from likewise.operators import extract, scoring, seeds, sets, stats, training
 from likewise.operators import encode as enc
 from likewise.plans import jobs
 from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, feature_table, top_app_feature_table
@@ -529,3 +529,41 @@ def incremental_period_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.add_days_to_store(src, store, first, split)
     jobs.add_days_to_store(src, store, split, till)
     return jobs.refresh_period_sets(store, till, STANDARD_DAYS)
+
+
+# --- training ----------------------------------------------------------------------------
+
+
+def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.label_seeds(standard_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"))
+
+
+def _n_features(spark: SparkSession, data_dir: str) -> int:
+    """Largest feature index of the app-tag, place and model dictionaries."""
+    row = dicts.max_feature_index(
+        read_app_tag_dictionary(spark, data_dir), read_aoi_dictionary(spark, data_dir), read_model_dictionary(spark, data_dir)
+    ).first()
+    return int(row[0])
+
+
+def train_lookalike_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights fitted on the non-held-out rows, written as a weight file
+    (line n = feature n) and read back with the scorer's reader."""
+    fit, _ = training.split_holdout(_labelled(spark, data_dir))
+    weights = training.logistic_weights(fit, _n_features(spark, data_dir))
+    out = run_dir(spark, "weights")
+    textio.write_lines(
+        weights.select("feature", F.col("weight").cast("string").alias("value")),
+        out,
+        num_files=1,
+        sort_within=[F.col("feature")],
+    )
+    return dicts.parse_model_weights(textio.numbered_file_lines(spark, out))
+
+
+def seed_lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on all labelled rows, score the non-seed devices and keep the best 1000."""
+    labelled = _labelled(spark, data_dir)
+    weights = training.logistic_weights(labelled, _n_features(spark, data_dir))
+    candidates = labelled.where(F.col("label") == 0).select("device_id", "features")
+    return scoring.top_k_devices(scoring.score_devices(candidates, weights), TOP_K)

@@ -289,3 +289,218 @@ WHERE deviceId IS NULL OR seq IS NULL OR apps IS NULL
    OR len(list_filter(seq, lambda p: p.packageName IS NULL)) > 0
    OR len(map_keys(apps)) + len(seq) = 0"""
 )
+
+
+def _feature_ctes(aligned: bool) -> str:
+    """The feature-table CTEs over aligned days, or over every day of the window."""
+    if aligned:
+        return _FEATURE_TABLE_CTES
+    return _FEATURE_TABLE_CTES.replace(
+        "dev AS (SELECT * FROM device_log WHERE day IN (SELECT day FROM days)),\n"
+        "loc AS (SELECT * FROM location_log WHERE day IN (SELECT day FROM days)),",
+        "dev AS (SELECT device_log.* FROM device_log, till WHERE day BETWEEN lo AND hi),\n"
+        "loc AS (SELECT location_log.* FROM location_log, till WHERE day BETWEEN lo AND hi),",
+    )
+
+
+ASSEMBLE_FEATURES_SQL = _feature_ctes(False) + "SELECT device_id, features FROM feature_table"
+
+ENCODE_APP_TAGS_SQL = (
+    _feature_ctes(False)
+    + "SELECT device_id, list_sort(list(f)) AS features FROM tag_feats GROUP BY device_id"
+)
+
+ENCODE_AOIS_SQL = (
+    _feature_ctes(False)
+    + """SELECT r.device_id, list_sort(coalesce(list(DISTINCT f.f) FILTER (WHERE f.f IS NOT NULL), [])) AS features
+FROM (SELECT DISTINCT device_id FROM aoi_rows) r LEFT JOIN aoi_feats f ON f.device_id = r.device_id
+GROUP BY r.device_id"""
+)
+
+ENCODE_MODELS_SQL = (
+    _feature_ctes(False)
+    + """SELECT r.device_id, list_sort(coalesce(list(DISTINCT f.f) FILTER (WHERE f.f IS NOT NULL), [])) AS features
+FROM (SELECT DISTINCT device_id FROM model_keys) r LEFT JOIN model_feats f ON f.device_id = r.device_id
+GROUP BY r.device_id"""
+)
+
+_TOP_APPS = """,
+top_dict AS (
+  SELECT key, arg_max(idx, line_no) AS idx FROM (
+    SELECT line_no, string_split_regex(line, '[ \\t]+')[3]::BIGINT AS key,
+           string_split_regex(line, '[ \\t]+')[1]::INTEGER AS idx
+    FROM top_app_dict) GROUP BY key)
+SELECT a.device_id, list_sort(list(DISTINCT t.idx)) AS features
+FROM app_items a JOIN top_dict t ON a.item = t.key GROUP BY a.device_id"""
+
+ENCODE_TOP_APPS_SQL = _feature_ctes(False) + _TOP_APPS
+BUILD_TOP_APP_FEATURE_TABLE_SQL = _FEATURE_TABLE_CTES + _TOP_APPS
+
+SCAN_DAY_WINDOW_SQL = """SELECT deviceId, seq, apps, info, day, source FROM device_log
+WHERE day BETWEEN (SELECT max(day) - 29 FROM device_log) AND (SELECT max(day) FROM device_log)"""
+
+_DAY_START_MS = "epoch_ms(day::TIMESTAMP)"
+
+_AD_ROWS = (
+    "FROM ad_events WHERE tdid IS NOT NULL AND receiveTime >= "
+    + _DAY_START_MS
+    + " AND receiveTime < "
+    + _DAY_START_MS
+    + " + 86400000"
+)
+
+EXTRACT_AD_EVENTS_SQL = (
+    "SELECT day, tdid AS device_id, app.appName AS app_name, make_timestamp(receiveTime * 1000) AS event_time "
+    + _AD_ROWS
+)
+
+ACTIVE_HOURS_SQL = (
+    "SELECT day, tdid AS device_id, app.appName AS app_name, "
+    "list_sort(list(DISTINCT floor((receiveTime - " + _DAY_START_MS + ") / 3600000)::INTEGER)) AS hours "
+    + _AD_ROWS
+    + " GROUP BY 1, 2, 3"
+)
+
+DEVICE_HOUR_PROFILE_SQL = (
+    "SELECT day, device_id, list_sort(flatten(list(hours))) AS hours FROM ("
+    + ACTIVE_HOURS_SQL
+    + ") GROUP BY day, device_id"
+)
+
+DAY_ORDINALS_SQL = (
+    "WITH "
+    + _WINDOW
+    + """, d AS (SELECT DISTINCT day FROM device_log, till WHERE source = 'ta' AND day BETWEEN lo AND hi)
+SELECT day, (row_number() OVER (ORDER BY day))::INTEGER AS day_index FROM d"""
+)
+
+_LAUNCH_ROWS = (
+    """SELECT deviceId AS device_id, day, source,
+       list_transform(list_sort(list_distinct(h)),
+                      lambda a: {'app': a, 'n': len(list_filter(h, lambda y: y = a))::INTEGER}) AS counts
+FROM (SELECT *, list_transform(seq, lambda p: """
+    + _H.format(x="p.packageName")
+    + """) AS h
+      FROM device_log
+      WHERE deviceId IS NOT NULL AND seq IS NOT NULL
+        AND len(list_filter(seq, lambda p: p.packageName IS NULL)) = 0)"""
+)
+
+PACKAGE_LAUNCH_COUNTS_SQL = _LAUNCH_ROWS
+
+LAUNCH_TIMELINE_SQL = (
+    "WITH "
+    + _WINDOW
+    + """, d AS (SELECT DISTINCT day FROM device_log, till WHERE source = 'ta' AND day BETWEEN lo AND hi),
+ords AS (SELECT day, (row_number() OVER (ORDER BY day))::INTEGER AS day_index FROM d),
+counted AS ("""
+    + _LAUNCH_ROWS
+    + """)
+SELECT c.device_id, list_sort(list({'day_index': o.day_index, 'counts': c.counts})) AS timeline
+FROM counted c JOIN ords o ON c.day = o.day WHERE c.source = 'ta'
+GROUP BY c.device_id"""
+)
+
+EXPORT_TIMELINE_SQL = (
+    """SELECT device_id, device_id || chr(9) || array_to_string(list_transform(timeline,
+         lambda e: e.day_index::VARCHAR || '|' || array_to_string(list_transform(e.counts,
+               lambda c: c.app::VARCHAR || ':' || c.n::VARCHAR), ' ')), ',') AS line
+FROM ("""
+    + LAUNCH_TIMELINE_SQL
+    + ")"
+)
+
+APP_SETS_TEXT_IO_SQL = PERIOD_APP_SETS_SQL
+MODEL_SETS_TEXT_IO_SQL = PERIOD_MODEL_SETS_SQL
+MERGE_SET_TABLES_SQL = PERIOD_APP_SETS_SQL
+
+AOI_SETS_TEXT_IO_SQL = (
+    """SELECT device_id, list_sort(list_distinct(list_filter(
+         flatten(list_transform(items, lambda l: string_split(l, ' '))),
+         lambda t: t <> '' AND t <> 'null'))) AS items
+FROM ("""
+    + PERIOD_AOI_SETS_SQL
+    + ")"
+)
+
+_AS_TEXT = "list_sort(list_transform(items, lambda x: x::VARCHAR))"
+
+INCREMENTAL_PERIOD_REFRESH_SQL = (
+    "SELECT 'app' AS family, device_id, " + _AS_TEXT + " AS items FROM (" + PERIOD_APP_SETS_SQL + ")"
+    " UNION ALL SELECT 'aoi', device_id, " + _AS_TEXT + " FROM (" + PERIOD_AOI_SETS_SQL + ")"
+    " UNION ALL SELECT 'model', device_id, " + _AS_TEXT + " FROM (" + PERIOD_MODEL_SETS_SQL + ")"
+)
+
+DAILY_STORE_ROUNDTRIP_SQL = (
+    "SELECT 'app' AS family, device_id, day, " + _AS_TEXT + " AS items FROM (" + DAILY_APP_SETS_SQL + ")"
+    " UNION ALL SELECT 'aoi', device_id, day, " + _AS_TEXT + " FROM (" + DAILY_AOI_SETS_SQL + ")"
+    " UNION ALL SELECT 'model', device_id, day, " + _AS_TEXT + " FROM (" + DAILY_MODEL_SETS_SQL + ")"
+)
+
+DESCRIBE_FEATURES_SQL = (
+    _FEATURE_TABLE_CTES
+    + """, flat AS (SELECT device_id, unnest(features) AS f FROM feature_table)
+SELECT 'records' AS kind, NULL::INTEGER AS feature_a, NULL::INTEGER AS feature_b, count(*)::BIGINT AS n FROM feature_table
+UNION ALL SELECT 'feature', f, NULL::INTEGER, count(*)::BIGINT FROM flat GROUP BY f
+UNION ALL SELECT 'pair', a.f, b.f, count(*)::BIGINT FROM flat a JOIN flat b ON a.device_id = b.device_id AND a.f < b.f
+GROUP BY a.f, b.f"""
+)
+
+EXPORT_FEATURE_REPORT_SQL = (
+    _FEATURE_TABLE_CTES
+    + """, flat AS (SELECT unnest(features) AS f FROM feature_table),
+freq AS (SELECT f, count(*) AS n FROM flat GROUP BY f),
+lines AS (
+  SELECT 0 AS part, NULL::BIGINT AS n, NULL::INTEGER AS f, (SELECT count(*) FROM feature_table)::VARCHAR AS line
+  UNION ALL SELECT 1, n, f, f::VARCHAR || ',' || n::VARCHAR FROM freq)
+SELECT (row_number() OVER (ORDER BY part, n DESC, f))::INTEGER AS line_no, line FROM lines"""
+)
+
+EXPORT_PAIR_REPORT_SQL = (
+    _FEATURE_TABLE_CTES
+    + """, flat AS (SELECT device_id, unnest(features) AS f FROM feature_table),
+pairs AS (SELECT a.f AS fa, b.f AS fb, count(*) AS n FROM flat a JOIN flat b
+          ON a.device_id = b.device_id AND a.f < b.f GROUP BY a.f, b.f)
+SELECT (row_number() OVER (ORDER BY n DESC, fa, fb))::INTEGER AS line_no,
+       '(' || fa::VARCHAR || ',' || fb::VARCHAR || ') ' || n::VARCHAR AS line
+FROM pairs"""
+)
+
+EXPORT_SCORES_SQL = "SELECT rank AS position, device_id, score FROM (" + RANK_DEVICES_SQL + ")"
+LOOKALIKE_SCORING_SQL = RANK_DEVICES_SQL
+
+_LINE = "concat_ws(' ', {sign}, array_to_string(list_transform(features, lambda f: f::VARCHAR || ':1'), ' '))"
+
+BUILD_TRAINING_SET_SQL = (
+    _FEATURE_TABLE_CTES
+    + "SELECT device_id, "
+    + _LINE.format(sign="'-1'")
+    + " AS line FROM feature_table WHERE "
+    + _H.format(x="'s1:' || device_id")
+    + " % 1000 < 100"
+)
+
+LABELLED_TRAINING_EXPORT_SQL = (
+    _FEATURE_TABLE_CTES
+    + "SELECT device_id, "
+    + _LINE.format(sign="'+1'")
+    + " AS line FROM feature_table WHERE device_id IN (SELECT value FROM seed_list)"
+    + " UNION ALL SELECT device_id, "
+    + _LINE.format(sign="'-1'")
+    + " FROM feature_table WHERE device_id NOT IN (SELECT value FROM seed_list) AND "
+    + _H.format(x="'s1:' || device_id")
+    + " % 1000 < 100"
+)
+
+SEED_MACS_TO_TRAINING_SET_SQL = (
+    _FEATURE_TABLE_CTES
+    + "SELECT device_id, "
+    + _LINE.format(sign="'+1'")
+    + " AS line FROM feature_table WHERE device_id IN ("
+    + SEED_MACS_TO_DEVICES_SQL
+    + ")"
+)
+
+ACTIVE_HOURS_TEXT_IO_SQL = ACTIVE_HOURS_SQL
+BUILD_HOUR_PROFILES_SQL = DEVICE_HOUR_PROFILE_SQL
+BUILD_ACTIVITY_FEATURES_SQL = LAUNCH_TIMELINE_SQL

@@ -28,12 +28,12 @@ def norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, dict):
+        return tuple(sorted(((k, norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple((k, norm(x)) for k, x in v.items())
-    if hasattr(v, "asDict"):
-        return tuple((k, norm(x)) for k, x in v.asDict().items())
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

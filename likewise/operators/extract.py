@@ -21,7 +21,7 @@ def row_app_items(hash_fn=package_hash) -> Column:
     return F.array_sort(F.array_union(F.map_keys("apps"), hashed))
 
 
-def app_row_problem(hash_fn=package_hash) -> Column:
+def app_row_problem() -> Column:
     """Why app extraction cannot use a device-log row, or null when it can.
 
     The first reason that applies wins: null id, null seq, a null package name,
@@ -32,7 +32,7 @@ def app_row_problem(hash_fn=package_hash) -> Column:
         .when(F.col("seq").isNull(), "null_seq")
         .when(~_no_null_package(), "null_package")
         .when(F.col("apps").isNull(), "null_apps")
-        .when(F.size(row_app_items(hash_fn)) == 0, "empty")
+        .when((F.size("apps") == 0) & (F.size("seq") == 0), "empty")
     )
 
 
@@ -43,22 +43,25 @@ def extract_apps(device_log: DataFrame, hash_fn=package_hash) -> DataFrame:
     row whose item set is empty. ``hash_fn`` maps package names into the key
     space of ``apps`` and of the app dictionaries.
     """
+    # The item set is empty exactly when both apps and seq are, so that cheap
+    # test replaces a filter on the hashed items (which the optimizer would
+    # otherwise evaluate a second time, below any repartition).
     usable = (
         F.col("deviceId").isNotNull()
         & F.col("seq").isNotNull()
         & F.col("apps").isNotNull()
         & _no_null_package()
+        & ((F.size("apps") > 0) | (F.size("seq") > 0))
     )
-    rows = device_log.where(usable).select(
+    return device_log.where(usable).select(
         F.col("deviceId").alias("device_id"), "day", "source", row_app_items(hash_fn).alias("items")
     )
-    return rows.where(F.size("items") > 0)
 
 
-def quarantine_app_rows(device_log: DataFrame, hash_fn=package_hash) -> DataFrame:
+def quarantine_app_rows(device_log: DataFrame) -> DataFrame:
     """Log rows that :func:`extract_apps` drops, with the reason."""
     return (
-        device_log.select("deviceId", "day", "source", app_row_problem(hash_fn).alias("reason"))
+        device_log.select("deviceId", "day", "source", app_row_problem().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

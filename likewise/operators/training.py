@@ -68,7 +68,7 @@ def naive_bayes_weights(examples: DataFrame, n_features: int, smoothing: float =
 
 
 def logistic_weights(
-    examples: DataFrame, n_features: int, reg_param: float = 0.01, max_iter: int = 100
+    examples: DataFrame, n_features: int, reg_param: float = 0.01, max_iter: int = 50
 ) -> DataFrame:
     """``feature, weight`` for features 1..n_features from logistic regression.
 

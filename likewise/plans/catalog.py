@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from likewise.config import run_dir
+from likewise.config import checkpoint_root, run_dir
 from likewise.operators import activity as act
 from likewise.operators import extract, scoring, seeds, sets, stats, training
 from likewise.operators import encode as enc
@@ -71,6 +71,17 @@ def standard_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_table(src, _till(spark, data_dir), STANDARD_DAYS)
 
 
+def stored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard feature table computed once and checkpointed.
+
+    For reports that read the table several times: later reads come from the
+    checkpoint in the shared checkpoint folder instead of recomputing it from
+    the raw logs, and the lineage back to the logs is cut.
+    """
+    checkpoint_root(spark)
+    return standard_feature_table(spark, data_dir).checkpoint(eager=True)
+
+
 def _window_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     till = _till(spark, data_dir)
     dev = win.scan_day_window(_device_log(spark, data_dir), till, STANDARD_DAYS)
@@ -245,11 +256,11 @@ def approx_feature_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most frequent pairs, counting only pairs of frequent features."""
-    return stats.frequent_pairs(standard_feature_table(spark, data_dir), 100)
+    return stats.frequent_pairs(stored_feature_table(spark, data_dir), 100)
 
 
 def seed_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    population = standard_feature_table(spark, data_dir)
+    population = stored_feature_table(spark, data_dir)
     seed_rows = seeds.match_seeds(population, _values(spark, data_dir, "seed_list"), distinct=True)
     return stats.seed_feature_lift(population, seed_rows)
 
@@ -314,7 +325,7 @@ def sample_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_seed_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct seed lines, and those naming a device with features, by HyperLogLog."""
     seed_lines = _values(spark, data_dir, "seed_list")
-    ids = standard_feature_table(spark, data_dir).select(F.col("device_id").alias("value"))
+    ids = stored_feature_table(spark, data_dir).select(F.col("device_id").alias("value"))
     matched = seed_lines.join(ids, "value", "left_semi")
     rsd = 0.005
     n_seeds = seed_lines.agg(F.approx_count_distinct("value", rsd).alias("seeds"))
@@ -378,7 +389,7 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row as a LibSVM line, positive when the device is a seed."""
-    features = standard_feature_table(spark, data_dir)
+    features = stored_feature_table(spark, data_dir)
     seed_ids = seeds.match_seeds(features, _values(spark, data_dir, "seed_list"), distinct=True).select(
         "device_id", F.lit(1).alias("label")
     )
@@ -390,7 +401,7 @@ def export_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "labelled-export")
     return jobs.labelled_training_export(
-        standard_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"), out, SAMPLE_PROPORTION, SAMPLE_SALT
+        stored_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"), out, SAMPLE_PROPORTION, SAMPLE_SALT
     )
 
 
@@ -408,19 +419,19 @@ def seed_macs_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-2 statistics of the feature table, with both reports written."""
     out = run_dir(spark, "describe")
-    return jobs.describe_features(standard_feature_table(spark, data_dir), out, 2)
+    return jobs.describe_features(stored_feature_table(spark, data_dir), out, 2)
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     out = run_dir(spark, "describe")
-    jobs.describe_features(standard_feature_table(spark, data_dir), out, 2)
+    jobs.describe_features(stored_feature_table(spark, data_dir), out, 2)
     return textio.numbered_file_lines(spark, f"{out}/{name}")
 
 
 def export_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature report file's lines, numbered from 1."""
     out = run_dir(spark, "feature-report")
-    jobs.describe_features(standard_feature_table(spark, data_dir), out, 1)
+    jobs.describe_features(stored_feature_table(spark, data_dir), out, 1)
     return textio.numbered_file_lines(spark, f"{out}/features")
 
 
@@ -535,7 +546,7 @@ def incremental_period_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return training.label_seeds(standard_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"))
+    return training.label_seeds(stored_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"))
 
 
 def _n_features(spark: SparkSession, data_dir: str) -> int:
@@ -550,7 +561,7 @@ def train_lookalike_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights fitted on the non-held-out rows, written as a weight file
     (line n = feature n) and read back with the scorer's reader."""
     fit, _ = training.split_holdout(_labelled(spark, data_dir))
-    weights = training.logistic_weights(fit, _n_features(spark, data_dir))
+    weights = training.logistic_weights(fit, _n_features(spark, data_dir)).checkpoint(eager=True)
     out = run_dir(spark, "weights")
     textio.write_lines(
         weights.select("feature", F.col("weight").cast("string").alias("value")),

@@ -19,7 +19,7 @@ from likewise.functions.hashing import package_hash
 from likewise.operators import encode, extract, sets
 from likewise.sources import dictionaries as dicts
 from likewise.sources import tables
-from likewise.sources.window import aligned_days, keep_days, present_days, scan_day_window
+from likewise.sources.window import aligned_days, day_list, keep_days, present_days, scan_day_window
 
 STANDARD_DAYS = 60
 
@@ -73,7 +73,7 @@ def period_sets(
     src: FeatureSources, till_day: dt.date, num_days: int, align: bool = True, hash_fn=package_hash
 ) -> PeriodSets:
     """Per-device app, place and model sets over the build's days."""
-    days = window_days(src, till_day, num_days, align)
+    days = day_list(window_days(src, till_day, num_days, align))
     dev = keep_days(scan_day_window(src.device_log, till_day, num_days), days)
     loc = keep_days(scan_day_window(src.location_log, till_day, num_days), days)
     return PeriodSets(

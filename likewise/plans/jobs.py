@@ -18,12 +18,12 @@ from likewise.operators import activity, encode, extract, scoring, seeds, sets,
 from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, window_days
 from likewise.sources import textio
 from likewise.sources.store import FAMILIES, DailyStore
-from likewise.sources.window import keep_days, scan_day_window
+from likewise.sources.window import day_list, keep_days, scan_day_window
 
 # --- feature build ------------------------------------------------------------------
 
 
-def _daily_producers(src: FeatureSources, days: DataFrame, till_day, num_days: int, hash_fn):
+def _daily_producers(src: FeatureSources, days: list[dt.date], till_day, num_days: int, hash_fn):
     dev = keep_days(scan_day_window(src.device_log, till_day, num_days), days)
     loc = keep_days(scan_day_window(src.location_log, till_day, num_days), days)
     return {
@@ -45,20 +45,22 @@ def fill_daily_store(
 
     Days whose latest store write finished are skipped; missing days and days
     of a write that never finished are (re)written, replacing any partial
-    output. Returns the build's ``day`` table (at most ``num_days`` rows).
+    output. Returns the build's days (at most ``num_days`` dates).
     """
-    days = window_days(src, till_day, num_days, align).select("day")
-    wanted = [r.day for r in days.collect()]  # at most num_days dates
-    producers = _daily_producers(src, days, till_day, num_days, hash_fn)
+    wanted = day_list(window_days(src, till_day, num_days, align))
+    producers = _daily_producers(src, wanted, till_day, num_days, hash_fn)
+    done = {(r.family, r.day) for r in store.completed_days().collect()}  # at most 3 x days
+    todo = {f: [d for d in wanted if (f, d) not in done] for f in FAMILIES}
+    entries = [(f, d) for f in FAMILIES for d in todo[f]]
+    store.mark(entries, "started")
     for family in FAMILIES:
-        done = {r.day for r in store.completed_days(family).collect()}
-        todo = [d for d in wanted if d not in done]
-        if todo:
-            store.write_days(family, producers[family](todo), todo)
-    return days
+        if todo[family]:
+            store.write_days(family, producers[family](todo[family]), todo[family], record=False)
+    store.mark(entries, "done")
+    return wanted
 
 
-def period_sets_from_store(store: DailyStore, days: DataFrame | None = None) -> dict[str, DataFrame]:
+def period_sets_from_store(store: DailyStore, days: list[dt.date] | None = None) -> dict[str, DataFrame]:
     """Period sets per family from the stored daily sets of ``days`` (all if None)."""
     return {f: sets.period_sets(store.read(f, days)) for f in FAMILIES}
 
@@ -111,11 +113,13 @@ def add_days_to_store(
     refreshed from the store equal period sets over the same calendar days.
     """
     num_days = (last_day - first_day).days + 1
-    present = window_days(src, last_day, num_days, align=False)
-    wanted = [r.day for r in present.collect()]  # at most num_days dates
-    producers = _daily_producers(src, present, last_day, num_days, hash_fn)
+    wanted = day_list(window_days(src, last_day, num_days, align=False))
+    producers = _daily_producers(src, wanted, last_day, num_days, hash_fn)
+    entries = [(f, d) for f in FAMILIES for d in wanted]
+    store.mark(entries, "started")
     for family in FAMILIES:
-        store.write_days(family, producers[family](wanted), wanted)
+        store.write_days(family, producers[family](wanted), wanted, record=False)
+    store.mark(entries, "done")
 
 
 def refresh_period_sets(store: DailyStore, till_day: dt.date, num_days: int) -> DataFrame:

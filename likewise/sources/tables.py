@@ -18,6 +18,22 @@ from likewise import schemas
 DEVICE_SOURCES = ("ta", "ad", "ga")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an under-split scan over the cluster's cores.
+
+    A log stored as a few large, unsplittable files (one Parquet row group,
+    a gzip file) gives fewer input splits than there are cores, and the
+    per-row work (hashing every package name) would then run in a handful of
+    tasks. Such a scan is repartitioned round-robin to the default
+    parallelism; a scan that already has that many splits -- every log at
+    production size -- is returned unchanged, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` in a folder of one Parquet dataset per table."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -40,16 +56,16 @@ def read_device_log(spark: SparkSession, path: str | Mapping[str, str]) -> DataF
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
-    return spark.read.schema(schemas.DEVICE_LOG).parquet(path)
+        return spread(out)
+    return spread(spark.read.schema(schemas.DEVICE_LOG).parquet(path))
 
 
 def read_location_log(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.LOCATION_LOG).parquet(path)
+    return spread(spark.read.schema(schemas.LOCATION_LOG).parquet(path))
 
 
 def read_ad_events(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.AD_EVENTS).parquet(path)
+    return spread(spark.read.schema(schemas.AD_EVENTS).parquet(path))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:

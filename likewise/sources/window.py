@@ -79,14 +79,22 @@ def aligned_days(
     return number_days(dev.join(loc, "day", "left_semi"))
 
 
-def keep_days(log: DataFrame, days: DataFrame) -> DataFrame:
+def keep_days(log: DataFrame, days: DataFrame | Sequence[dt.date]) -> DataFrame:
     """Rows of ``log`` on the given days.
 
-    ``days`` holds at most one row per day of a window, a size bounded by the
-    window length, so it is broadcast; on a day-partitioned dataset this also
-    lets dynamic partition pruning skip the other days' files.
+    ``days`` is a list of dates or a small ``day`` table; either holds at most
+    one entry per day of a window. A list becomes an IN predicate that
+    reaches the scan (static partition pruning on a day-partitioned dataset);
+    a table is broadcast into a semi join.
     """
-    return log.join(F.broadcast(days.select("day")), "day", "left_semi")
+    if isinstance(days, DataFrame):
+        return log.join(F.broadcast(days.select("day")), "day", "left_semi")
+    return log.where(F.col("day").isin(list(days)))
+
+
+def day_list(days: DataFrame) -> list[dt.date]:
+    """The dates of a small ``day`` table, oldest first (at most one per window day)."""
+    return [r.day for r in days.select("day").orderBy("day").collect()]
 
 
 def union_sources(

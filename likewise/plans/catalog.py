@@ -22,7 +22,13 @@ from likewise.operators import activity as act
 from likewise.operators import extract, scoring, seeds, sets, stats, training
 from likewise.operators import encode as enc
 from likewise.plans import jobs
-from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, feature_table, top_app_feature_table
+from likewise.plans.feature_build import (
+    STANDARD_DAYS,
+    FeatureSources,
+    feature_table,
+    top_app_feature_table,
+    weekday_feature_table,
+)
 from likewise.sources import dictionaries as dicts
 from likewise.sources import tables, textio
 from likewise.sources.store import DailyStore
@@ -578,3 +584,9 @@ def seed_lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = training.logistic_weights(labelled, _n_features(spark, data_dir))
     candidates = labelled.where(F.col("label") == 0).select("device_id", "features")
     return scoring.top_k_devices(scoring.score_devices(candidates, weights), TOP_K)
+
+
+def weekday_window_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table over the last 60 weekdays (Monday to Friday) up to the
+    latest log day, with the usual alignment across logs."""
+    return weekday_feature_table(_sources(spark, data_dir), _till(spark, data_dir), STANDARD_DAYS)

@@ -19,7 +19,14 @@ from likewise.functions.hashing import package_hash
 from likewise.operators import encode, extract, sets
 from likewise.sources import dictionaries as dicts
 from likewise.sources import tables
-from likewise.sources.window import aligned_days, day_list, keep_days, present_days, scan_day_window
+from likewise.sources.window import (
+    aligned_days,
+    day_list,
+    keep_days,
+    present_days,
+    scan_day_window,
+    weekday_window,
+)
 
 STANDARD_DAYS = 60
 
@@ -70,10 +77,22 @@ class PeriodSets:
 
 
 def period_sets(
-    src: FeatureSources, till_day: dt.date, num_days: int, align: bool = True, hash_fn=package_hash
+    src: FeatureSources,
+    till_day: dt.date,
+    num_days: int,
+    align: bool = True,
+    hash_fn=package_hash,
+    only_days: list[dt.date] | None = None,
 ) -> PeriodSets:
-    """Per-device app, place and model sets over the build's days."""
+    """Per-device app, place and model sets over the build's days.
+
+    ``only_days`` restricts the window to the listed days (for example a
+    weekday window); alignment across logs still applies within them.
+    """
     days = day_list(window_days(src, till_day, num_days, align))
+    if only_days is not None:
+        keep = set(only_days)
+        days = [d for d in days if d in keep]
     dev = keep_days(scan_day_window(src.device_log, till_day, num_days), days)
     loc = keep_days(scan_day_window(src.location_log, till_day, num_days), days)
     return PeriodSets(
@@ -92,10 +111,24 @@ def encode_and_assemble(p: PeriodSets, src: FeatureSources) -> DataFrame:
 
 
 def feature_table(
-    src: FeatureSources, till_day: dt.date, num_days: int = STANDARD_DAYS, align: bool = True, hash_fn=package_hash
+    src: FeatureSources,
+    till_day: dt.date,
+    num_days: int = STANDARD_DAYS,
+    align: bool = True,
+    hash_fn=package_hash,
+    only_days: list[dt.date] | None = None,
 ) -> DataFrame:
     """``device_id, features``: one ascending distinct list per tagged device."""
-    return encode_and_assemble(period_sets(src, till_day, num_days, align, hash_fn), src)
+    return encode_and_assemble(period_sets(src, till_day, num_days, align, hash_fn, only_days), src)
+
+
+def weekday_feature_table(
+    src: FeatureSources, till_day: dt.date, num_weekdays: int = STANDARD_DAYS, align: bool = True
+) -> DataFrame:
+    """The feature table over the last ``num_weekdays`` weekdays up to ``till_day``."""
+    days = weekday_window(till_day, num_weekdays)
+    span = (days[-1] - days[0]).days + 1
+    return feature_table(src, days[-1], span, align, only_days=days)
 
 
 def top_app_feature_table(

@@ -117,3 +117,19 @@ def latest_day(log: DataFrame) -> dt.date:
 def earliest_day(log: DataFrame) -> dt.date:
     """Oldest day present in a daily log (a one-value aggregate)."""
     return log.agg(F.min("day")).first()[0]
+
+
+def weekday_window(till_day: str | dt.date, num_days: int) -> list[dt.date]:
+    """The last ``num_days`` weekdays (Monday to Friday) up to ``till_day``, oldest first.
+
+    A business-day window: weekends are skipped, so the window spans more
+    calendar days than it counts.
+    """
+    if num_days < 1:
+        raise ValueError("num_days must be at least 1")
+    day, out = as_date(till_day), []
+    while len(out) < num_days:
+        if day.weekday() < 5:
+            out.append(day)
+        day -= dt.timedelta(days=1)
+    return out[::-1]

@@ -212,3 +212,10 @@ def test_app_hours_text_cuts_key_at_first_colon(spark):
     lines = spark.createDataFrame([("d1:a:b\t1,2",), ("d2:null\t5",), ("bad line",), ("x\ty\tz",)], "value string")
     got = sorted((r.device_id, r.app_name, r.hours) for r in textio.app_hours_from_text(lines).collect())
     assert got == [("d1", "a:b", [1, 2]), ("d2", None, [5])]
+
+
+def test_weekday_window_skips_weekends():
+    from likewise.sources.window import weekday_window
+
+    days = weekday_window(dt.date(2026, 6, 29), 6)
+    assert days == [dt.date(2026, 6, d) for d in (22, 23, 24, 25, 26, 29)]

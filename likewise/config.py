@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Largest number of rows a lookup side may have before it is broadcast. Lookup
 # sides are dictionaries, weights, prefix lists and day lists; their size is
 # counted before every broadcast and larger sides fall back to a shuffle join.
@@ -40,3 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(*actions: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions as concurrent jobs and return their results.
+
+    Each action is submitted from its own driver thread, so the scheduler can
+    run their stages side by side instead of one job after another. The first
+    failure is raised after all actions have finished.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

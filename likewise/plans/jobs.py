@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from likewise.config import run_together
 from likewise.functions.hashing import package_hash
 from likewise.operators import activity, encode, extract, scoring, seeds, sets, stats
 from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, window_days
@@ -53,9 +54,13 @@ def fill_daily_store(
     todo = {f: [d for d in wanted if (f, d) not in done] for f in FAMILIES}
     entries = [(f, d) for f in FAMILIES for d in todo[f]]
     store.mark(entries, "started")
-    for family in FAMILIES:
-        if todo[family]:
-            store.write_days(family, producers[family](todo[family]), todo[family], record=False)
+    run_together(
+        *[
+            (lambda f=f: store.write_days(f, producers[f](todo[f]), todo[f], record=False))
+            for f in FAMILIES
+            if todo[f]
+        ]
+    )
     store.mark(entries, "done")
     return wanted
 
@@ -86,8 +91,12 @@ def build_feature_table(
     store = DailyStore(spark, f"{out}/daily")
     days = fill_daily_store(src, store, till_day, num_days, align, hash_fn)
 
-    for family, df in period_sets_from_store(store, days).items():
-        df.write.mode("overwrite").parquet(f"{out}/period/{family}")
+    run_together(
+        *[
+            (lambda f=f, df=df: df.write.mode("overwrite").parquet(f"{out}/period/{f}"))
+            for f, df in period_sets_from_store(store, days).items()
+        ]
+    )
     period = {f: spark.read.parquet(f"{out}/period/{f}") for f in FAMILIES}
 
     encoded = {
@@ -95,8 +104,9 @@ def build_feature_table(
         "aoi": encode.encode_aois(period["aoi"], src.aois),
         "model": encode.encode_models(period["model"], src.models),
     }
-    for family, df in encoded.items():
-        df.write.mode("overwrite").parquet(f"{out}/encoded/{family}")
+    run_together(
+        *[(lambda f=f, df=df: df.write.mode("overwrite").parquet(f"{out}/encoded/{f}")) for f, df in encoded.items()]
+    )
     enc = {f: spark.read.parquet(f"{out}/encoded/{f}") for f in FAMILIES}
 
     table = encode.assemble_features(enc["app"], enc["aoi"], enc["model"])
@@ -117,8 +127,9 @@ def add_days_to_store(
     producers = _daily_producers(src, wanted, last_day, num_days, hash_fn)
     entries = [(f, d) for f in FAMILIES for d in wanted]
     store.mark(entries, "started")
-    for family in FAMILIES:
-        store.write_days(family, producers[family](wanted), wanted, record=False)
+    run_together(
+        *[(lambda f=f: store.write_days(f, producers[f](wanted), wanted, record=False)) for f in FAMILIES]
+    )
     store.mark(entries, "done")
 
 
@@ -196,9 +207,18 @@ def labelled_training_export(
     """Seeds as positives and a sample of the rest as negatives: one LibSVM file per label."""
     examples = seeds.training_examples(features, seed_lines, proportion, salt)
     lines = examples.select("device_id", "label", seeds.libsvm_line(F.col("label")).alias("line"))
-    for label, name in ((1, "positive"), (0, "negative")):
-        part = lines.where(F.col("label") == label).select(F.col("line").alias("value"))
-        textio.write_lines(part, f"{out_dir.rstrip('/')}/{name}", num_files=1)
+    run_together(
+        *[
+            (
+                lambda label=label, name=name: textio.write_lines(
+                    lines.where(F.col("label") == label).select(F.col("line").alias("value")),
+                    f"{out_dir.rstrip('/')}/{name}",
+                    num_files=1,
+                )
+            )
+            for label, name in ((1, "positive"), (0, "negative"))
+        ]
+    )
     return lines.select("device_id", "line")
 
 
@@ -228,12 +248,18 @@ def describe_features(features: DataFrame, out_dir: str, order: int) -> DataFram
     Returns the statistics as rows.
     """
     out = out_dir.rstrip("/")
+    writes = []
     if order >= 1:
         report = textio.feature_report_lines(stats.feature_frequencies(features), stats.record_count(features))
-        textio.write_lines(report, f"{out}/features", num_files=1, sort_within=textio.feature_report_order())
+        writes.append(
+            lambda: textio.write_lines(report, f"{out}/features", num_files=1, sort_within=textio.feature_report_order())
+        )
     if order >= 2:
-        report = textio.pair_report_lines(stats.feature_pair_counts(features))
-        textio.write_lines(report, f"{out}/pairs", num_files=1, sort_within=textio.pair_report_order())
+        pairs = textio.pair_report_lines(stats.feature_pair_counts(features))
+        writes.append(
+            lambda: textio.write_lines(pairs, f"{out}/pairs", num_files=1, sort_within=textio.pair_report_order())
+        )
+    run_together(*writes)
     return stats.describe_features(features, order)
 
 

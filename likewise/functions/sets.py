@@ -1,4 +1,5 @@
-"""Set-valued columns: arrays kept ascending and distinct."""
+"""Set-valued columns: arrays kept ascending and distinct, and skew-safe set
+aggregation."""
 
 from __future__ import annotations
 
@@ -7,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Buckets a key's distinct values are spread over before they are merged.
+SALT_BUCKETS = 32
+
 
 def sorted_set(c: Column | str) -> Column:
     """Ascending, distinct copy of an array column (binary order for strings)."""
@@ -14,14 +18,30 @@ def sorted_set(c: Column | str) -> Column:
     return F.array_sort(F.array_distinct(col))
 
 
-def merge_sets(df: DataFrame, keys: Sequence[str], items: str = "items") -> DataFrame:
+def collect_sets(
+    df: DataFrame, keys: Sequence[str], value: str, out: str = "items", buckets: int = SALT_BUCKETS
+) -> DataFrame:
+    """Ascending set of the non-null ``value``s per key; a key whose values are
+    all null keeps an empty set.
+
+    Two levels, so that a key holding a large share of all rows (a placeholder
+    device id) does not end in one task. The first level groups by the key and
+    a hash bucket of the value: each map task sends at most one partial set per
+    (key, bucket), and the hot key's merging is spread over ``buckets`` tasks.
+    Buckets split the values, so the second level only concatenates at most
+    ``buckets`` disjoint sets per key.
+    """
+    salt = F.pmod(F.xxhash64(value), F.lit(buckets)).alias("_bucket")
+    parts = df.groupBy(*keys, salt).agg(F.collect_set(value).alias("_part"))
+    return parts.groupBy(*keys).agg(F.array_sort(F.flatten(F.collect_list("_part"))).alias(out))
+
+
+def merge_sets(df: DataFrame, keys: Sequence[str], items: str = "items", buckets: int = SALT_BUCKETS) -> DataFrame:
     """Union of the set column ``items`` per key, as an ascending distinct array.
 
-    Rows are exploded and re-collected with ``collect_set``, whose partial
-    aggregate runs before the shuffle. The state per key is bounded by the
-    distinct items, so a key holding a large share of the rows (a placeholder
-    device id) costs one small set per map task, never a list of its rows.
-    A key whose sets are all empty stays, with an empty set.
+    Rows are exploded and re-collected with :func:`collect_sets`, whose partial
+    aggregates run before each shuffle, so the state per key is bounded by its
+    distinct items. A key whose sets are all empty stays, with an empty set.
     """
     exploded = df.select(*keys, F.explode_outer(items).alias("_item"))
-    return exploded.groupBy(*keys).agg(F.array_sort(F.collect_set("_item")).alias(items))
+    return collect_sets(exploded, keys, "_item", items, buckets)

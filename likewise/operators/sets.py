@@ -11,11 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from likewise.functions.sets import merge_sets
+from likewise.functions.sets import collect_sets, merge_sets
 
 NULL_TOKEN = "null"
 
 
+def _model_tokens(model_rows: DataFrame) -> DataFrame:
+    """Model rows with a null model as the token 'null'."""
+    return model_rows.withColumn("model", F.coalesce("model", F.lit(NULL_TOKEN)))
+
+
 def daily_app_sets(app_rows: DataFrame) -> DataFrame:
     """``device_id, day, items``: union of a device's app items per day, all sources."""
     return merge_sets(app_rows.select("device_id", "day", "items"), ["device_id", "day"])
@@ -23,16 +28,12 @@ def daily_app_sets(app_rows: DataFrame) -> DataFrame:
 
 def daily_aoi_sets(aoi_rows: DataFrame) -> DataFrame:
     """``device_id, day, items``: distinct non-null labels; empty if only null labels."""
-    return aoi_rows.groupBy("device_id", "day").agg(
-        F.array_sort(F.collect_set("label")).alias("items")
-    )
+    return collect_sets(aoi_rows, ["device_id", "day"], "label")
 
 
 def daily_model_sets(model_rows: DataFrame) -> DataFrame:
     """``device_id, day, items``: distinct models, a null model being the token 'null'."""
-    return model_rows.groupBy("device_id", "day").agg(
-        F.array_sort(F.collect_set(F.coalesce("model", F.lit(NULL_TOKEN)))).alias("items")
-    )
+    return collect_sets(_model_tokens(model_rows), ["device_id", "day"], "model")
 
 
 def period_sets(daily: DataFrame) -> DataFrame:
@@ -41,20 +42,18 @@ def period_sets(daily: DataFrame) -> DataFrame:
 
 
 def period_app_sets(app_rows: DataFrame) -> DataFrame:
-    """Period app sets straight from extracted rows (one shuffle, no daily stage)."""
+    """Period app sets straight from extracted rows (no daily stage)."""
     return merge_sets(app_rows.select("device_id", "items"), ["device_id"])
 
 
 def period_aoi_sets(aoi_rows: DataFrame) -> DataFrame:
     """Period label sets straight from extracted rows; only-null devices stay, empty."""
-    return aoi_rows.groupBy("device_id").agg(F.array_sort(F.collect_set("label")).alias("items"))
+    return collect_sets(aoi_rows, ["device_id"], "label")
 
 
 def period_model_sets(model_rows: DataFrame) -> DataFrame:
     """Period model sets straight from extracted rows; 'null' stays beside real names."""
-    return model_rows.groupBy("device_id").agg(
-        F.array_sort(F.collect_set(F.coalesce("model", F.lit(NULL_TOKEN)))).alias("items")
-    )
+    return collect_sets(_model_tokens(model_rows), ["device_id"], "model")
 
 
 def merge_set_tables(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -165,7 +165,10 @@ def extract_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return extract.quarantine_app_rows(_device_log(spark, data_dir))
+    """Device-log rows app extraction cannot use, with the reason, written by
+    reason after checking the log against its declared schema."""
+    out = run_dir(spark, "quarantine")
+    return jobs.quarantine_bad_log_rows(spark, _path(data_dir, "device_log"), out)
 
 
 # --- daily and period sets ---------------------------------------------------------

@@ -17,7 +17,8 @@ from likewise.config import run_together
 from likewise.functions.hashing import package_hash
 from likewise.operators import activity, encode, extract, scoring, seeds, sets, stats
 from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, window_days
-from likewise.sources import textio
+from likewise import schemas
+from likewise.sources import tables, textio
 from likewise.sources.store import FAMILIES, DailyStore
 from likewise.sources.window import day_list, keep_days, scan_day_window
 
@@ -153,6 +154,25 @@ def refresh_period_sets(store: DailyStore, till_day: dt.date, num_days: int) ->
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+# --- log validation ---------------------------------------------------------------
+
+
+def quarantine_bad_log_rows(spark: SparkSession, device_log_path: str, out_path: str) -> DataFrame:
+    """Check the device log against its declared schema, then write the rows
+    that app extraction cannot use, partitioned by reason.
+
+    A column that is missing or stored with another type fails the job with
+    the list of mismatches, before any row is read. Returns the written rows.
+    """
+    found = spark.read.parquet(device_log_path).schema
+    problems = schemas.schema_mismatches(found, schemas.DEVICE_LOG)
+    if problems:
+        raise ValueError("device log does not match its declared schema: " + "; ".join(problems))
+    bad = extract.quarantine_app_rows(tables.read_device_log(spark, device_log_path))
+    bad.write.mode("overwrite").partitionBy("reason").parquet(out_path)
+    return spark.read.schema("deviceId string, day date, source string, reason string").parquet(out_path)
+
+
 # --- seeds and training sets ------------------------------------------------------
 
 

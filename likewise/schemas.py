@@ -72,3 +72,33 @@ FEATURE_TABLE = T.StructType(
 )
 
 TIMELINE = T.ArrayType(TIMELINE_ENTRY)
+
+
+def _same_type(found: T.DataType, declared: T.DataType) -> bool:
+    """Types equal up to nullability; struct fields matched by name."""
+    if isinstance(declared, T.StructType):
+        if not isinstance(found, T.StructType):
+            return False
+        fields = {f.name: f.dataType for f in found.fields}
+        return all(f.name in fields and _same_type(fields[f.name], f.dataType) for f in declared.fields)
+    if isinstance(declared, T.ArrayType):
+        return isinstance(found, T.ArrayType) and _same_type(found.elementType, declared.elementType)
+    if isinstance(declared, T.MapType):
+        return (
+            isinstance(found, T.MapType)
+            and _same_type(found.keyType, declared.keyType)
+            and _same_type(found.valueType, declared.valueType)
+        )
+    return found == declared
+
+
+def schema_mismatches(found: T.StructType, declared: T.StructType) -> list[str]:
+    """Declared columns that the data lacks or stores with another type."""
+    have = {f.name: f.dataType for f in found.fields}
+    out = []
+    for f in declared.fields:
+        if f.name not in have:
+            out.append(f"{f.name}: missing")
+        elif not _same_type(have[f.name], f.dataType):
+            out.append(f"{f.name}: {have[f.name].simpleString()} instead of {f.dataType.simpleString()}")
+    return out

@@ -219,3 +219,12 @@ def test_weekday_window_skips_weekends():
 
     days = weekday_window(dt.date(2026, 6, 29), 6)
     assert days == [dt.date(2026, 6, d) for d in (22, 23, 24, 25, 26, 29)]
+
+
+def test_schema_check_names_missing_and_retyped_columns():
+    from pyspark.sql import types as T
+
+    found = T.StructType([T.StructField("deviceId", T.LongType()), T.StructField("day", T.DateType())])
+    problems = schemas.schema_mismatches(found, schemas.DEVICE_LOG)
+    assert "deviceId: bigint instead of string" in problems
+    assert "seq: missing" in problems and not any(p.startswith("day") for p in problems)

@@ -97,3 +97,30 @@ def test_feature_text_round_trip_is_identity(spark, rows):
     table = spark.createDataFrame([(f"d{i}", r) for i, r in enumerate(rows)], schemas.FEATURE_TABLE)
     back = textio.features_from_text(textio.features_to_text(table))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, table.collect()))
+
+
+def test_daily_then_period_equals_direct(spark, data_root):
+    from likewise.operators import extract
+    from likewise.sources import tables
+
+    log = tables.read_device_log(spark, tables.table_path(f"{data_root}/sf0.001", "device_log"))
+    rows = extract.extract_apps(log)
+    via_days = _as_dict(sets.period_sets(sets.daily_app_sets(rows)))
+    assert via_days == _as_dict(sets.period_app_sets(rows))
+    models = extract.extract_models(log)
+    assert sorted(map(tuple, sets.period_sets(sets.daily_model_sets(models)).collect())) == sorted(
+        map(tuple, sets.period_model_sets(models).collect())
+    )
+
+
+def test_feature_table_does_not_depend_on_partitioning(spark, data_root):
+    from likewise.plans.catalog import _till
+    from likewise.plans.feature_build import FeatureSources, feature_table
+
+    folder = f"{data_root}/sf0.001"
+    src = FeatureSources.from_folder(spark, folder)
+    till = _till(spark, folder)
+    once = sorted(map(tuple, feature_table(src, till).collect()))
+    src.device_log = src.device_log.repartition(5, "source")
+    src.location_log = src.location_log.repartition(3)
+    assert sorted(map(tuple, feature_table(src, till).collect())) == once

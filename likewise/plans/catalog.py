@@ -332,20 +332,16 @@ def sample_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_seed_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct seed lines, and those naming a device with features, by HyperLogLog."""
+    """Distinct seed lines, and those naming a device with features, estimated
+    with HyperLogLog sketches in one pass over the seed lines."""
     seed_lines = _values(spark, data_dir, "seed_list")
-    ids = stored_feature_table(spark, data_dir).select(F.col("device_id").alias("value"))
-    matched = seed_lines.join(ids, "value", "left_semi")
+    ids = stored_feature_table(spark, data_dir).select(F.col("device_id").alias("value"), F.lit(True).alias("_known"))
+    flagged = seed_lines.join(ids, "value", "left")
     rsd = 0.005
-    n_seeds = seed_lines.agg(F.approx_count_distinct("value", rsd).alias("seeds"))
-    n_matched = matched.agg(F.approx_count_distinct("value", rsd).alias("matched"))
-    both = n_seeds.unionByName(n_matched, allowMissingColumns=True).agg(
-        F.max("seeds").alias("seeds"), F.max("matched").alias("matched")
-    )
-    return both.select(
-        F.col("seeds").cast("bigint").alias("seeds"),
-        F.least("matched", "seeds").cast("bigint").alias("matched"),
-    )
+    return flagged.agg(
+        F.approx_count_distinct("value", rsd).alias("seeds"),
+        F.approx_count_distinct(F.when(F.col("_known"), F.col("value")), rsd).alias("matched"),
+    ).select(F.col("seeds").cast("bigint"), F.least("matched", "seeds").cast("bigint").alias("matched"))
 
 
 

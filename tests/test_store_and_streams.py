@@ -32,7 +32,7 @@ def _daily(spark):
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_rewriting_a_day_replaces_it(spark, scratch_dir):
@@ -91,3 +91,24 @@ def test_active_hours_stream_drops_only_too_late_events(spark, scratch_dir):
         (DAYS[2], "d1", "news", [5]),
         (DAYS[2], "d2", None, [0]),
     ]
+
+
+def test_replayed_batch_does_not_double_count(spark, scratch_dir):
+    sink = daily_sets.app_set_sink(spark, scratch_dir)
+    partial = spark.createDataFrame([("d1", DAYS[0], [1, 2])], "device_id string, day date, items array<bigint>")
+    sink.write_batch(partial, 0)
+    sink.write_batch(partial, 0)
+    sink.write_batch(partial.select("device_id", "day", F.array(F.lit(3).cast("bigint")).alias("items")), 1)
+    assert _rows(sink.rows()) == [("d1", DAYS[0], [1, 2]), ("d1", DAYS[0], [3])]
+    assert _rows(daily_sets.read_daily_app_sets(spark, scratch_dir)) == [("d1", DAYS[0], [1, 2, 3])]
+
+
+def test_per_source_folders_read_like_one_table(spark, scratch_dir):
+    from likewise.sources import tables
+
+    log = _log(spark)
+    for source in ("ta", "ad", "ga"):
+        log.where(F.col("source") == source).drop("source").write.partitionBy("day").parquet(f"{scratch_dir}/{source}")
+    stacked = tables.read_device_log(spark, {s: f"{scratch_dir}/{s}" for s in ("ta", "ad", "ga")})
+    cols = ["deviceId", "day", "source"]
+    assert _rows(stacked.select(*cols)) == _rows(log.select(*cols))

@@ -16,34 +16,37 @@ from likewise.operators.joins import lookup_join
 from likewise.operators.sets import NULL_TOKEN
 
 
-def _encode(sets: DataFrame, dictionary: DataFrame, keep_all: bool, lookup=None) -> DataFrame:
+def _encode(
+    sets: DataFrame, dictionary: DataFrame, keep_all: bool, lookup=None, small_fits: bool | None = None
+) -> DataFrame:
     keys = lookup if lookup is not None else F.col("items")
     exploded = sets.select("device_id", F.explode_outer(keys).alias("key"))
-    joined = lookup_join(exploded, dictionary.select("key", "features"), "key", "left" if keep_all else "inner")
+    how = "left" if keep_all else "inner"
+    joined = lookup_join(exploded, dictionary.select("key", "features"), "key", how, small_fits=small_fits)
     feats = joined.select("device_id", F.explode_outer("features").alias("f"))
     out = feats.groupBy("device_id").agg(F.array_sort(F.collect_set("f")).alias("features"))
     return out if keep_all else out.where(F.size("features") > 0)
 
 
-def encode_app_tags(app_sets: DataFrame, tag_dictionary: DataFrame) -> DataFrame:
+def encode_app_tags(app_sets: DataFrame, tag_dictionary: DataFrame, small_fits: bool | None = None) -> DataFrame:
     """Distinct tags of a device's apps; apps without tags add nothing and
     devices left with no tag are absent."""
-    return _encode(app_sets, tag_dictionary, keep_all=False)
+    return _encode(app_sets, tag_dictionary, keep_all=False, small_fits=small_fits)
 
 
-def encode_aois(aoi_sets: DataFrame, aoi_dictionary: DataFrame) -> DataFrame:
+def encode_aois(aoi_sets: DataFrame, aoi_dictionary: DataFrame, small_fits: bool | None = None) -> DataFrame:
     """Indices of a device's labels; an empty set takes the 'null' entry.
 
     Unknown labels add nothing, so a device may end with an empty list; every
     input device stays.
     """
     lookup = F.when(F.size("items") == 0, F.array(F.lit(NULL_TOKEN))).otherwise(F.col("items"))
-    return _encode(aoi_sets, aoi_dictionary, keep_all=True, lookup=lookup)
+    return _encode(aoi_sets, aoi_dictionary, keep_all=True, lookup=lookup, small_fits=small_fits)
 
 
-def encode_models(model_sets: DataFrame, model_dictionary: DataFrame) -> DataFrame:
+def encode_models(model_sets: DataFrame, model_dictionary: DataFrame, small_fits: bool | None = None) -> DataFrame:
     """Tags of a device's models, the token 'null' included; every device stays."""
-    return _encode(model_sets, model_dictionary, keep_all=True)
+    return _encode(model_sets, model_dictionary, keep_all=True, small_fits=small_fits)
 
 
 def encode_top_apps(app_sets: DataFrame, top_app_dictionary: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from likewise.functions.hashing import package_hash
 from likewise.operators import encode, extract, sets
+from likewise.operators.joins import all_fit_broadcast
 from likewise.sources import dictionaries as dicts
 from likewise.sources import tables
 from likewise.sources.window import (
@@ -103,10 +104,13 @@ def period_sets(
 
 
 def encode_and_assemble(p: PeriodSets, src: FeatureSources) -> DataFrame:
+    """Encode the three families and assemble them; the dictionaries' sizes are
+    checked together in one job before any is broadcast."""
+    tags_fit, aois_fit, models_fit = all_fit_broadcast([src.app_tags, src.aois, src.models])
     return encode.assemble_features(
-        encode.encode_app_tags(p.apps, src.app_tags),
-        encode.encode_aois(p.aois, src.aois),
-        encode.encode_models(p.models, src.models),
+        encode.encode_app_tags(p.apps, src.app_tags, tags_fit),
+        encode.encode_aois(p.aois, src.aois, aois_fit),
+        encode.encode_models(p.models, src.models, models_fit),
     )
 
 

@@ -13,11 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from likewise import schemas
 from likewise.config import run_together
 from likewise.functions.hashing import package_hash
 from likewise.operators import activity, encode, extract, scoring, seeds, sets, stats
+from likewise.operators.joins import all_fit_broadcast
 from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, window_days
-from likewise import schemas
 from likewise.sources import tables, textio
 from likewise.sources.store import FAMILIES, DailyStore
 from likewise.sources.window import day_list, keep_days, scan_day_window
@@ -100,10 +101,11 @@ def build_feature_table(
     )
     period = {f: spark.read.parquet(f"{out}/period/{f}") for f in FAMILIES}
 
+    fits = all_fit_broadcast([src.app_tags, src.aois, src.models])
     encoded = {
-        "app": encode.encode_app_tags(period["app"], src.app_tags),
-        "aoi": encode.encode_aois(period["aoi"], src.aois),
-        "model": encode.encode_models(period["model"], src.models),
+        "app": encode.encode_app_tags(period["app"], src.app_tags, fits[0]),
+        "aoi": encode.encode_aois(period["aoi"], src.aois, fits[1]),
+        "model": encode.encode_models(period["model"], src.models, fits[2]),
     }
     run_together(
         *[(lambda f=f, df=df: df.write.mode("overwrite").parquet(f"{out}/encoded/{f}")) for f, df in encoded.items()]

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from likewise import schemas
 from likewise.operators.extract import MS_PER_DAY, MS_PER_HOUR, day_start_ms, utc_hour
-from likewise.streaming.daily_sets import _start
+from likewise.streaming.daily_sets import _start, file_stream
 from likewise.streaming.sinks import PartialSetSink, day_partial, partial_schema
 
 KEYS = ["event_day", "device_id", "app_name"]
@@ -51,10 +51,11 @@ def start_active_hours(
     checkpoint: str,
     allowance_hours: int = 48,
     available_now: bool = True,
+    max_files: int | None = None,
 ) -> StreamingQuery:
     """Track active hours as hourly ad-event directories arrive."""
     sink = hour_sink(spark, sink_path)
-    events = spark.readStream.schema(schemas.AD_EVENTS).parquet(source)
+    events = file_stream(spark, schemas.AD_EVENTS, source, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         sink.write_batch(day_partial(event_hours(batch, allowance_hours), KEYS, "hour"), batch_id)

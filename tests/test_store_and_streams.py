@@ -112,3 +112,18 @@ def test_per_source_folders_read_like_one_table(spark, scratch_dir):
     stacked = tables.read_device_log(spark, {s: f"{scratch_dir}/{s}" for s in ("ta", "ad", "ga")})
     cols = ["deviceId", "day", "source"]
     assert _rows(stacked.select(*cols)) == _rows(log.select(*cols))
+
+
+def test_compaction_keeps_sets_and_later_batches(spark, scratch_dir):
+    sink = daily_sets.app_set_sink(spark, scratch_dir)
+
+    def part(items):
+        return spark.createDataFrame([("d1", DAYS[0], items)], "device_id string, day date, items array<bigint>")
+
+    sink.write_batch(part([1, 2]), 0)
+    sink.write_batch(part([2, 3]), 1)
+    assert sink.compact() == 1
+    assert sink.compact() == 1
+    sink.write_batch(part([4]), 2)
+    assert _rows(sink.rows()) == [("d1", DAYS[0], [1, 2, 3]), ("d1", DAYS[0], [4])]
+    assert _rows(daily_sets.read_daily_app_sets(spark, scratch_dir)) == [("d1", DAYS[0], [1, 2, 3, 4])]

@@ -327,28 +327,3 @@ def build_hour_profiles(ad_events: DataFrame, out_dir: str) -> DataFrame:
     device_lines = textio.device_hours_to_text(profile, keep=["day"])
     device_lines.write.mode("overwrite").partitionBy("day").text(f"{out}/device_hours")
     return profile
-
-
-def read_feature_text(spark: SparkSession, path: str) -> DataFrame:
-    return textio.read_feature_table(spark, path)
-
-
-__all__ = [
-    "STANDARD_DAYS",
-    "build_feature_table",
-    "fill_daily_store",
-    "add_days_to_store",
-    "refresh_period_sets",
-    "filter_genuine_macs",
-    "resolve_device_ids",
-    "match_seeds",
-    "build_training_set",
-    "export_libsvm",
-    "labelled_training_export",
-    "seed_macs_to_training_set",
-    "describe_features",
-    "export_scores",
-    "score_and_rank",
-    "build_activity_features",
-    "build_hour_profiles",
-]

@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from likewise.functions.hashing import salted_bucket
+from likewise.operators.joins import lookup_join
 
 
 def label_seeds(features: DataFrame, seed_lines: DataFrame) -> DataFrame:
     """``device_id, features, label``: label 1 iff the id equals a seed line exactly."""
     seeds = seed_lines.select(F.col("value").alias("device_id")).distinct().withColumn("_seed", F.lit(1))
-    return features.join(seeds, "device_id", "left").select(
+    return lookup_join(features, seeds, "device_id", "left").select(
         "device_id", "features", F.coalesce("_seed", F.lit(0)).alias("label")
     )
 

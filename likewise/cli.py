@@ -20,6 +20,8 @@ from likewise.plans import jobs
 from likewise.plans.feature_build import FeatureSources
 from likewise.sources import dictionaries as dicts
 from likewise.sources import tables, textio
+from likewise.streaming import active_hours, daily_sets
+from likewise.streaming.feature_table import FeatureTableStream
 
 
 def _day(text: str) -> dt.date:
@@ -76,6 +78,39 @@ def hour_profiles(spark, a) -> None:
     jobs.build_hour_profiles(tables.read_ad_events(spark, a.ad_events), a.out)
 
 
+def _await(queries) -> None:
+    for q in queries:
+        q.awaitTermination()
+
+
+def stream_app_sets(spark, a) -> None:
+    _await([daily_sets.start_daily_app_sets(spark, a.source, a.sink, a.checkpoint, a.once, a.max_files)])
+
+
+def stream_aoi_sets(spark, a) -> None:
+    _await([daily_sets.start_daily_aoi_sets(spark, a.source, a.sink, a.checkpoint, a.once, a.max_files)])
+
+
+def stream_hours(spark, a) -> None:
+    query = active_hours.start_active_hours(
+        spark, a.source, a.sink, a.checkpoint, a.allowance_hours, a.once, a.max_files
+    )
+    _await([query])
+
+
+def stream_features(spark, a) -> None:
+    app_tags = dicts.parse_app_tag_dictionary(dicts.number_lines(spark, a.app_tags))
+    aois = dicts.parse_aoi_dictionary(dicts.number_lines(spark, a.aois))
+    models = dicts.parse_model_dictionary(dicts.number_lines(spark, a.models))
+    stream = FeatureTableStream(spark, a.out, app_tags, aois, models, a.till_day, a.num_days, refresh_every=a.refresh_every)
+    _await(
+        [
+            stream.start_device_stream(a.device_log, f"{a.checkpoint}/devices", a.once, a.max_files),
+            stream.start_location_stream(a.location_log, f"{a.checkpoint}/locations", a.once, a.max_files),
+        ]
+    )
+
+
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="likewise")
     sub = p.add_subparsers(dest="command", required=True)
@@ -130,6 +165,26 @@ def parser() -> argparse.ArgumentParser:
     c = cmd("hour-profiles", hour_profiles, "active hours per device and app, and hour profiles")
     for name in ("--ad-events", "--out"):
         c.add_argument(name, required=True)
+
+    def stream_cmd(name, fn, help_text, *required):
+        c = cmd(name, fn, help_text)
+        for arg in required + ("--checkpoint",):
+            c.add_argument(arg, required=True)
+        c.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+        c.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+        return c
+
+    stream_cmd("stream-app-sets", stream_app_sets, "daily app sets as device-log files arrive", "--source", "--sink")
+    stream_cmd("stream-aoi-sets", stream_aoi_sets, "daily place sets as location files arrive", "--source", "--sink")
+    c = stream_cmd("stream-hours", stream_hours, "active hours as ad-event folders arrive", "--source", "--sink")
+    c.add_argument("--allowance-hours", type=int, default=48)
+    c = stream_cmd(
+        "stream-features", stream_features, "feature table kept current as logs arrive",
+        "--device-log", "--location-log", "--app-tags", "--aois", "--models", "--out",
+    )
+    c.add_argument("--till-day", type=_day, required=True)
+    c.add_argument("--num-days", type=int, required=True)
+    c.add_argument("--refresh-every", type=int, default=1)
     return p
 
 

@@ -1,8 +1,8 @@
 """Command-line entry points, one per program; run with ``spark-submit``.
 
-    spark-submit -m likewise.cli build-features --device-log PATH --location-log PATH \\
-        --app-tags PATH --aois PATH --models PATH --till-day 2026-06-29 --num-days 60 \\
-        --out PATH --files 200
+    spark-submit --py-files likewise.zip likewise/cli.py build-features \\
+        --device-log PATH --location-log PATH --app-tags PATH --aois PATH --models PATH \\
+        --till-day 2026-06-29 --num-days 60 --out PATH --files 200
 
 Logs are Parquet datasets; dictionaries, weights and lists are text files
 (one entry per line); feature tables are ``id<TAB>f f f`` text. The session

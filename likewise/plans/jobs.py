@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likewise import schemas
-from likewise.config import run_together
+from likewise.config import checkpoint_root, run_together
 from likewise.functions.hashing import package_hash
 from likewise.operators import activity, encode, extract, scoring, seeds, sets, stats
 from likewise.operators.joins import all_fit_broadcast
@@ -320,10 +320,15 @@ def build_hour_profiles(ad_events: DataFrame, out_dir: str) -> DataFrame:
     Returns the per-device hour profiles.
     """
     out = out_dir.rstrip("/")
-    app_hours = activity.active_hours(ad_events)
-    app_lines = textio.app_hours_to_text(app_hours, keep=["day"])
-    app_lines.write.mode("overwrite").partitionBy("day").text(f"{out}/app_hours")
+    # Both outputs derive from the per-app hours, far smaller than the raw
+    # events; checkpoint them once instead of re-reading the events twice.
+    checkpoint_root(ad_events.sparkSession)
+    app_hours = activity.active_hours(ad_events).checkpoint(eager=True)
     profile = activity.device_hour_profile(app_hours)
+    app_lines = textio.app_hours_to_text(app_hours, keep=["day"])
     device_lines = textio.device_hours_to_text(profile, keep=["day"])
-    device_lines.write.mode("overwrite").partitionBy("day").text(f"{out}/device_hours")
+    run_together(
+        lambda: app_lines.write.mode("overwrite").partitionBy("day").text(f"{out}/app_hours"),
+        lambda: device_lines.write.mode("overwrite").partitionBy("day").text(f"{out}/device_hours"),
+    )
     return profile

@@ -75,14 +75,8 @@ CASES = {
     "incremental_period_refresh": sql.INCREMENTAL_PERIOD_REFRESH_SQL,
 }
 
-# The odd tables run the cheaper reports; the small tables run all of them.
-ODD = [
-    "extract_apps", "extract_models", "extract_aois", "extract_ad_events", "quarantine_bad_log_rows",
-    "daily_app_sets", "daily_aoi_sets", "daily_model_sets", "read_app_tag_dictionary",
-    "read_top_app_dictionary", "standard_feature_table", "rank_devices", "feature_pair_counts",
-    "filter_genuine_macs", "resolve_device_ids", "match_seeds", "launch_timeline", "active_hours",
-    "device_hour_profile", "aoi_sets_text_io",
-]
+# The odd tables (nulls, repeated rows, repeated keys) run every report too.
+ODD = sorted(CASES)
 
 _cons = {}
 

@@ -22,7 +22,7 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
-    """Add ``name`` = 1-based position of each row in ``order``.
+    """Add ``name`` = 1-based position (bigint) of each row in ``order``.
 
     ``order`` must be a total order (break ties with a key) for the positions
     to be reproducible. The result keeps the sorted placement: reading its
@@ -50,7 +50,7 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
         .select("_part", "_start")
     )
     out = tagged.join(F.broadcast(starts), "_part").withColumn(
-        name, (F.col("_start") + F.col("_local") + 1).cast("int")
+        name, (F.col("_start") + F.col("_local") + 1).cast("bigint")
     )
     return out.drop("_mid", "_part", "_local", "_start")
 

@@ -43,7 +43,7 @@ def fill_daily_store(
     num_days: int,
     align: bool = True,
     hash_fn=package_hash,
-) -> DataFrame:
+) -> list[dt.date]:
     """Write the daily sets of every build day that the store lacks.
 
     Days whose latest store write finished are skipped; missing days and days
@@ -52,7 +52,7 @@ def fill_daily_store(
     """
     wanted = day_list(window_days(src, till_day, num_days, align))
     producers = _daily_producers(src, wanted, till_day, num_days, hash_fn)
-    done = {(r.family, r.day) for r in store.completed_days().collect()}  # at most 3 x days
+    done = {(r.family, r.day) for r in store.completed_days().collect()}  # 3 per stored day
     todo = {f: [d for d in wanted if (f, d) not in done] for f in FAMILIES}
     entries = [(f, d) for f in FAMILIES for d in todo[f]]
     store.mark(entries, "started")

@@ -66,14 +66,15 @@ def aligned_days(
     Days are matched by date, so a gap in one source removes only that day.
     Returns ``day`` and ``day_index`` (1 for the oldest kept day).
     """
+    wanted = sorted(set(sources))
     dev = (
         scan_day_window(device_log, till_day, num_days)
-        .where(F.col("source").isin(list(sources)))
+        .where(F.col("source").isin(wanted))
         .select("day", "source")
         .distinct()
         .groupBy("day")
         .agg(F.count("*").alias("_sources"))
-        .where(F.col("_sources") == len(sources))
+        .where(F.col("_sources") == len(wanted))
         .select("day")
     )
     loc = present_days(location_log, till_day, num_days)

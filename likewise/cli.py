@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from likewise.functions.hashing import PACKAGE_HASHES
 from likewise.plans import jobs
 from likewise.plans.feature_build import FeatureSources
 from likewise.sources import dictionaries as dicts
@@ -40,7 +41,8 @@ def _sources(spark: SparkSession, a) -> FeatureSources:
 
 
 def build_features(spark, a) -> None:
-    jobs.build_feature_table(_sources(spark, a), a.till_day, a.num_days, a.out, a.files)
+    hash_fn = PACKAGE_HASHES[a.package_hash]
+    jobs.build_feature_table(_sources(spark, a), a.till_day, a.num_days, a.out, a.files, hash_fn=hash_fn)
 
 
 def filter_macs(spark, a) -> None:
@@ -127,6 +129,10 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--till-day", type=_day, required=True)
     c.add_argument("--num-days", type=int, required=True)
     c.add_argument("--files", type=int, default=None)
+    c.add_argument(
+        "--package-hash", choices=sorted(PACKAGE_HASHES), default="md5-60",
+        help="hash of running package names; must match the apps keys and the app dictionaries",
+    )
 
     c = cmd("filter-macs", filter_macs, "keep MAC lines with a genuine vendor prefix")
     for name in ("--input", "--prefixes", "--out"):

@@ -25,3 +25,13 @@ def salted_bucket(salt: str, key: Column | str, buckets: int) -> Column:
     """
     c = F.col(key) if isinstance(key, str) else key
     return F.pmod(package_hash(F.concat(F.lit(salt), c)), F.lit(buckets))
+
+
+def xxhash_package(name: Column | str) -> Column:
+    """Spark's 64-bit xxHash of the name (seed 42); a null name gives null."""
+    c = F.col(name) if isinstance(name, str) else name
+    return F.when(c.isNotNull(), F.xxhash64(c))
+
+
+# Package hashes selectable by name (command line, configuration).
+PACKAGE_HASHES = {"md5-60": package_hash, "xxhash64": xxhash_package}

@@ -37,3 +37,26 @@ def test_build_score_describe(spark, data_root, scratch_dir):
     assert report[0] == str(features.count())
     counts = [int(x.split(",")[1]) for x in report[1:]]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_stream_command_once_then_resume(spark, scratch_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from likewise import schemas
+    from likewise.streaming import daily_sets
+
+    day1, day2 = dt.date(2024, 5, 1), dt.date(2024, 5, 2)
+    # Made-up log rows for the test.
+    log = spark.createDataFrame(
+        [("d1", [("a",)], {5: 1}, ("M",), day1, "ta"), ("d1", [("b",)], {}, ("M",), day2, "ad")], schemas.DEVICE_LOG
+    )
+    landing, sink, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"
+    args = ["stream-app-sets", "--source", landing, "--sink", sink, "--checkpoint", ckpt, "--once"]
+    log.where(F.col("day") == day1).write.partitionBy("day").parquet(landing)
+    cli.main(args)
+    log.where(F.col("day") == day2).write.mode("append").partitionBy("day").parquet(landing)
+    cli.main(args)
+    got = sorted((r.day, len(r.items)) for r in daily_sets.read_daily_app_sets(spark, sink).collect())
+    assert got == [(day1, 2), (day2, 1)]

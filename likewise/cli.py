@@ -42,7 +42,9 @@ def _sources(spark: SparkSession, a) -> FeatureSources:
 
 def build_features(spark, a) -> None:
     hash_fn = PACKAGE_HASHES[a.package_hash]
-    jobs.build_feature_table(_sources(spark, a), a.till_day, a.num_days, a.out, a.files, hash_fn=hash_fn)
+    jobs.build_feature_table(
+        _sources(spark, a), a.till_day, a.num_days, a.out, a.files, hash_fn=hash_fn, table_name=a.table, buckets=a.buckets
+    )
 
 
 def filter_macs(spark, a) -> None:
@@ -133,6 +135,8 @@ def parser() -> argparse.ArgumentParser:
         "--package-hash", choices=sorted(PACKAGE_HASHES), default="md5-60",
         help="hash of running package names; must match the apps keys and the app dictionaries",
     )
+    c.add_argument("--table", default=None, help="also save the table to the catalog, bucketed by device_id")
+    c.add_argument("--buckets", type=int, default=64)
 
     c = cmd("filter-macs", filter_macs, "keep MAC lines with a genuine vendor prefix")
     for name in ("--input", "--prefixes", "--out"):

@@ -80,13 +80,17 @@ def build_feature_table(
     num_files: int | None = None,
     align: bool = True,
     hash_fn=package_hash,
+    table_name: str | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
     """Logs -> daily store -> period sets -> encodings -> feature table text.
 
     Output folders under ``out_dir``: ``daily`` (the store), ``period/<family>``,
     ``encoded/<family>`` and ``features`` (``id<TAB>f f f`` text in
     ``num_files`` files). Rerunning with the same arguments resumes: finished
-    days of the store are not recomputed. Returns the feature table read back.
+    days of the store are not recomputed. With ``table_name`` the table is also
+    saved to the catalog bucketed and sorted by ``device_id`` (see
+    :func:`save_bucketed`). Returns the feature table read back from the text.
     """
     spark = src.device_log.sparkSession
     out = out_dir.rstrip("/")
@@ -114,9 +118,27 @@ def build_feature_table(
 
     table = encode.assemble_features(enc["app"], enc["aoi"], enc["model"])
     textio.write_lines(textio.features_to_text(table), f"{out}/features", num_files)
+    if table_name is not None:
+        save_bucketed(textio.read_feature_table(spark, f"{out}/features"), table_name, buckets)
     return textio.read_feature_table(spark, f"{out}/features")
 
 
+def save_bucketed(features: DataFrame, table_name: str, buckets: int = 64) -> None:
+    """Save a feature table to the catalog, bucketed and sorted by ``device_id``.
+
+    Reading it back, Spark knows rows are hash-partitioned by device, so
+    per-device aggregations (scoring) and joins with another table bucketed
+    the same way need no shuffle of the feature table.
+    """
+    (
+        features.write.mode("overwrite")
+        .bucketBy(buckets, "device_id")
+        .sortBy("device_id")
+        .format("parquet")
+        .saveAsTable(table_name)
+    )
+
+
 def add_days_to_store(
     src: FeatureSources, store: DailyStore, first_day: dt.date, last_day: dt.date, hash_fn=package_hash
 ) -> None:

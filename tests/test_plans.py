@@ -58,3 +58,16 @@ def test_ranking_keeps_many_partitions(spark):
         assert ranked.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first() == (1, 50_000, 50_000)
     finally:
         spark.conf.set(key, before)
+
+
+def test_scoring_a_bucketed_table_needs_no_shuffle(spark, folder):
+    from likewise.operators import scoring
+    from likewise.plans import jobs
+
+    jobs.save_bucketed(catalog.standard_feature_table(spark, folder), "features_bucketed_test", 8)
+    table = spark.table("features_bucketed_test")
+    scored = scoring.score_devices(table, catalog._weights(spark, folder))
+    plan = _plan(scored)
+    assert "Exchange hashpartitioning(device_id" not in plan
+    want = sorted(map(tuple, catalog.score_devices(spark, folder).collect()))
+    assert sorted(map(tuple, scored.collect())) == want

@@ -125,22 +125,27 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_app_tag_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App-hash -> feature tags (``key bigint, features``); the latest line of a key wins."""
     return dicts.parse_app_tag_dictionary(_lines(spark, data_dir, "app_tag_dict"))
 
 
 def read_aoi_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place label -> feature index (``key string, features``); the key 'null' serves devices with no real label."""
     return dicts.parse_aoi_dictionary(_lines(spark, data_dir, "aoi_dict"))
 
 
 def read_model_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handset model -> feature tags (tab-separated lines), the key 'null' included."""
     return dicts.parse_model_dictionary(_lines(spark, data_dir, "model_dict"))
 
 
 def read_top_app_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-app vocabulary: app hash -> its index, from whitespace-separated lines."""
     return dicts.parse_top_app_dictionary(_lines(spark, data_dir, "top_app_dict"))
 
 
 def read_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights of the external linear model: line n is the weight of feature n."""
     return _weights(spark, data_dir)
 
 
@@ -148,18 +153,22 @@ def read_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable device-log row: the union of installed app keys and hashed running packages."""
     return extract.extract_apps(_device_log(spark, data_dir))
 
 
 def extract_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device-log row with an id: the trimmed handset model (null when absent or empty)."""
     return extract.extract_models(_device_log(spark, data_dir))
 
 
 def extract_aois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location row with an id: the place label, with '', 'null' and null all null."""
     return extract.extract_aois(_location_log(spark, data_dir))
 
 
 def extract_ad_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ad events that happened on their directory day (UTC), with device, app name and time."""
     ads = tables.read_ad_events(spark, _path(data_dir, "ad_events"))
     return extract.extract_ad_events(ads).drop("receiveTime")
 
@@ -175,14 +184,17 @@ def quarantine_bad_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_app_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and day: the union of its app items over the three device logs."""
     return sets.daily_app_sets(extract.extract_apps(_device_log(spark, data_dir)))
 
 
 def daily_aoi_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and day: its distinct real place labels (empty if only null labels)."""
     return sets.daily_aoi_sets(extract.extract_aois(_location_log(spark, data_dir)))
 
 
 def daily_model_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and day: its distinct models, a null model being the token 'null'."""
     return sets.daily_model_sets(extract.extract_models(_device_log(spark, data_dir)))
 
 
@@ -193,11 +205,13 @@ def period_app_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_aoi_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place-label sets over every day of the standard window (no day alignment)."""
     _, loc = _window_rows(spark, data_dir)
     return sets.period_sets(sets.daily_aoi_sets(extract.extract_aois(loc)))
 
 
 def period_model_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model sets over every day of the standard window (no day alignment)."""
     dev, _ = _window_rows(spark, data_dir)
     return sets.period_sets(sets.daily_model_sets(extract.extract_models(dev)))
 
@@ -217,18 +231,22 @@ def merge_set_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_app_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tags of each device's window app set; devices without a tag are absent."""
     return enc.encode_app_tags(period_app_sets(spark, data_dir), read_app_tag_dictionary(spark, data_dir))
 
 
 def encode_aois(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place indices of each device's window label set; an empty set takes the 'null' entry."""
     return enc.encode_aois(period_aoi_sets(spark, data_dir), read_aoi_dictionary(spark, data_dir))
 
 
 def encode_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model tags of each device's window model set, the 'null' token included."""
     return enc.encode_models(period_model_sets(spark, data_dir), read_model_dictionary(spark, data_dir))
 
 
 def encode_top_apps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indices of each device's window apps in the top-app vocabulary."""
     return enc.encode_top_apps(period_app_sets(spark, data_dir), read_top_app_dictionary(spark, data_dir))
 
 
@@ -243,14 +261,17 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of rows of the feature table."""
     return stats.record_count(standard_feature_table(spark, data_dir))
 
 
 def feature_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each feature in the feature table, beside its row count."""
     return stats.feature_frequencies(standard_feature_table(spark, data_dir))
 
 
 def feature_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-occurrences of every feature pair (a < b) within feature-table rows."""
     return stats.feature_pair_counts(standard_feature_table(spark, data_dir))
 
 
@@ -269,6 +290,7 @@ def approx_top_feature_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feature: its frequency among seed devices relative to the whole population."""
     population = stored_feature_table(spark, data_dir)
     seed_rows = seeds.match_seeds(population, _values(spark, data_dir, "seed_list"), distinct=True)
     return stats.seed_feature_lift(population, seed_rows)
@@ -278,18 +300,22 @@ def seed_feature_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear-model score of every feature-table device (sum of its feature weights)."""
     return scoring.score_devices(standard_feature_table(spark, data_dir), _weights(spark, data_dir))
 
 
 def rank_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole population ranked by score (ties by device id), ranks 1..N."""
     return scoring.rank_devices(score_devices(spark, data_dir))
 
 
 def top_k_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1000 best-scoring devices with their rank: the look-alike audience."""
     return scoring.top_k_devices(score_devices(spark, data_dir), TOP_K)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score percentiles 1..99 of the population, to pick an audience cut-off."""
     return scoring.score_quantiles(score_devices(spark, data_dir))
 
 
@@ -328,6 +354,7 @@ def match_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible 10% Bernoulli sample of the feature table (salted id hash)."""
     return seeds.sample_rows(standard_feature_table(spark, data_dir), SAMPLE_PROPORTION, SAMPLE_SALT)
 
 
@@ -404,6 +431,7 @@ def export_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeds as positives, a 10% sample of the rest as negatives; one LibSVM file per label."""
     out = run_dir(spark, "labelled-export")
     return jobs.labelled_training_export(
         stored_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"), out, SAMPLE_PROPORTION, SAMPLE_SALT
@@ -411,6 +439,7 @@ def labelled_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seed_macs_to_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded MACs -> genuine lines -> devices -> feature rows -> positive LibSVM lines."""
     out = run_dir(spark, "seed-macs-training")
     return jobs.seed_macs_to_training_set(
         _values(spark, data_dir, "raw_identifiers"),
@@ -455,14 +484,17 @@ def _round_trip(spark: SparkSession, name: str, lines: DataFrame, reader) -> Dat
 
 
 def app_sets_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window app sets exported as text and read back (an exact round trip)."""
     return _round_trip(spark, "app-sets", textio.app_sets_to_text(period_app_sets(spark, data_dir)), textio.app_sets_from_text)
 
 
 def aoi_sets_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window place sets exported as text and read back by the text format's rules."""
     return _round_trip(spark, "aoi-sets", textio.aoi_sets_to_text(period_aoi_sets(spark, data_dir)), textio.aoi_sets_from_text)
 
 
 def model_sets_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window model sets exported as '$'-separated text and read back."""
     return _round_trip(
         spark, "model-sets", textio.model_sets_to_text(period_model_sets(spark, data_dir)), textio.model_sets_from_text
     )
@@ -489,32 +521,39 @@ def active_hours_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def package_launch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable device-log row: how often each hashed package occurs in its sequence."""
     return act.package_launch_counts(_device_log(spark, data_dir))
 
 
 def day_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the window with ta rows, numbered 1.. oldest first without gaps."""
     log = _device_log(spark, data_dir).where(F.col("source") == "ta")
     return act.day_ordinals(log, _till(spark, data_dir), STANDARD_DAYS)
 
 
 def launch_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device: its per-row launch counts of the ta log ordered by day number."""
     return act.launch_timeline(_device_log(spark, data_dir), _till(spark, data_dir), STANDARD_DAYS)
 
 
 def build_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Launch timelines of the ta log over the standard window, written as text."""
     out = run_dir(spark, "activity")
     return jobs.build_activity_features(_device_log(spark, data_dir), _till(spark, data_dir), STANDARD_DAYS, out)
 
 
 def active_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per directory day, device and app: the distinct UTC hours with an event that day."""
     return act.active_hours(tables.read_ad_events(spark, _path(data_dir, "ad_events")))
 
 
 def device_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and device: its per-app hour lists concatenated and sorted, repeats kept."""
     return act.device_hour_profile(active_hours(spark, data_dir))
 
 
 def build_hour_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-app and per-device hour lines written per day; returns the device profiles."""
     out = run_dir(spark, "hour-profiles")
     return jobs.build_hour_profiles(tables.read_ad_events(spark, _path(data_dir, "ad_events")), out)
 

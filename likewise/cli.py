@@ -43,7 +43,8 @@ def _sources(spark: SparkSession, a) -> FeatureSources:
 def build_features(spark, a) -> None:
     hash_fn = PACKAGE_HASHES[a.package_hash]
     jobs.build_feature_table(
-        _sources(spark, a), a.till_day, a.num_days, a.out, a.files, hash_fn=hash_fn, table_name=a.table, buckets=a.buckets
+        _sources(spark, a), a.till_day, a.num_days, a.out, a.files,
+        hash_fn=hash_fn, table_name=a.table, buckets=a.buckets,
     )
 
 
@@ -106,7 +107,9 @@ def stream_features(spark, a) -> None:
     app_tags = dicts.parse_app_tag_dictionary(dicts.number_lines(spark, a.app_tags))
     aois = dicts.parse_aoi_dictionary(dicts.number_lines(spark, a.aois))
     models = dicts.parse_model_dictionary(dicts.number_lines(spark, a.models))
-    stream = FeatureTableStream(spark, a.out, app_tags, aois, models, a.till_day, a.num_days, refresh_every=a.refresh_every)
+    stream = FeatureTableStream(
+        spark, a.out, app_tags, aois, models, a.till_day, a.num_days, refresh_every=a.refresh_every
+    )
     _await(
         [
             stream.start_device_stream(a.device_log, f"{a.checkpoint}/devices", a.once, a.max_files),

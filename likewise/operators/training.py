@@ -32,7 +32,9 @@ def label_seeds(features: DataFrame, seed_lines: DataFrame) -> DataFrame:
     )
 
 
-def split_holdout(examples: DataFrame, salt: str = "h", buckets: int = 10, held: int = 3) -> tuple[DataFrame, DataFrame]:
+def split_holdout(
+    examples: DataFrame, salt: str = "h", buckets: int = 10, held: int = 3
+) -> tuple[DataFrame, DataFrame]:
     """(fit rows, held-out rows): a row is held out iff H(salt ':' id) mod buckets < held."""
     out = salted_bucket(f"{salt}:", "device_id", buckets) < held
     return examples.where(~out), examples.where(out)

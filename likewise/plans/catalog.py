@@ -434,7 +434,11 @@ def labelled_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeds as positives, a 10% sample of the rest as negatives; one LibSVM file per label."""
     out = run_dir(spark, "labelled-export")
     return jobs.labelled_training_export(
-        stored_feature_table(spark, data_dir), _values(spark, data_dir, "seed_list"), out, SAMPLE_PROPORTION, SAMPLE_SALT
+        stored_feature_table(spark, data_dir),
+        _values(spark, data_dir, "seed_list"),
+        out,
+        SAMPLE_PROPORTION,
+        SAMPLE_SALT,
     )
 
 
@@ -485,12 +489,14 @@ def _round_trip(spark: SparkSession, name: str, lines: DataFrame, reader) -> Dat
 
 def app_sets_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window app sets exported as text and read back (an exact round trip)."""
-    return _round_trip(spark, "app-sets", textio.app_sets_to_text(period_app_sets(spark, data_dir)), textio.app_sets_from_text)
+    lines = textio.app_sets_to_text(period_app_sets(spark, data_dir))
+    return _round_trip(spark, "app-sets", lines, textio.app_sets_from_text)
 
 
 def aoi_sets_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window place sets exported as text and read back by the text format's rules."""
-    return _round_trip(spark, "aoi-sets", textio.aoi_sets_to_text(period_aoi_sets(spark, data_dir)), textio.aoi_sets_from_text)
+    lines = textio.aoi_sets_to_text(period_aoi_sets(spark, data_dir))
+    return _round_trip(spark, "aoi-sets", lines, textio.aoi_sets_from_text)
 
 
 def model_sets_text_io(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -596,7 +602,9 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def _n_features(spark: SparkSession, data_dir: str) -> int:
     """Largest feature index of the app-tag, place and model dictionaries."""
     row = dicts.max_feature_index(
-        read_app_tag_dictionary(spark, data_dir), read_aoi_dictionary(spark, data_dir), read_model_dictionary(spark, data_dir)
+        read_app_tag_dictionary(spark, data_dir),
+        read_aoi_dictionary(spark, data_dir),
+        read_model_dictionary(spark, data_dir),
     ).first()
     return int(row[0])
 

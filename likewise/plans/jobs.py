@@ -296,7 +296,9 @@ def describe_features(features: DataFrame, out_dir: str, order: int) -> DataFram
     if order >= 1:
         report = textio.feature_report_lines(stats.feature_frequencies(features), stats.record_count(features))
         writes.append(
-            lambda: textio.write_lines(report, f"{out}/features", num_files=1, sort_within=textio.feature_report_order())
+            lambda: textio.write_lines(
+                report, f"{out}/features", num_files=1, sort_within=textio.feature_report_order()
+            )
         )
     if order >= 2:
         pairs = textio.pair_report_lines(stats.feature_pair_counts(features))

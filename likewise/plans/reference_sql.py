@@ -440,7 +440,8 @@ DAILY_STORE_ROUNDTRIP_SQL = (
 DESCRIBE_FEATURES_SQL = (
     _FEATURE_TABLE_CTES
     + """, flat AS (SELECT device_id, unnest(features) AS f FROM feature_table)
-SELECT 'records' AS kind, NULL::INTEGER AS feature_a, NULL::INTEGER AS feature_b, count(*)::BIGINT AS n FROM feature_table
+SELECT 'records' AS kind, NULL::INTEGER AS feature_a, NULL::INTEGER AS feature_b, count(*)::BIGINT AS n
+FROM feature_table
 UNION ALL SELECT 'feature', f, NULL::INTEGER, count(*)::BIGINT FROM flat GROUP BY f
 UNION ALL SELECT 'pair', a.f, b.f, count(*)::BIGINT FROM flat a JOIN flat b ON a.device_id = b.device_id AND a.f < b.f
 GROUP BY a.f, b.f"""

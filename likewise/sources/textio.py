@@ -93,14 +93,19 @@ _COUNT_TOKEN = r"^[0-9]+c[0-9]+$"
 
 
 def _count_tokens(counts: Column) -> Column:
-    return F.array_join(F.transform(counts, lambda c: F.concat(c["app"].cast("string"), F.lit("c"), c["n"].cast("string"))), " ")
+    tokens = F.transform(counts, lambda c: F.concat(c["app"].cast("string"), F.lit("c"), c["n"].cast("string")))
+    return F.array_join(tokens, " ")
 
 
 def counted_apps_to_text(df: DataFrame) -> DataFrame:
     """``id<TAB>hash c n ...|hash c n ...``: installed counts, a pipe, launched counts."""
     return df.select(
         F.concat(
-            F.col("device_id"), F.lit(TAB), _count_tokens(F.col("installed")), F.lit("|"), _count_tokens(F.col("launched"))
+            F.col("device_id"),
+            F.lit(TAB),
+            _count_tokens(F.col("installed")),
+            F.lit("|"),
+            _count_tokens(F.col("launched")),
         ).alias("value")
     )
 
@@ -173,7 +178,9 @@ def timeline_to_text(df: DataFrame) -> DataFrame:
             e["day_index"].cast("string"),
             F.lit("|"),
             F.array_join(
-                F.transform(e["counts"], lambda c: F.concat(c["app"].cast("string"), F.lit(":"), c["n"].cast("string"))),
+                F.transform(
+                    e["counts"], lambda c: F.concat(c["app"].cast("string"), F.lit(":"), c["n"].cast("string"))
+                ),
                 " ",
             ),
         ),

@@ -142,3 +142,41 @@ def test_dated_folders_read_the_window_and_skip_absent_days(spark, scratch_dir):
     got = _rows(rows.select("deviceId", "day", "source"))
     assert got == _rows(log.where(F.col("day").isin(DAYS[0], DAYS[2])).select("deviceId", "day", "source"))
     assert read_dated_folders(spark, scratch_dir, T.StructType(file_schema), dt.date(2030, 1, 1), 2).count() == 0
+
+
+def test_streamed_feature_table_matches_the_batch_build(spark, scratch_dir):
+    from likewise.plans.feature_build import FeatureSources, feature_table
+    from likewise.sources import dictionaries as dicts
+    from likewise.streaming.feature_table import FeatureTableStream
+
+    def lines(rows):
+        return spark.createDataFrame(list(enumerate(rows, 1)), "line_no bigint, line string")
+
+    # Made-up logs: day 1 has every source, day 2 lacks ga, so only day 1 counts.
+    log = spark.createDataFrame(
+        [
+            ("d1", [], {7: 1}, ("M",), DAYS[0], "ta"),
+            ("d2", [], {8: 1}, (None,), DAYS[0], "ad"),
+            ("d3", [], {9: 1}, ("M",), DAYS[0], "ga"),
+            ("d1", [], {8: 1}, ("M",), DAYS[1], "ta"),
+            ("d2", [], {8: 1}, ("M",), DAYS[1], "ad"),
+        ],
+        schemas.DEVICE_LOG,
+    )
+    loc = spark.createDataFrame([("d1", "mall", DAYS[0]), ("d2", None, DAYS[0]), ("d1", "park", DAYS[1])], schemas.LOCATION_LOG)
+    src = FeatureSources(
+        device_log=log,
+        location_log=loc,
+        app_tags=dicts.parse_app_tag_dictionary(lines(["7,1", "8,2", "9,3"])),
+        aois=dicts.parse_aoi_dictionary(lines(["mall,4", "park,5", "null,6"])),
+        models=dicts.parse_model_dictionary(lines(["M\t7", "null\t8"])),
+    )
+    stream = FeatureTableStream(spark, f"{scratch_dir}/state", src.app_tags, src.aois, src.models, DAYS[1], 2)
+    assert stream.read().count() == 0
+    log.write.partitionBy("day").parquet(f"{scratch_dir}/devices")
+    loc.write.partitionBy("day").parquet(f"{scratch_dir}/locations")
+    stream.start_device_stream(f"{scratch_dir}/devices", f"{scratch_dir}/ck-d").awaitTermination()
+    stream.start_location_stream(f"{scratch_dir}/locations", f"{scratch_dir}/ck-l").awaitTermination()
+    want = _rows(feature_table(src, DAYS[1], 2))
+    assert want == [("d1", [1, 4, 7]), ("d2", [2, 6, 8]), ("d3", [3, 7])]
+    assert _rows(stream.read()) == want

@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import SparkSession
 
+from likewise.config import checkpoint_root
 from likewise.functions.hashing import PACKAGE_HASHES
 from likewise.plans import jobs
 from likewise.plans.feature_build import FeatureSources
@@ -66,7 +67,10 @@ def training_set(spark, a) -> None:
 
 
 def describe(spark, a) -> None:
-    jobs.describe_features(textio.read_feature_table(spark, a.input), a.out, a.order)
+    # The reports read the table several times: parse the text once.
+    checkpoint_root(spark)
+    features = textio.read_feature_table(spark, a.input).checkpoint(eager=True)
+    jobs.describe_features(features, a.out, a.order)
 
 
 def score(spark, a) -> None:

@@ -228,3 +228,17 @@ def test_schema_check_names_missing_and_retyped_columns():
     problems = schemas.schema_mismatches(found, schemas.DEVICE_LOG)
     assert "deviceId: bigint instead of string" in problems
     assert "seq: missing" in problems and not any(p.startswith("day") for p in problems)
+
+
+def test_large_audiences_use_the_distributed_rank(spark):
+    from likewise.operators import scoring
+
+    scores = spark.range(50).select(F.format_string("d%02d", "id").alias("device_id"), (F.col("id") % 7).cast("double").alias("score"))
+    small = sorted(map(tuple, scoring.top_k_devices(scores, 10).collect()))
+    before = scoring.TAKE_ORDERED_MAX
+    scoring.TAKE_ORDERED_MAX = 5
+    try:
+        large = sorted(map(tuple, scoring.top_k_devices(scores, 10).collect()))
+    finally:
+        scoring.TAKE_ORDERED_MAX = before
+    assert small == large and len(small) == 10 and sorted(r[2] for r in small) == list(range(1, 11))

@@ -22,10 +22,12 @@ from likewise.operators import activity as act
 from likewise.operators import extract, scoring, seeds, sets, stats, training
 from likewise.operators import encode as enc
 from likewise.plans import jobs
+from likewise.functions.hashing import PACKAGE_HASHES
 from likewise.plans.feature_build import (
     STANDARD_DAYS,
     FeatureSources,
     feature_table,
+    matching_package_hash,
     top_app_feature_table,
     weekday_feature_table,
 )
@@ -636,3 +638,16 @@ def weekday_window_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature table over the last 60 weekdays (Monday to Friday) up to the
     latest log day, with the usual alignment across logs."""
     return weekday_feature_table(_sources(spark, data_dir), _till(spark, data_dir), STANDARD_DAYS)
+
+
+def legacy_hash_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged build with the package hash the old app dictionary was keyed
+    with: among the named hashes, the one under which the dictionary knows the
+    most running package names, so dictionaries, weights and exports made with
+    it stay valid."""
+    src = _sources(spark, data_dir)
+    chosen = matching_package_hash(src.device_log, src.app_tags)
+    out = run_dir(spark, f"legacy-hash-{chosen}")
+    return jobs.build_feature_table(
+        src, _till(spark, data_dir), STANDARD_DAYS, out, hash_fn=PACKAGE_HASHES[chosen]
+    )

@@ -14,10 +14,11 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from likewise.functions.hashing import package_hash
+from likewise.functions.hashing import PACKAGE_HASHES, package_hash
 from likewise.operators import encode, extract, sets
-from likewise.operators.joins import all_fit_broadcast
+from likewise.operators.joins import all_fit_broadcast, lookup_join
 from likewise.sources import dictionaries as dicts
 from likewise.sources import tables
 from likewise.sources.window import (
@@ -140,3 +141,40 @@ def top_app_feature_table(
 ) -> DataFrame:
     """Alternative table: a device's apps among a top-app vocabulary, as indices."""
     return encode.encode_top_apps(period_sets(src, till_day, num_days, align).apps, top_apps)
+
+
+def dictionary_hit_rates(device_log: DataFrame, app_tags: DataFrame, hashes: dict) -> DataFrame:
+    """``hash_name, names, hits`` per candidate package hash.
+
+    ``names`` is the number of distinct running package names in the log and
+    ``hits`` how many of them the app dictionary knows under that hash. The
+    distinct names are computed once; each candidate hashes them and looks
+    them up among the dictionary keys (one row per key, so nothing multiplies).
+    """
+    names = (
+        device_log.select(F.explode("seq").alias("p"))
+        .select(F.col("p.packageName").alias("name"))
+        .where(F.col("name").isNotNull())
+        .distinct()
+    )
+    keys = app_tags.select("key", F.lit(1).alias("_known"))
+    fits = all_fit_broadcast([keys])[0]
+    parts = []
+    for hash_name, fn in hashes.items():
+        hashed = names.select(fn(F.col("name")).alias("key"))
+        marked = lookup_join(hashed, keys, "key", "left", small_fits=fits)
+        parts.append(
+            marked.agg(F.count("*").alias("names"), F.count("_known").alias("hits")).select(
+                F.lit(hash_name).alias("hash_name"), "names", "hits"
+            )
+        )
+    table = parts[0]
+    for p in parts[1:]:
+        table = table.unionByName(p)
+    return table
+
+
+def matching_package_hash(device_log: DataFrame, app_tags: DataFrame, hashes: dict | None = None) -> str:
+    """Name of the package hash under which the app dictionary knows most names."""
+    rates = dictionary_hit_rates(device_log, app_tags, hashes or PACKAGE_HASHES).collect()  # one row per hash
+    return max(rates, key=lambda r: (r.hits, r.hash_name == "md5-60")).hash_name

@@ -242,3 +242,16 @@ def test_large_audiences_use_the_distributed_rank(spark):
     finally:
         scoring.TAKE_ORDERED_MAX = before
     assert small == large and len(small) == 10 and sorted(r[2] for r in small) == list(range(1, 11))
+
+
+def test_the_dictionary_decides_the_package_hash(spark):
+    from likewise.functions.hashing import PACKAGE_HASHES
+    from likewise.plans.feature_build import dictionary_hit_rates, matching_package_hash
+
+    log = spark.createDataFrame([("d1", [("a",), ("b",)], {}, ("M",), D1, "ta")], schemas.DEVICE_LOG)
+    for name, fn in PACKAGE_HASHES.items():
+        keys = [r.k for r in spark.createDataFrame([("a",), ("c",)], "n string").select(fn(F.col("n")).alias("k")).collect()]
+        tags = dicts.parse_app_tag_dictionary(_lines(spark, [f"{k},1" for k in keys]))
+        assert matching_package_hash(log, tags) == name
+        rates = {r.hash_name: (r.names, r.hits) for r in dictionary_hit_rates(log, tags, PACKAGE_HASHES).collect()}
+        assert rates[name] == (2, 1)

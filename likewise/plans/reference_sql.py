@@ -505,3 +505,23 @@ SEED_MACS_TO_TRAINING_SET_SQL = (
 ACTIVE_HOURS_TEXT_IO_SQL = ACTIVE_HOURS_SQL
 BUILD_HOUR_PROFILES_SQL = DEVICE_HOUR_PROFILE_SQL
 BUILD_ACTIVITY_FEATURES_SQL = LAUNCH_TIMELINE_SQL
+
+# The feature table over the last 60 weekdays (Monday to Friday) up to the
+# latest log day, aligned across logs as usual.
+WEEKDAY_WINDOW_BUILD_SQL = (
+    _FEATURE_TABLE_CTES.replace(
+        "till AS (SELECT max(day) AS hi, max(day) - 59 AS lo FROM device_log)",
+        """wk AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM (SELECT unnest(generate_series(CAST((SELECT max(day) FROM device_log) AS TIMESTAMP) - INTERVAL 200 DAY,
+                                      CAST((SELECT max(day) FROM device_log) AS TIMESTAMP), INTERVAL 1 DAY)) AS d)
+  WHERE dayofweek(d) BETWEEN 1 AND 5
+  ORDER BY d DESC LIMIT 60),
+till AS (SELECT max(day) AS hi, (SELECT min(day) FROM wk) AS lo FROM device_log)""",
+    ).replace(
+        "WHERE day IN (SELECT l.day FROM location_log l, till WHERE l.day BETWEEN lo AND hi)),",
+        "WHERE day IN (SELECT l.day FROM location_log l, till WHERE l.day BETWEEN lo AND hi)\n"
+        "    AND day IN (SELECT day FROM wk)),",
+    )
+    + "SELECT device_id, features FROM feature_table"
+)

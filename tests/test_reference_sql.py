@@ -73,6 +73,8 @@ CASES = {
     "model_sets_text_io": sql.MODEL_SETS_TEXT_IO_SQL,
     "daily_store_roundtrip": sql.DAILY_STORE_ROUNDTRIP_SQL,
     "incremental_period_refresh": sql.INCREMENTAL_PERIOD_REFRESH_SQL,
+    "weekday_window_build": sql.WEEKDAY_WINDOW_BUILD_SQL,
+    "legacy_hash_feature_build": sql.FEATURE_TABLE_SQL,
 }
 
 # The odd tables (nulls, repeated rows, repeated keys) run every report too.

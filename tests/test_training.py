@@ -51,3 +51,34 @@ def test_label_seeds_is_exact(spark):
     seed_lines = spark.createDataFrame([("a",), ("a",), ("b ",)], "value string")
     got = sorted((r.device_id, r.label) for r in training.label_seeds(table, seed_lines).collect())
     assert got == [("a", 1), ("b", 0)]
+
+
+def test_weights_from_the_tables_rank_held_out_seeds_first(spark, data_root):
+    from likewise.plans import catalog
+
+    folder = f"{data_root}/sf0.1"
+    weights = catalog.train_lookalike_weights(spark, folder)
+    assert sorted(r.feature for r in weights.collect()) == list(range(1, 262))
+    _, held = training.split_holdout(catalog._labelled(spark, folder))
+    scored = scoring.score_devices(held.select("device_id", "features"), weights).join(held, "device_id")
+    pairs = [(r.score, r.label) for r in scored.collect()]
+    positives = sum(y for _, y in pairs)
+    assert positives >= 200
+    assert _auc(pairs) >= 0.62
+
+
+def test_audience_is_the_best_non_seed_devices(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from likewise.plans import catalog
+
+    folder = f"{data_root}/sf0.001"
+    audience = catalog.seed_lookalike_audience(spark, folder)
+    rows = audience.orderBy("rank").collect()
+    seed_ids = {r.value for r in spark.read.parquet(f"{folder}/seed_list.parquet").collect()}
+    table_ids = {r.device_id for r in catalog.standard_feature_table(spark, folder).select("device_id").collect()}
+    assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
+    assert len(rows) == min(1000, len(table_ids - seed_ids))
+    assert not {r.device_id for r in rows} & seed_ids
+    assert all(a.score >= b.score for a, b in zip(rows, rows[1:]))
+    assert audience.where(F.col("score").isNull()).count() == 0

@@ -124,3 +124,13 @@ def test_feature_table_does_not_depend_on_partitioning(spark, data_root):
     src.device_log = src.device_log.repartition(5, "source")
     src.location_log = src.location_log.repartition(3)
     assert sorted(map(tuple, feature_table(src, till).collect())) == once
+
+
+@SETTINGS
+@given(rows=st.lists(st.lists(st.integers(0, 6), max_size=12), min_size=1, max_size=10))
+def test_value_counts_match_brute_force(spark, rows):
+    from likewise.operators.activity import value_counts
+
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, h array<bigint>")
+    got = {r.i: [(c.app, c.n) for c in r.c] for r in df.select("i", value_counts(F.array_sort("h")).alias("c")).collect()}
+    assert got == {i: sorted(Counter(r).items()) for i, r in enumerate(rows)}

@@ -89,6 +89,7 @@ def test_worked_statistics(worked):
 
 
 def test_counted_apps_bad_token_empties_only_its_list(spark):
+    # A made-up line with a deliberately invalid token.
     lines = spark.createDataFrame([("d1\t101c2 bad|103c5",)], "value string")
     row = textio.counted_apps_from_text(lines).first()
     assert row.installed == [] and [(c.app, c.n) for c in row.launched] == [(103, 5)]
@@ -111,6 +112,7 @@ def test_libsvm_sign(spark):
 
 
 def test_prefix_match_is_case_sensitive_and_untrimmed(spark):
+    # Made-up MAC addresses and vendor prefixes for the test.
     prefixes = spark.createDataFrame([("00:1a:2b",), ("00:1a:2b",)], "value string")
     lines = spark.createDataFrame(
         [("00:1A:2B:00:00:01",), ("00:1a:2b:00:00:02",), ("00:1a:2b:00:00:02",), (" 00:1a:2b:00:00:03",), ("00:1a:2",)],
@@ -121,6 +123,7 @@ def test_prefix_match_is_case_sensitive_and_untrimmed(spark):
 
 
 def test_registry_side_only_is_lower_cased(spark):
+    # Made-up registry identifiers for the test.
     registry = spark.createDataFrame(
         [("r1", ["AB"], None, None), ("r2", None, None, None), ("r3", [None, "CD"], None, None)], schemas.DEVICE_REGISTRY
     )
@@ -131,6 +134,7 @@ def test_registry_side_only_is_lower_cased(spark):
 
 
 def test_repeated_seed_repeats_its_row(spark):
+    # Made-up device ids and seed lines (one with a trailing blank).
     features = spark.createDataFrame([("d1", [1]), ("d2", [2])], schemas.FEATURE_TABLE)
     seed_lines = spark.createDataFrame([("d1",), ("d1",), ("d9",), ("d2 ",)], "value string")
     assert sorted(r.device_id for r in seeds.match_seeds(features, seed_lines).collect()) == ["d1", "d1"]
@@ -209,6 +213,7 @@ def test_feature_text_bare_id_has_no_features(spark):
 
 
 def test_app_hours_text_cuts_key_at_first_colon(spark):
+    # Made-up lines, two of them deliberately malformed.
     lines = spark.createDataFrame([("d1:a:b\t1,2",), ("d2:null\t5",), ("bad line",), ("x\ty\tz",)], "value string")
     got = sorted((r.device_id, r.app_name, r.hours) for r in textio.app_hours_from_text(lines).collect())
     assert got == [("d1", "a:b", [1, 2]), ("d2", None, [5])]

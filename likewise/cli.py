@@ -84,7 +84,7 @@ def activity(spark, a) -> None:
 
 
 def hour_profiles(spark, a) -> None:
-    jobs.build_hour_profiles(tables.read_ad_events(spark, a.ad_events), a.out)
+    jobs.build_hour_profiles(tables.read_ad_events(spark, a.ad_events), a.out, a.day)
 
 
 def _await(queries) -> None:
@@ -182,6 +182,7 @@ def parser() -> argparse.ArgumentParser:
     c = cmd("hour-profiles", hour_profiles, "active hours per device and app, and hour profiles")
     for name in ("--ad-events", "--out"):
         c.add_argument(name, required=True)
+    c.add_argument("--day", type=_day, nargs="*", default=None, help="only these directory days")
 
     def stream_cmd(name, fn, help_text, *required):
         c = cmd(name, fn, help_text)

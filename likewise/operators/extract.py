@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,14 +101,25 @@ def day_start_ms(day: Column) -> Column:
     return F.unix_date(day).cast("bigint") * F.lit(MS_PER_DAY)
 
 
-def extract_ad_events(ad_events: DataFrame) -> DataFrame:
+def extract_ad_events(ad_events: DataFrame, days: list | None = None) -> DataFrame:
     """Events that happened on their directory day: ``day, device_id, app_name, event_time``.
 
     Each directory day D keeps the rows of its hour directories whose
     ``receiveTime`` lies in [D 00:00, D+1 00:00) UTC, half-open; late rows filed
     under a later day and rows with an early clock are dropped, as are rows
     without a device id. A missing app or app name is the app null.
+
+    ``days`` restricts the job to those directory days: their folders are
+    pruned and literal ``receiveTime`` bounds reach the Parquet scan, so row
+    groups outside the days' time span are skipped.
     """
+    if days:
+        first, last = min(days), max(days)
+        lo = (first - dt.date(1970, 1, 1)).days * MS_PER_DAY
+        hi = ((last - dt.date(1970, 1, 1)).days + 1) * MS_PER_DAY
+        ad_events = ad_events.where(
+            F.col("day").isin(list(days)) & (F.col("receiveTime") >= F.lit(lo)) & (F.col("receiveTime") < F.lit(hi))
+        )
     start = day_start_ms(F.col("day"))
     return ad_events.where(
         F.col("tdid").isNotNull()

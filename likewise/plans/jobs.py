@@ -338,7 +338,7 @@ def build_activity_features(
     return timeline
 
 
-def build_hour_profiles(ad_events: DataFrame, out_dir: str) -> DataFrame:
+def build_hour_profiles(ad_events: DataFrame, out_dir: str, days: list[dt.date] | None = None) -> DataFrame:
     """Per day: ``id:app<TAB>hours`` and ``id<TAB>hours`` text, partitioned by day.
 
     Returns the per-device hour profiles.
@@ -347,7 +347,7 @@ def build_hour_profiles(ad_events: DataFrame, out_dir: str) -> DataFrame:
     # Both outputs derive from the per-app hours, far smaller than the raw
     # events; checkpoint them once instead of re-reading the events twice.
     checkpoint_root(ad_events.sparkSession)
-    app_hours = activity.active_hours(ad_events).checkpoint(eager=True)
+    app_hours = activity.active_hours(ad_events, days).checkpoint(eager=True)
     profile = activity.device_hour_profile(app_hours)
     app_lines = textio.app_hours_to_text(app_hours, keep=["day"])
     device_lines = textio.device_hours_to_text(profile, keep=["day"])

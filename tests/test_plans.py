@@ -71,3 +71,21 @@ def test_scoring_a_bucketed_table_needs_no_shuffle(spark, folder):
     assert "Exchange hashpartitioning(device_id" not in plan
     want = sorted(map(tuple, catalog.score_devices(spark, folder).collect()))
     assert sorted(map(tuple, scored.collect())) == want
+
+
+def test_ad_event_time_bounds_reach_the_scan(spark, folder):
+    import datetime as dt
+
+    from likewise.operators import activity
+    from likewise.sources import tables
+
+    events = tables.read_ad_events(spark, tables.table_path(folder, "ad_events"))
+    day = dt.date(2026, 6, 1)
+    plan = _plan(activity.active_hours(events, [day]))
+    # The pushed list is abbreviated in the plan text; its first time bound shows.
+    assert "PushedFilters: [IsNotNull(day), IsNotNull(receiveTime), EqualTo(day,2026-06-01), GreaterThanOrEqual(receiveTime," in plan
+    one_day = sorted(map(tuple, activity.active_hours(events, [day]).collect()))
+    from pyspark.sql import functions as F
+
+    every_day = sorted(map(tuple, activity.active_hours(events).where(F.col("day") == day).collect()))
+    assert one_day == every_day

@@ -180,3 +180,12 @@ def test_streamed_feature_table_matches_the_batch_build(spark, scratch_dir):
     want = _rows(feature_table(src, DAYS[1], 2))
     assert want == [("d1", [1, 4, 7]), ("d2", [2, 6, 8]), ("d3", [3, 7])]
     assert _rows(stream.read()) == want
+
+
+def test_build_over_a_window_without_aligned_days_is_empty(spark, data_root, scratch_dir):
+    from likewise.plans import jobs
+    from likewise.plans.feature_build import FeatureSources
+
+    src = FeatureSources.from_folder(spark, f"{data_root}/sf0.001")
+    table = jobs.build_feature_table(src, dt.date(2030, 1, 1), 5, scratch_dir)
+    assert table.count() == 0 and table.columns == ["device_id", "features"]

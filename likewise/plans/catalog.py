@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from likewise.config import checkpoint_root, run_dir
 from likewise.operators import activity as act
 from likewise.operators import extract, scoring, seeds, sets, stats, training
+from likewise.operators.joins import lookup_join
 from likewise.operators import encode as enc
 from likewise.plans import jobs
 from likewise.functions.hashing import PACKAGE_HASHES
@@ -427,7 +428,7 @@ def export_libsvm(spark: SparkSession, data_dir: str) -> DataFrame:
     seed_ids = seeds.match_seeds(features, _values(spark, data_dir, "seed_list"), distinct=True).select(
         "device_id", F.lit(1).alias("label")
     )
-    labelled = features.join(seed_ids, "device_id", "left").fillna(0, ["label"])
+    labelled = lookup_join(features, seed_ids, "device_id", "left").fillna(0, ["label"])
     out = run_dir(spark, "libsvm")
     return jobs.export_libsvm(labelled, out)
 

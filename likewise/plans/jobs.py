@@ -17,7 +17,7 @@ from likewise import schemas
 from likewise.config import checkpoint_root, run_together
 from likewise.functions.hashing import package_hash
 from likewise.operators import activity, encode, extract, scoring, seeds, sets, stats
-from likewise.operators.joins import all_fit_broadcast
+from likewise.operators.joins import all_fit_broadcast, lookup_join
 from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, window_days
 from likewise.sources import tables, textio
 from likewise.sources.store import FAMILIES, DailyStore
@@ -273,7 +273,7 @@ def seed_macs_to_training_set(
     out = out_dir.rstrip("/")
     kept = filter_genuine_macs(raw, prefixes, f"{out}/genuine_macs")
     ids = resolve_device_ids(registry, kept, "mac", f"{out}/devices")
-    rows = features.join(ids, "device_id", "left_semi")
+    rows = lookup_join(features, ids, "device_id", "left_semi")
     textio.write_lines(textio.features_to_text(rows), f"{out}/matched", num_files=1)
     matched = textio.read_feature_table(features.sparkSession, f"{out}/matched")
     lines = seeds.labelled_lines(matched, 1)

@@ -13,8 +13,9 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 # Largest number of rows a lookup side may have before it is broadcast. Lookup
-# sides are dictionaries, weights, prefix lists and day lists; their size is
-# counted before every broadcast and larger sides fall back to a shuffle join.
+# sides (dictionaries, weights, prefix lists, seed lists) are counted before
+# they are broadcast; larger sides fall back to a shuffle join. Sides bounded
+# by construction (a window's days, one row per partition) are not counted.
 BROADCAST_MAX_ROWS = 2_000_000
 
 

@@ -260,3 +260,10 @@ def test_the_dictionary_decides_the_package_hash(spark):
         assert matching_package_hash(log, tags) == name
         rates = {r.hash_name: (r.names, r.hits) for r in dictionary_hit_rates(log, tags, PACKAGE_HASHES).collect()}
         assert rates[name] == (2, 1)
+
+
+def test_describing_an_empty_table_reports_zero_records(spark):
+    empty = spark.createDataFrame([], schemas.FEATURE_TABLE)
+    rows = [tuple(r) for r in stats.describe_features(empty, 2).collect()]
+    assert rows == [("records", None, None, 0)]
+    assert stats.describe_features(empty, 0).count() == 0

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from likewise.config import checkpoint_root
 from likewise.llm.components import components
+from likewise.llm.selection import select_documents
 from likewise.llm.words import mix, shingle_sets, slices
 
 # At a similarity of 0.8, a chunk of 6 positions has one error at most with
@@ -35,8 +36,6 @@ WIDTH = 6
 # Two texts at a similarity of 0.8 differ in 6 of 60 low bits on average
 # (deviation 2.3); more than 18 happens to fewer than 1 pair in 100,000.
 MAX_BITS_APART = 18
-# Ids up to this many are sent to all executors to pick out their texts (8 bytes each).
-BROADCAST_IDS = 2_000_000
 
 _FACTORS = mix(np.arange(1000, 1000 + POSITIONS)) | np.uint64(1)
 _SALTS = mix(np.arange(2000, 2000 + POSITIONS))
@@ -122,10 +121,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     Only texts of documents in a pair are shuffled: their ids are broadcast if
     they are few enough (counted first), else joined by a shuffle.
     """
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint()
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
-    texts = docs.join(ids, "doc_id", "left_semi")
+    texts = select_documents(docs, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     return (
         pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
         .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")

@@ -20,6 +20,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[9, 10, 11, 12, 13, 32]] = False
+_IS_LETTER = np.zeros(256, bool)
+_IS_LETTER[65:91] = _IS_LETTER[97:123] = _IS_LETTER[128:] = True
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -71,21 +73,49 @@ def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES)
         start = stop
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words in order, and for each row where its words start (n + 1 offsets)."""
-    data, bounds = text_bytes(column)
+def _runs(data: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and past-last positions of the runs of wanted bytes; a run ends where its row ends."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = wanted[data]
     starts = inside[1:-1] & ~inside[:-2]
     ends = inside[1:-1] & ~inside[2:]
     cuts = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
     starts[cuts] = inside[1:-1][cuts]
     ends[cuts - 1] = inside[1:-1][cuts - 1]
-    first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_VALUES[data] * _power_table(_BASE, len(data))[: len(data)], out=sums[1:])
-    hashes = (sums[last] - sums[first]) * _power_table(_INVERSE, len(data))[first]
-    return mix(hashes), np.searchsorted(first, bounds)
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+class _Hasher:
+    """Hashes of any stretches of one byte buffer."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_VALUES[data] * _power_table(_BASE, len(data))[: len(data)], out=self.sums[1:])
+        self.inverse = _power_table(_INVERSE, len(data))
+
+    def __call__(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return mix((self.sums[last] - self.sums[first]) * self.inverse[first])
+
+
+def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words in order, and for each row where its words start (n + 1 offsets)."""
+    data, bounds = text_bytes(column)
+    first, last = _runs(data, bounds, _IS_WORD)
+    return _Hasher(data)(first, last), np.searchsorted(first, bounds)
+
+
+def letter_terms(column: pa.Array, stems: tuple[int, ...] = (4, 5, 6)) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of runs of letters and of their first 4, 5 and 6 bytes, and the row of each.
+
+    Every byte of a non-ASCII character counts as a letter.
+    """
+    data, bounds = text_bytes(column)
+    first, last = _runs(data, bounds, _IS_LETTER)
+    hasher = _Hasher(data)
+    rows = np.searchsorted(bounds, first, "right") - 1
+    terms = [hasher(first, last)]
+    terms += [hasher(first, np.minimum(first + n, last)) ^ np.uint64(n) for n in stems]
+    return np.concatenate(terms), np.tile(rows, len(terms))
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -9,8 +9,9 @@ signatures up to distance 2 * chunks - 1. Candidates are confirmed on the full
 shingle sets.
 
 Groups of copies never become all their pairs. Equal sets are folded first.
-Each bucket then links its members to its smallest id, and only members that
-are still in different components afterwards are compared with each other.
+Each bucket then links its members to the one with the most keys in common with
+others, and only members that are still in different components afterwards are
+compared with each other.
 """
 
 from __future__ import annotations
@@ -33,17 +34,20 @@ from likewise.llm.words import mix, shingle_sets, slices
 # pairs are missed far more rarely.
 POSITIONS = 60
 WIDTH = 6
-# Two texts at a similarity of 0.8 differ in 6 of 60 low bits on average
-# (deviation 2.3); more than 18 happens to fewer than 1 pair in 100,000.
-MAX_BITS_APART = 18
+# The low bits of all positions are kept as planes of 60 bits each. Two texts at a
+# similarity of 0.8 differ there in 10.5 positions on average (deviation 2.9); more
+# than 24 happens to fewer than 1 pair in 100,000.
+PLANES = 3
+MAX_APART = 24
 
 _FACTORS = mix(np.arange(1000, 1000 + POSITIONS)) | np.uint64(1)
 _SALTS = mix(np.arange(2000, 2000 + POSITIONS))
+_MARK = [*(f"plane_{i}" for i in range(PLANES)), "size"]
 _SIZE_STEPS = 64  # set sizes are compared in steps of 2^(1/64)
 
 _SIGNED = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-     ("mark", pa.int64()), ("keys", pa.list_(pa.int64()))]
+     ("planes", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]
 )
 
 
@@ -63,10 +67,16 @@ def _keys(signatures: np.ndarray) -> np.ndarray:
     return mix(others.reshape(len(signatures), POSITIONS) + _SALTS)
 
 
-def _mark(signatures: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The low bit of each position (60 bits for POSITIONS = 60)."""
-    bits = (signatures & np.uint64(1)) << np.arange(POSITIONS, dtype=np.uint64)
-    return np.bitwise_or.reduce(bits, axis=1)
+def _planes(signatures: np.ndarray) -> np.ndarray:
+    """The lowest bits of all positions: one number for the first bits, one for the second, ..."""
+    bits = signatures[:, None, :] >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
+    return np.bitwise_or.reduce(bits << np.arange(POSITIONS, dtype=np.uint64), axis=2)
+
+
+def _lists(full: np.ndarray, values: np.ndarray) -> pa.Array:
+    """A list column with a row of ``values`` for every full row and empty lists for the others."""
+    ends = np.concatenate([[0], np.cumsum(full * values.shape[1])])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64).ravel()))
 
 
 def _sign(size: int):
@@ -77,19 +87,15 @@ def _sign(size: int):
                 n = np.diff(offsets)
                 full = n > 0
                 signatures = _signatures(sets, offsets)
-                folded = np.zeros((3, len(n)), np.uint64)
+                folded = np.zeros((2, len(n)), np.uint64)
                 if full.any():
                     starts = offsets[:-1][full]
                     folded[0, full] = np.add.reduceat(mix(sets), starts)
                     folded[1, full] = np.add.reduceat(mix(sets ^ np.uint64(0x5DEECE66D)), starts)
-                    folded[2, full] = _mark(signatures, n[full])
-                keys = _keys(signatures).view(np.int64).ravel()
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(full * POSITIONS)]), pa.int32()), pa.array(keys)
-                )
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64())]
-                    + [pa.array(x.view(np.int64)) for x in folded] + [lists],
+                    + [pa.array(x.view(np.int64)) for x in folded]
+                    + [_lists(full, _planes(signatures)), _lists(full, _keys(signatures))],
                     schema=_SIGNED,
                 )
 
@@ -131,14 +137,25 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
 
 
 def _close(percent: int, left: str, right: str) -> Column:
-    """What every similar pair fulfils (but for rare signatures): low bits near, sizes within the threshold."""
-    apart = F.bit_count(F.col(f"{left}mark").bitwiseXOR(F.col(f"{right}mark")))
+    """What every similar pair fulfils (but for rare signatures): few positions apart, sizes within the threshold."""
+    apart = F.lit(0).cast("bigint")
+    for p in _MARK[:PLANES]:
+        apart = apart.bitwiseOR(F.col(f"{left}{p}").bitwiseXOR(F.col(f"{right}{p}")))
     small = F.least(f"{left}size", f"{right}size")
-    return (apart <= MAX_BITS_APART) & (
+    return (F.bit_count(apart) <= MAX_APART) & (
         F.greatest(f"{left}size", f"{right}size") - small <= math.ceil(_SIZE_STEPS * math.log2(100 / percent)) + 1
     )
 
 
+def _mixed(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Buckets with members in several components; ``main`` is the component with most of them."""
+    labels = components(links).withColumnRenamed("id", "doc_id")
+    placed = shared.join(labels, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id")).drop("component", "ties")
+    parts = placed.groupBy("key", "part").agg(F.count("*").alias("_n"))
+    several = parts.groupBy("key").agg(F.count("*").alias("_parts"), F.max_by("part", "_n").alias("main")).filter("_parts > 1")
+    return placed.join(several.drop("_parts"), "key").checkpoint()
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -152,7 +169,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = docs.mapInArrow(
-        _sign(shingle_words), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, mark bigint, keys array<bigint>"
+        _sign(shingle_words), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, planes array<bigint>, keys array<bigint>"
     ).checkpoint()
     named = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets become one: its smallest document stands for all.
@@ -166,35 +183,33 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .distinct()
         .checkpoint()
     )
-    size = F.floor(F.log2("n_shingles") * _SIZE_STEPS).cast("int")
-    members = (
-        named.join(copies, "doc_id", "left_anti")
-        .select("doc_id", "mark", size.alias("size"), F.explode("keys").alias("key"))
-    )
-    buckets = (
-        members.groupBy("key")
-        .agg(F.min("doc_id").alias("hub"), F.min_by("mark", "doc_id").alias("hub_mark"),
-             F.min_by("size", "doc_id").alias("hub_size"), F.max("doc_id").alias("_last"))
-        .filter("hub != _last")
-        .drop("_last")
+    distinct = named.join(copies, "doc_id", "left_anti")
+    members = distinct.select("doc_id", F.explode("keys").alias("key"))
+    repeated = members.groupBy("key").agg(F.count("*").alias("_n")).filter("_n > 1")
+    shared = members.join(repeated, "key").checkpoint()
+    # The original of a group of copies shares the most keys: the best hub of its buckets.
+    ties = shared.groupBy("doc_id").agg((F.sum("_n") * 1024 + F.pmod(F.hash("doc_id"), F.lit(1024))).alias("ties"))
+    size = F.floor(F.log2("n_shingles") * _SIZE_STEPS).cast("int").alias("size")
+    marks = distinct.select("doc_id", *[F.get("planes", F.lit(i)).alias(f"plane_{i}") for i in range(PLANES)], size)
+    shared = shared.drop("_n").join(marks.join(ties, "doc_id"), "doc_id").checkpoint()
+    hubs = shared.groupBy("key").agg(*[F.max_by(c, "ties").alias(f"hub_{c}") for c in ("doc_id", *_MARK)])
+    near = _close(percent, "", "hub_") & (F.col("doc_id") != F.col("hub_doc_id"))
+    pairs = (
+        shared.join(hubs, "key")
+        .filter(near)
+        .select(F.least("doc_id", "hub_doc_id").alias("a"), F.greatest("doc_id", "hub_doc_id").alias("b"))
+        .distinct()
+        .checkpoint()
     )
-    shared = members.join(buckets, "key").checkpoint()
-    near = _close(percent, "", "hub_") & (F.col("doc_id") != F.col("hub"))
-    pairs = shared.filter(near).select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct().checkpoint()
     links = confirmed(pairs, docs, shingle_words, percent).checkpoint()
 
-    # Buckets whose members are still in different components: compare across these.
-    labels = components(links)
-    placed = shared.select("key", "doc_id", "mark", "size").join(
-        labels.withColumnRenamed("id", "doc_id"), "doc_id", "left"
-    ).withColumn("part", F.coalesce("component", "doc_id")).drop("component")
-    parts = placed.groupBy("key", "part").agg(F.count("*").alias("_n"))
-    mixed = parts.groupBy("key").agg(F.count("*").alias("_parts"), F.max_by("part", "_n").alias("main")).filter("_parts > 1")
-    mixed = placed.join(mixed.drop("_parts"), "key").checkpoint()
-    left = mixed.filter("part != main").select("key", *[F.col(c).alias(f"l_{c}") for c in ("doc_id", "mark", "size", "part")])
-    right = mixed.select("key", *[F.col(c).alias(f"r_{c}") for c in ("doc_id", "mark", "size", "part")])
+    # Members outside their bucket's main component are compared with all in other components.
+    mixed = _mixed(shared, links)
+    sides = [mixed.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("doc_id", *_MARK, "part", "main")]) for s in "lr"]
     across = (
-        left.join(right, (left["key"] == right["key"]) & (F.col("l_part") != F.col("r_part")) & _close(percent, "l_", "r_"))
+        sides[0].filter("l_part != l_main")
+        .join(sides[1], "key")
+        .filter((F.col("l_part") != F.col("r_part")) & _close(percent, "l_", "r_"))
         .select(F.least("l_doc_id", "r_doc_id").alias("a"), F.greatest("l_doc_id", "r_doc_id").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")

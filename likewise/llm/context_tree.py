@@ -43,9 +43,19 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
+# Most counts are small: their log gamma values are looked up.
+_HALVES, _WHOLES = _log_gamma(np.arange(4096) + 0.5), _log_gamma(np.arange(4096) + 1.0)
+
+
 def _kt(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Log probability that the Krichevsky-Trofimov estimator gives to a zeros and b ones."""
-    return _log_gamma(a + 0.5) + _log_gamma(b + 0.5) - _log_gamma(a + b + 1) - np.log(np.pi)
+    n = a + b
+    small = np.minimum(n, 4095).astype(np.int64)
+    out = _HALVES[np.minimum(a, small).astype(np.int64)] + _HALVES[np.minimum(b, small).astype(np.int64)] - _WHOLES[small]
+    large = np.flatnonzero(n > 4095)
+    if len(large):
+        out[large] = _log_gamma(a[large] + 0.5) + _log_gamma(b[large] + 0.5) - _log_gamma(n[large] + 1)
+    return out - np.log(np.pi)
 
 
 def mixtures(keys: np.ndarray, counts: np.ndarray, depth: int, top: int, stop: int, start: tuple | None = None) -> tuple:
@@ -106,9 +116,10 @@ def _streams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     parts = [_START + p + b" \n" if p else _START + b"\n" for p in parts]
     data = np.frombuffer(b"".join(parts), np.uint8)
     sizes = np.array([len(p) for p in parts])
-    keys = data.astype(np.uint64)
+    wide = data.astype(np.uint64)
+    keys = wide.copy()
     for j in range(1, DEPTH + 1):
-        keys[j:] |= data[:-j].astype(np.uint64) << np.uint64(8 * (DEPTH - j + 1))
+        keys[j:] |= wide[:-j] << np.uint64(8 * (DEPTH - j + 1))
     scored = np.ones(len(data), bool)
     begins = np.cumsum(sizes) - sizes
     scored[(begins[:, None] + np.arange(DEPTH)).ravel()] = False
@@ -125,11 +136,29 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     )
 
 
-def _small(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def _occurrences(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, list[tuple]]]:
+    """Small batches of a block, each with its contexts and its words.
+
+    Both come as distinct ascending keys, where the occurrences of each begin, and
+    the rows of all occurrences.
+    """
     for whole in table.combine_chunks().to_batches():
         for part in slices(whole):
             for i in range(0, part.num_rows, _ROWS):
-                yield part.slice(i, _ROWS)
+                batch = part.slice(i, _ROWS)
+                keys, rows = _streams(batch.column("text").to_pylist())
+                packed = keys << np.uint64(12) | rows.astype(np.uint64)  # sorted with its row in the low bits
+                packed.sort()
+                words, word_rows = _words(batch.column("text"))
+                order = np.argsort(words)
+                found = []
+                for keys, rows in (
+                    (packed >> np.uint64(12), (packed & np.uint64(_ROWS - 1)).astype(np.int16)),
+                    (words[order], word_rows[order].astype(np.int16)),
+                ):
+                    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+                    found.append((keys[first], first, rows))
+                yield batch, found
 
 
 def _added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -154,24 +183,17 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(packed, np.uint64), dtype=np.uint64)
 
 
-def _block_keys(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """A block's distinct keys with their counts in its training documents."""
-    keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    for batch in _small(table):
-        learn = batch.column("learn").to_numpy(zero_copy_only=False).astype(np.uint64)
-        for found, rows in (_streams(batch.column("text").to_pylist()), _words(batch.column("text"))):
-            flagged = found << np.uint64(1) | learn[rows]
-            flagged.sort()
-            k = flagged >> np.uint64(1)
-            first = np.flatnonzero(np.concatenate([[True], k[1:] != k[:-1]]))
-            keys.append(k[first])
-            counts.append(np.add.reduceat((flagged & np.uint64(1)).astype(np.int64), first))
-    return _added(keys, counts)
-
-
 def _counting(shards: int):
+    """A block's distinct keys by shard, with their counts in its training documents."""
+
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        keys, counts = _block_keys(table)
+        keys, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for batch, found in _occurrences(table):
+            learn = batch.column("learn").to_numpy(zero_copy_only=False)
+            for own, first, rows in found:
+                keys.append(own)
+                counts.append(np.add.reduceat(learn[rows], first, dtype=np.int64))
+        keys, counts = _added(keys, counts)
         shard = _shard(keys, shards)
         rows = [(s, key[0].as_py(), _pack(keys[shard == s]), counts[shard == s].tobytes()) for s in range(shards)]
         return pa.table(dict(zip(("shard", "block", "keys", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
@@ -238,26 +260,25 @@ def _answering(key: tuple, parts: pa.Table, values: pa.Table) -> pa.Table:
 
 
 def _scoring(shards: int):
+    """Sum up the values of each document's contexts and words."""
+
     def run(table: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, _ = _block_keys(table)
+        batches = list(_occurrences(table))
+        keys = np.unique(np.concatenate([own for _, found in batches for own, _, _ in found]))
         shard, value = _shard(keys, shards), np.zeros(len(keys))
         for s, scores, counts in zip(*(answers[c].to_pylist() for c in ("shard", "scores", "counts")), strict=True):
             value[shard == s] = np.concatenate([np.frombuffer(scores, np.float32), np.frombuffer(counts, np.int64)])
         out = []
-        for batch in _small(table):
+        for batch, found in batches:
             n = batch.num_rows
-            found, rows = _streams(batch.column("text").to_pylist())
-            # Sorted keys are looked up in memory order; the row rides along in the low bits.
-            packed = found << np.uint64(12) | rows.astype(np.uint64)
-            packed.sort()
-            score = value[np.searchsorted(keys, packed >> np.uint64(12))]
-            score = np.bincount((packed & np.uint64(_ROWS - 1)).astype(int), score, n)
-            words, rows = _words(batch.column("text"))
-            count = value[np.searchsorted(keys, words)]
+            score, count = (
+                np.repeat(value[np.searchsorted(keys, own)], np.diff(first, append=len(rows))) for own, first, rows in found
+            )
+            rows, words = (rows for _, _, rows in found)
             out.append(pa.table({
                 "doc_id": batch.column("doc_id"), "learn": batch.column("learn"),
-                "n_tokens": np.bincount(rows, minlength=n), "n_known": np.bincount(rows, count > 0, n).astype(np.int64),
-                "log_counts": np.bincount(rows, np.log10(count + 1), n), "score": score,
+                "n_tokens": np.bincount(words, minlength=n), "n_known": np.bincount(words, count > 0, n).astype(np.int64),
+                "log_counts": np.bincount(words, np.log10(count + 1), n), "score": np.bincount(rows, score, n),
             }))
         return pa.concat_tables(out)
 

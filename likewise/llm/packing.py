@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -28,9 +29,11 @@ from likewise.llm.words import slices
 SEQUENCE_TOKENS = 1024
 MAX_SEGMENTS = 64
 # Pieces that wait for a sequence; a larger choice fills sequences with fewer cuts.
-WAITING = 512
+WAITING = 128
 # Encodings remembered by a task; beyond it the memory starts afresh.
 REMEMBERED = 400_000
+# Words encoded as one text.
+_TOGETHER = 2000
 
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _CHUNK = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
@@ -55,9 +58,22 @@ def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     special = [t["content"] for t in config.get("added_tokens", [])]
     known: dict[str, bytes] = {}
 
+    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
+    spaced[[i for t, i in tokenizer.get_vocab().items() if t.startswith("\u0120")]] = True  # byte-level sign for a space
+
     def encode(texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Encode words that start with their only space: many as one text, cut where ids with a space begin."""
+        out = []
+        for i in range(0, len(words), _TOGETHER):
+            some = words[i : i + _TOGETHER]
+            ids = encode(["".join(some)])[0]
+            cuts = (4 * np.flatnonzero(spaced[np.frombuffer(ids, np.uint32)])).tolist()
+            out += [ids[a:b] for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True)]
+        return out
+
     def parts(text: str) -> list[str] | None:
         if not by_word or any(s in text for s in special):
             return None
@@ -76,8 +92,18 @@ def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
         if odd:
             cut = [_CHUNK.findall(t) if ps and not odd.isdisjoint(ps) else ps for t, ps in zip(texts, cut, strict=True)]
             new = {p for ps in cut if ps for p in ps} - known.keys()
-        ordered = sorted(new)
-        known.update(zip(ordered, encode(ordered), strict=True))
+        # Letters and the punctuation after them are never joined either, and repeat far more often alone.
+        halves = {}
+        for p in new:
+            word = p.rstrip(string.punctuation)
+            if len(word) < len(p) and word[1:].isalpha() and word[0] in " " + string.ascii_letters:
+                halves[p] = word, p[len(word) :]
+        new = (new - halves.keys()).union(*halves.values()) - known.keys()
+        words = [p for p in new if p[0] == " " and len(p) > 1 and " " not in p[1:]]
+        known.update(zip(words, encode_words(words), strict=True))
+        others = list(new - known.keys())
+        known.update(zip(others, encode(others), strict=True))
+        known.update((p, known[a] + known[b]) for p, (a, b) in halves.items())
         whole = iter(encode([t for t, ps in zip(texts, cut, strict=True) if ps is None]))
         return [next(whole) if ps is None else b"".join(map(known.__getitem__, ps)) for ps in cut]
 

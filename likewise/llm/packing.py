@@ -18,6 +18,7 @@ import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,8 @@ SEQUENCE_TOKENS = 1024
 MAX_SEGMENTS = 64
 # Pieces that wait for a sequence; a larger choice fills sequences with fewer cuts.
 WAITING = 128
-# Encodings remembered by a task; beyond it the memory starts afresh.
-REMEMBERED = 400_000
+# Encodings remembered by a worker from task to task; beyond it the memory starts afresh.
+REMEMBERED = 800_000
 # Words encoded as one text.
 _TOGETHER = 2000
 
@@ -40,6 +41,7 @@ _CHUNK = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 _EDGES = re.compile(f"^[{_WHITE}]|[{_WHITE}]$")
 
 
+@lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, as little-endian unsigned 32-bit numbers.
 
@@ -88,7 +90,7 @@ def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
         cut = [parts(t) for t in texts]
         new = {p for ps in cut if ps for p in ps} - known.keys()
         # A part such as "\n" next to a space belongs to a run of white space: cut those texts by the pattern.
-        odd = {p for p in new if _EDGES.search(p[1:])}
+        odd = {p for p in new if p[1:2].isspace() or p[-1].isspace() and len(p) > 1}
         if odd:
             cut = [_CHUNK.findall(t) if ps and not odd.isdisjoint(ps) else ps for t, ps in zip(texts, cut, strict=True)]
             new = {p for ps in cut if ps for p in ps} - known.keys()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from likewise.llm.words import letter_terms, slices
 
 # Labelled documents to learn from, drawn by a hash of doc_id.
-SAMPLE = 12_000
+SAMPLE = 6_000
 # Terms a model uses: those most associated with its category.
 TERMS = 400
 FOLDS = 4

@@ -31,6 +31,8 @@ def _day(text: str) -> dt.date:
 
 
 def _sources(spark: SparkSession, a) -> FeatureSources:
+    if len(a.device_log) not in (1, 3):
+        raise SystemExit("--device-log takes one dataset with a source column, or the ta, ad and ga datasets")
     logs = dict(zip(("ta", "ad", "ga"), a.device_log)) if len(a.device_log) == 3 else a.device_log[0]
     return FeatureSources(
         device_log=tables.read_device_log(spark, logs),
@@ -79,7 +81,10 @@ def score(spark, a) -> None:
 
 
 def activity(spark, a) -> None:
-    log = tables.read_device_log(spark, a.device_log[0])
+    path = a.device_log[0]
+    # The ta log's own dataset does not name its source.
+    has_source = "source" in spark.read.parquet(path).columns
+    log = tables.read_device_log(spark, path if has_source else {"ta": path})
     jobs.build_activity_features(log, a.till_day, a.num_days, a.out, a.files)
 
 
@@ -114,11 +119,9 @@ def stream_features(spark, a) -> None:
     stream = FeatureTableStream(
         spark, a.out, app_tags, aois, models, a.till_day, a.num_days, refresh_every=a.refresh_every
     )
-    _await(
-        [
-            stream.start_device_stream(a.device_log, f"{a.checkpoint}/devices", a.once, a.max_files),
-            stream.start_location_stream(a.location_log, f"{a.checkpoint}/locations", a.once, a.max_files),
-        ]
+    stream.await_streams(
+        stream.start_device_stream(a.device_log, f"{a.checkpoint}/devices", a.once, a.max_files),
+        stream.start_location_stream(a.location_log, f"{a.checkpoint}/locations", a.once, a.max_files),
     )
 
 

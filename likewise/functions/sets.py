@@ -12,12 +12,6 @@ from pyspark.sql import functions as F
 SALT_BUCKETS = 32
 
 
-def sorted_set(c: Column | str) -> Column:
-    """Ascending, distinct copy of an array column (binary order for strings)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.array_sort(F.array_distinct(col))
-
-
 def collect_sets(
     df: DataFrame, keys: Sequence[str], value: str, out: str = "items", buckets: int = SALT_BUCKETS
 ) -> DataFrame:

@@ -84,7 +84,7 @@ def logistic_weights(
         F.col("label").cast("double").alias("label"),
         F.transform("features", lambda f: f.cast("string")).alias("_tokens"),
     )
-    vectorizer = CountVectorizer(inputCol="_tokens", outputCol="_x", binary=True).fit(tokens)
+    vectorizer = CountVectorizer(inputCol="_tokens", outputCol="_x", binary=True, vocabSize=max(1, n_features)).fit(tokens)
     model = LogisticRegression(
         featuresCol="_x", labelCol="label", regParam=reg_param, elasticNetParam=0.0,
         standardization=False, maxIter=max_iter,

@@ -55,15 +55,15 @@ def fill_daily_store(
     done = {(r.family, r.day) for r in store.completed_days().collect()}  # 3 per stored day
     todo = {f: [d for d in wanted if (f, d) not in done] for f in FAMILIES}
     entries = [(f, d) for f in FAMILIES for d in todo[f]]
-    store.mark(entries, "started")
+    version = store.mark(entries, "started")
     run_together(
         *[
-            (lambda f=f: store.write_days(f, producers[f](todo[f]), todo[f], record=False))
+            (lambda f=f: store.write_days(f, producers[f](todo[f]), todo[f], version))
             for f in FAMILIES
             if todo[f]
         ]
     )
-    store.mark(entries, "done")
+    store.mark(entries, "done", version)
     return wanted
 
 
@@ -94,7 +94,7 @@ def build_feature_table(
     """
     spark = src.device_log.sparkSession
     out = out_dir.rstrip("/")
-    store = DailyStore(spark, f"{out}/daily")
+    store = DailyStore(spark, f"{out}/daily", hash_fn.__name__)
     days = fill_daily_store(src, store, till_day, num_days, align, hash_fn)
 
     run_together(
@@ -151,11 +151,9 @@ def add_days_to_store(
     wanted = day_list(window_days(src, last_day, num_days, align=False))
     producers = _daily_producers(src, wanted, last_day, num_days, hash_fn)
     entries = [(f, d) for f in FAMILIES for d in wanted]
-    store.mark(entries, "started")
-    run_together(
-        *[(lambda f=f: store.write_days(f, producers[f](wanted), wanted, record=False)) for f in FAMILIES]
-    )
-    store.mark(entries, "done")
+    version = store.mark(entries, "started")
+    run_together(*[(lambda f=f: store.write_days(f, producers[f](wanted), wanted, version)) for f in FAMILIES])
+    store.mark(entries, "done", version)
 
 
 def refresh_period_sets(store: DailyStore, till_day: dt.date, num_days: int) -> DataFrame:

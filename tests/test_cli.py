@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from compare import spark_rows
 
 from likewise import cli
@@ -60,3 +61,18 @@ def test_stream_command_once_then_resume(spark, scratch_dir):
     cli.main(args)
     got = sorted((r.day, len(r.items)) for r in daily_sets.read_daily_app_sets(spark, sink).collect())
     assert got == [(day1, 2), (day2, 1)]
+
+
+def test_activity_reads_a_log_without_source_and_odd_log_counts_are_rejected(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.001"
+    till = str(catalog._till(spark, folder))
+    ta = spark.read.parquet(f"{folder}/device_log.parquet").where("source = 'ta'").drop("source")
+    ta.write.parquet(f"{scratch_dir}/ta")
+    cli.main(["activity", "--device-log", f"{scratch_dir}/ta", "--till-day", till, "--num-days", "60", "--out", f"{scratch_dir}/timeline"])
+    lines = spark.read.text(f"{scratch_dir}/timeline").count()
+    assert lines == catalog.launch_timeline(spark, folder).count() > 0
+    with pytest.raises(SystemExit):
+        cli.main([
+            "build-features", "--device-log", "a", "b", "--location-log", "c", "--app-tags", "d", "--aois", "e",
+            "--models", "f", "--till-day", till, "--num-days", "1", "--out", f"{scratch_dir}/none",
+        ])

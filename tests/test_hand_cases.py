@@ -154,6 +154,20 @@ def test_empty_feature_list_scores_zero(spark):
     assert scoring.score_devices(features, weights).first().score == 0.0
 
 
+def test_a_device_listed_twice_scores_twice_without_a_shuffle(spark):
+    rows = spark.createDataFrame([("d", [1, 2]), ("d", [1, 2]), ("e", None)], "device_id string, features array<int>")
+    weights = spark.createDataFrame([(2, 0.5), (1, 1.0)], "feature int, weight double")
+    scores = scoring.score_devices(rows, weights)
+    assert sorted(map(tuple, scores.collect())) == [("d", 1.5), ("d", 1.5), ("e", 0.0)]
+    assert "hashpartitioning(device_id" not in scores._jdf.queryExecution().toString()
+
+
+def test_small_proportions_keep_their_share(spark):
+    rows = spark.range(200_000).select(F.col("id").cast("string").alias("device_id"))
+    assert 50 <= seeds.sample_rows(rows, 0.0004).count() <= 112
+    assert seeds.sample_rows(rows, 1.0).count() == 200_000 and seeds.sample_rows(rows, 0.0).count() == 0
+
+
 def test_two_rows_on_one_day_give_two_entries(spark):
     log = spark.createDataFrame(
         [("d1", [("a",)], {}, ("m",), D1, "ta"), ("d1", [("b",), ("a",), ("b",)], {}, ("m",), D1, "ta"), ("d1", [], {}, ("m",), D2, "ta")],
@@ -240,12 +254,7 @@ def test_large_audiences_use_the_distributed_rank(spark):
 
     scores = spark.range(50).select(F.format_string("d%02d", "id").alias("device_id"), (F.col("id") % 7).cast("double").alias("score"))
     small = sorted(map(tuple, scoring.top_k_devices(scores, 10).collect()))
-    before = scoring.TAKE_ORDERED_MAX
-    scoring.TAKE_ORDERED_MAX = 5
-    try:
-        large = sorted(map(tuple, scoring.top_k_devices(scores, 10).collect()))
-    finally:
-        scoring.TAKE_ORDERED_MAX = before
+    large = sorted(map(tuple, scoring.rank_devices(scores).where(F.col("rank") <= 10).collect()))
     assert small == large and len(small) == 10 and sorted(r[2] for r in small) == list(range(1, 11))
 
 

@@ -44,6 +44,20 @@ def test_rewriting_a_day_replaces_it(spark, scratch_dir):
     assert {r.day for r in store.completed_days("app").collect()} == set(DAYS)
 
 
+def test_a_day_rewritten_without_rows_is_empty(spark, scratch_dir):
+    store, daily = DailyStore(spark, scratch_dir), _daily(spark)
+    store.write_days("app", daily, DAYS)
+    store.write_days("app", daily.limit(0), [DAYS[1]])
+    assert {r.day for r in store.read("app").collect()} == {DAYS[0]}
+    assert {r.day for r in store.completed_days("app").collect()} == set(DAYS)
+
+
+def test_days_stored_with_another_hash_are_not_complete(spark, scratch_dir):
+    DailyStore(spark, scratch_dir, "one").write_days("app", _daily(spark), DAYS)
+    assert DailyStore(spark, scratch_dir, "one").completed_days().count() == 3
+    assert DailyStore(spark, scratch_dir, "other").completed_days().count() == 0
+
+
 def test_unfinished_write_is_not_complete_and_temp_files_are_skipped(spark, scratch_dir):
     store = DailyStore(spark, scratch_dir)
     daily = _daily(spark)
@@ -129,6 +143,17 @@ def test_compaction_keeps_sets_and_later_batches(spark, scratch_dir):
     assert _rows(daily_sets.read_daily_app_sets(spark, scratch_dir)) == [("d1", DAYS[0], [1, 2, 3, 4])]
 
 
+def test_a_half_written_base_is_ignored(spark, scratch_dir):
+    sink = daily_sets.app_set_sink(spark, scratch_dir)
+    schema = "device_id string, day date, items array<bigint>"
+    sink.write_batch(spark.createDataFrame([("d1", DAYS[0], [1]), ("d2", DAYS[0], [2])], schema), 0)
+    # Made-up leftover of a compaction that stopped: one device is missing.
+    spark.createDataFrame([("d1", DAYS[0], [1])], schema).write.parquet(f"{scratch_dir}/_base/upto=0")
+    assert _rows(sink.read()) == [("d1", DAYS[0], [1]), ("d2", DAYS[0], [2])]
+    sink.compact()
+    assert _rows(sink.read()) == [("d1", DAYS[0], [1]), ("d2", DAYS[0], [2])]
+
+
 def test_dated_folders_read_the_window_and_skip_absent_days(spark, scratch_dir):
     from likewise.sources.window import read_dated_folders
 
@@ -181,6 +206,14 @@ def test_streamed_feature_table_matches_the_batch_build(spark, scratch_dir):
     assert want == [("d1", [1, 4, 7]), ("d2", [2, 6, 8]), ("d3", [3, 7])]
     assert _rows(stream.read()) == want
 
+    # Refreshed rarely: the end of the run still brings the table up to date.
+    rare = FeatureTableStream(spark, f"{scratch_dir}/rare", src.app_tags, src.aois, src.models, DAYS[1], 2, refresh_every=9)
+    rare.await_streams(
+        rare.start_device_stream(f"{scratch_dir}/devices", f"{scratch_dir}/rare-d"),
+        rare.start_location_stream(f"{scratch_dir}/locations", f"{scratch_dir}/rare-l"),
+    )
+    assert _rows(rare.read()) == want
+
 
 def test_build_over_a_window_without_aligned_days_is_empty(spark, data_root, scratch_dir):
     from likewise.plans import jobs

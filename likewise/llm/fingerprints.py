@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from likewise.llm.selection import limit_batches
 from likewise.llm.words import mix, slices, text_bytes
 
 BUCKETS = 256
@@ -153,6 +154,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     have no next document; their edited columns are null.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    limit_batches(docs.sparkSession)
     lone = docs.filter("doc_id IS NULL").withColumn("following", F.lit(None).cast("string"))
     return with_following(docs.filter("doc_id IS NOT NULL")).union(lone).mapInArrow(
         _digest_rows,

@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from likewise.llm.selection import limit_batches
 from likewise.llm.words import slices, text_bytes
 
 # The labelled texts to learn from, per language, and how many of them are landmarks.
@@ -138,6 +139,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Returns doc_id, lang_pred (``und`` for a null text, one without a letter, or
     if nothing was learned) and score (0 to 1), one row per row of ``docs``.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # LANDMARKS x GRAMS bytes a language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from likewise.config import checkpoint_root
 from likewise.llm.components import components
-from likewise.llm.selection import select_documents
+from likewise.llm.selection import limit_batches, select_documents
 from likewise.llm.words import mix, shingle_sets, slices
 
 # At a similarity of 0.8, a chunk of 6 positions has one error at most with
@@ -167,6 +167,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     count as one document for links; each comes back.
     """
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = docs.mapInArrow(
         _sign(shingle_words), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, planes array<bigint>, keys array<bigint>"

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from likewise.llm.selection import limit_batches
 from likewise.llm.words import slices
 
 SEQUENCE_TOKENS = 1024
@@ -188,6 +189,7 @@ def pack_documents(
     """
     if min(tokens, segments, tokens if loss_tokens is None else loss_tokens) < 1:
         raise ValueError("limits must be positive")
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # the tokenizer's file, of fixed size
     end = array("I", [end_id]).tobytes()
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from likewise.config import checkpoint_root
@@ -11,6 +11,17 @@ from likewise.config import checkpoint_root
 BROADCAST_IDS = 2_000_000
 
 
+# Texts handed to a Python worker at once; Spark's default of 64 MB is held several times over.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Keep batches of long texts small, unless the session already has a smaller limit."""
+    if int(str(spark.conf.get(_BATCH_SETTING)).rstrip("b")) > BATCH_BYTES:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def select_documents(docs: DataFrame, ids: DataFrame, listed: bool = True) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``ids`` (or is not, if ``listed`` is false).
 

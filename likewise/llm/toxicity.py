@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from likewise.llm.selection import limit_batches
 from likewise.llm.words import letter_terms, slices
 
 # Labelled documents to learn from, drawn by a hash of doc_id.
@@ -145,6 +146,7 @@ def predict_categories(docs: DataFrame, chain: list[Link], categories: Sequence[
 
     A null text is empty. One row comes back per row of ``docs``.
     """
+    limit_batches(docs.sparkSession)
     schema = "doc_id bigint, " + ", ".join(f"{c} boolean, {c}_score double" for c in categories)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

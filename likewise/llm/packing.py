@@ -13,8 +13,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
-import string
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -22,8 +20,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from likewise.llm.selection import limit_batches
 from likewise.llm.words import slices
@@ -32,85 +32,47 @@ SEQUENCE_TOKENS = 1024
 MAX_SEGMENTS = 64
 # Pieces that wait for a sequence; a larger choice fills sequences with fewer cuts.
 WAITING = 128
-# Encodings remembered by a worker from task to task; beyond it the memory starts afresh.
-REMEMBERED = 800_000
-# Words encoded as one text.
-_TOGETHER = 2000
 
-_WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_CHUNK = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
-_EDGES = re.compile(f"^[{_WHITE}]|[{_WHITE}]$")
+# How byte-level tokenizers cut a text: contractions, letters, digits, other signs, white space.
+_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_ranks(config: dict) -> dict[bytes, int] | None:
+    """The tokens' bytes and ids, or None unless byte pairs merge in the order of their ids."""
+    model, cut = config["model"], config.get("pre_tokenizer") or {}
+    if config.get("normalizer") or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or not cut.get("use_regex", True):
+        return None
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if model.get("dropout") or merged != sorted(merged):
+        return None
+    # The file writes a printable byte as its own character and the others as those from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)).difference(printable))
+    byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {t["content"] for t in config.get("added_tokens", [])}
+    return {bytes(map(byte.__getitem__, t)): i for t, i in model["vocab"].items() if t not in special}
 
 
 @lru_cache(maxsize=1)
 def encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, as little-endian unsigned 32-bit numbers.
 
-    A byte-level tokenizer never joins characters across the start of a word, so
-    a text's ids are those of its space-separated parts, which repeat and are
-    encoded once. Texts with unusual white space are cut by a pattern instead,
-    and those that hold a special token are encoded whole, as are all texts of
-    other kinds of tokenizers.
+    tiktoken gives the ids of byte-level tokenizers in a quarter of the time.
+    Texts that hold a special token, and texts for other kinds of tokenizers,
+    are encoded by the tokenizer itself.
     """
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_str(tokenizer_json)
     config = json.loads(tokenizer_json)
-    by_word = config.get("normalizer") is None and (config.get("pre_tokenizer") or {}).get("type") == "ByteLevel"
-    by_word = by_word and not config["pre_tokenizer"].get("add_prefix_space")
     special = [t["content"] for t in config.get("added_tokens", [])]
-    known: dict[str, bytes] = {}
-
-    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
-    spaced[[i for t, i in tokenizer.get_vocab().items() if t.startswith("\u0120")]] = True  # byte-level sign for a space
-
-    def encode(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        """Encode words that start with their only space: many as one text, cut where ids with a space begin."""
-        out = []
-        for i in range(0, len(words), _TOGETHER):
-            some = words[i : i + _TOGETHER]
-            ids = encode(["".join(some)])[0]
-            cuts = (4 * np.flatnonzero(spaced[np.frombuffer(ids, np.uint32)])).tolist()
-            out += [ids[a:b] for a, b in zip(cuts, [*cuts[1:], len(ids)], strict=True)]
-        return out
-
-    def parts(text: str) -> list[str] | None:
-        if not by_word or any(s in text for s in special):
-            return None
-        first, *rest = text.split(" ")
-        if "" in rest or not first or _EDGES.search(first):
-            return _CHUNK.findall(text)
-        return [first, *map(" ".__add__, rest)]
-
-    def run(texts: list[str]) -> list[bytes]:
-        if len(known) > REMEMBERED:
-            known.clear()
-        cut = [parts(t) for t in texts]
-        new = {p for ps in cut if ps for p in ps} - known.keys()
-        # A part such as "\n" next to a space belongs to a run of white space: cut those texts by the pattern.
-        odd = {p for p in new if p[1:2].isspace() or p[-1].isspace() and len(p) > 1}
-        if odd:
-            cut = [_CHUNK.findall(t) if ps and not odd.isdisjoint(ps) else ps for t, ps in zip(texts, cut, strict=True)]
-            new = {p for ps in cut if ps for p in ps} - known.keys()
-        # Letters and the punctuation after them are never joined either, and repeat far more often alone.
-        halves = {}
-        for p in new:
-            word = p.rstrip(string.punctuation)
-            if len(word) < len(p) and word[1:].isalpha() and word[0] in " " + string.ascii_letters:
-                halves[p] = word, p[len(word) :]
-        new = (new - halves.keys()).union(*halves.values()) - known.keys()
-        words = [p for p in new if p[0] == " " and len(p) > 1 and " " not in p[1:]]
-        known.update(zip(words, encode_words(words), strict=True))
-        others = list(new - known.keys())
-        known.update(zip(others, encode(others), strict=True))
-        known.update((p, known[a] + known[b]) for p, (a, b) in halves.items())
-        whole = iter(encode([t for t, ps in zip(texts, cut, strict=True) if ps is None]))
-        return [next(whole) if ps is None else b"".join(map(known.__getitem__, ps)) for ps in cut]
-
-    return run
+    ranks = _byte_ranks(config)
+    fast = ranks and tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> bytes:
+        if fast and not any(s in text for s in special):
+            return fast.encode_to_numpy(text).tobytes()
+        return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    return lambda texts: [encode(t) for t in texts]
 
 
 class Packer:

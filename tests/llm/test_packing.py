@@ -25,6 +25,7 @@ def test_encoder_equals_the_tokenizer(tokenizer_json):
     texts = [t or "" for t in TEXTS]
     texts += ["".join(rng.choice("ab .,'\n\t1é😀\xa0 ") for _ in range(rng.randint(0, 30))) for _ in range(3000)]
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    texts += [tokenizer.decode([i]) for i in range(tokenizer.get_vocab_size())]
     want = [array("I", tokenizer.encode(t, add_special_tokens=False).ids).tobytes() for t in texts]
     run = encoder(tokenizer_json)
     assert run(texts) == want

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from likewise import schemas
 from likewise.config import checkpoint_root, run_together
 from likewise.functions.hashing import package_hash
-from likewise.operators import activity, encode, extract, scoring, seeds, sets, stats
+from likewise.operators import activity, coverage, encode, extract, scoring, seeds, sets, stats
 from likewise.operators.joins import all_fit_broadcast, lookup_join
 from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, window_days
 from likewise.sources import tables, textio
@@ -324,6 +324,20 @@ def score_and_rank(features: DataFrame, weights: DataFrame, out_path: str) -> Da
     return ranked
 
 
+def build_top_app_dictionary(device_log: DataFrame, out_path: str, size: int = coverage.TOP_APPS) -> DataFrame:
+    """Rank the most common apps and write them as one dictionary file.
+
+    A line holds rank, name and hash, parted by tabs. White space in a name is
+    written as ``_`` and an absent or empty name as ``-``, so every line reads back.
+    """
+    checkpoint_root(device_log.sparkSession)
+    ranked = coverage.top_apps(device_log, size).checkpoint(eager=True)
+    name = F.coalesce(F.nullif(F.regexp_replace("package", r"\s+", "_"), F.lit("")), F.lit("-"))
+    lines = ranked.select("rank", F.concat_ws("\t", F.col("rank"), name, F.col("app")).alias("value"))
+    textio.write_lines(lines, out_path, num_files=1, sort_within=[F.col("rank")])
+    return ranked
+
+
 # --- activity ------------------------------------------------------------------------
 
 

@@ -21,7 +21,7 @@ from likewise.functions.hashing import PACKAGE_HASHES
 from likewise.plans import jobs
 from likewise.plans.feature_build import FeatureSources
 from likewise.sources import dictionaries as dicts
-from likewise.sources import tables, textio
+from likewise.sources import folders, tables, textio
 from likewise.streaming import active_hours, daily_sets
 from likewise.streaming.feature_table import FeatureTableStream
 
@@ -34,9 +34,17 @@ def _sources(spark: SparkSession, a) -> FeatureSources:
     if len(a.device_log) not in (1, 3):
         raise SystemExit("--device-log takes one dataset with a source column, or the ta, ad and ga datasets")
     logs = dict(zip(("ta", "ad", "ga"), a.device_log)) if len(a.device_log) == 3 else a.device_log[0]
+    if a.bare_folders:
+        if len(a.device_log) != 3:
+            raise SystemExit("--bare-folders needs the ta, ad and ga datasets")
+        device_log = folders.read_device_folders(spark, logs, a.till_day, a.num_days)
+        location_log = folders.read_location_folders(spark, a.location_log, a.till_day, a.num_days)
+    else:
+        device_log = tables.read_device_log(spark, logs)
+        location_log = tables.read_location_log(spark, a.location_log)
     return FeatureSources(
-        device_log=tables.read_device_log(spark, logs),
-        location_log=tables.read_location_log(spark, a.location_log),
+        device_log=device_log,
+        location_log=location_log,
         app_tags=dicts.parse_app_tag_dictionary(dicts.number_lines(spark, a.app_tags)),
         aois=dicts.parse_aoi_dictionary(dicts.number_lines(spark, a.aois)),
         models=dicts.parse_model_dictionary(dicts.number_lines(spark, a.models)),
@@ -82,14 +90,24 @@ def score(spark, a) -> None:
 
 def activity(spark, a) -> None:
     path = a.device_log[0]
-    # The ta log's own dataset does not name its source.
-    has_source = "source" in spark.read.parquet(path).columns
-    log = tables.read_device_log(spark, path if has_source else {"ta": path})
+    if a.bare_folders:
+        log = folders.read_device_folders(spark, {"ta": path}, a.till_day, a.num_days)
+    else:
+        # The ta log's own dataset does not name its source.
+        has_source = "source" in spark.read.parquet(path).columns
+        log = tables.read_device_log(spark, path if has_source else {"ta": path})
     jobs.build_activity_features(log, a.till_day, a.num_days, a.out, a.files)
 
 
 def hour_profiles(spark, a) -> None:
-    jobs.build_hour_profiles(tables.read_ad_events(spark, a.ad_events), a.out, a.day)
+    if a.bare_folders:
+        if not a.day:
+            raise SystemExit("--bare-folders needs --day: the days whose hour folders are read")
+        span = (max(a.day) - min(a.day)).days + 1
+        events = folders.read_ad_event_folders(spark, a.ad_events, max(a.day), span)
+    else:
+        events = tables.read_ad_events(spark, a.ad_events)
+    jobs.build_hour_profiles(events, a.out, a.day)
 
 
 def _await(queries) -> None:
@@ -141,6 +159,7 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--till-day", type=_day, required=True)
     c.add_argument("--num-days", type=int, required=True)
     c.add_argument("--files", type=int, default=None)
+    c.add_argument("--bare-folders", action="store_true", help="the logs lie in folders named 2026-06-29, ...")
     c.add_argument(
         "--package-hash", choices=sorted(PACKAGE_HASHES), default="md5-60",
         help="hash of running package names; must match the apps keys and the app dictionaries",
@@ -181,11 +200,13 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--till-day", type=_day, required=True)
     c.add_argument("--num-days", type=int, required=True)
     c.add_argument("--files", type=int, default=None)
+    c.add_argument("--bare-folders", action="store_true", help="the logs lie in folders named 2026-06-29, ...")
 
     c = cmd("hour-profiles", hour_profiles, "active hours per device and app, and hour profiles")
     for name in ("--ad-events", "--out"):
         c.add_argument(name, required=True)
     c.add_argument("--day", type=_day, nargs="*", default=None, help="only these directory days")
+    c.add_argument("--bare-folders", action="store_true", help="the events lie in folders named 2026/06/29/13, ...")
 
     def stream_cmd(name, fn, help_text, *required):
         c = cmd(name, fn, help_text)

@@ -230,8 +230,10 @@ def build_training_set(
 
     Returns ``device_id, line`` of the written lines.
     """
+    checkpoint_root(features.sparkSession)
     sampled = seeds.sample_rows(features, proportion, salt)
-    lines = seeds.labelled_lines(sampled, label)
+    # Stored once: the lines are both written and returned.
+    lines = seeds.labelled_lines(sampled, label).checkpoint(eager=True)
     textio.write_lines(lines.select(F.col("line").alias("value")), out_path, num_files=1)
     return lines
 
@@ -345,7 +347,8 @@ def build_activity_features(
     device_log: DataFrame, till_day: dt.date, num_days: int, out_path: str, num_files: int | None = None
 ) -> DataFrame:
     """Per device launch timeline of the ta log, written as timeline text."""
-    timeline = activity.launch_timeline(device_log, till_day, num_days)
+    checkpoint_root(device_log.sparkSession)
+    timeline = activity.launch_timeline(device_log, till_day, num_days).checkpoint(eager=True)
     textio.write_lines(textio.timeline_to_text(timeline), out_path, num_files)
     return timeline
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from likewise import schemas
+from likewise import cli, schemas
 from likewise.sources import folders
 
 TILL = dt.date(2024, 5, 3)
@@ -44,3 +44,26 @@ def test_rows_get_their_folder_s_day_and_hour(spark, scratch_dir):
 
 def test_a_root_without_folders_has_no_rows(spark, scratch_dir):
     assert folders.read_location_folders(spark, scratch_dir, TILL, 3).collect() == []
+
+
+def test_programs_read_bare_folders(spark, scratch_dir):
+    day = dt.date(2000, 1, 1)  # not stored
+    # Made-up log rows and dictionaries for the test.
+    for source in ("ta", "ad", "ga"):
+        _write(spark, schemas.DEVICE_LOG, [("d1", [("a",)], {5: 1}, ("M",), day, "")], f"{scratch_dir}/{source}/2024-05-02")
+    _write(spark, schemas.LOCATION_LOG, [("d1", "mall", day)], f"{scratch_dir}/loc/2024-05-02")
+    at_one = int(dt.datetime(2024, 5, 2, 1, 30, tzinfo=dt.UTC).timestamp() * 1000)
+    _write(spark, schemas.AD_EVENTS, [("d1", at_one, ("A",), day, 5)], f"{scratch_dir}/ads/2024/05/02/01")
+    for name, line in {"tags": "5,1 2", "aois": "mall,3", "models": "M\t4"}.items():
+        spark.createDataFrame([(line,)], "value string").write.text(f"{scratch_dir}/{name}")
+    window = ["--till-day", str(TILL), "--num-days", "3", "--bare-folders"]
+    cli.main([
+        "build-features", "--device-log", *[f"{scratch_dir}/{s}" for s in ("ta", "ad", "ga")], "--location-log", f"{scratch_dir}/loc",
+        "--app-tags", f"{scratch_dir}/tags", "--aois", f"{scratch_dir}/aois", "--models", f"{scratch_dir}/models",
+        "--out", f"{scratch_dir}/build", *window,
+    ])
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/build/features").collect()] == ["d1\t1 2 3 4"]
+    cli.main(["activity", "--device-log", f"{scratch_dir}/ta", "--out", f"{scratch_dir}/timeline", *window])
+    assert spark.read.text(f"{scratch_dir}/timeline").count() == 1
+    cli.main(["hour-profiles", "--ad-events", f"{scratch_dir}/ads", "--out", f"{scratch_dir}/hours", "--day", "2024-05-02", "--bare-folders"])
+    assert [r.value for r in spark.read.text(f"{scratch_dir}/hours/device_hours").collect()] == ["d1\t1"]

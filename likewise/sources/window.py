@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -135,31 +134,3 @@ def weekday_window(till_day: str | dt.date, num_days: int) -> list[dt.date]:
             out.append(day)
         day -= dt.timedelta(days=1)
     return out[::-1]
-
-
-def read_dated_folders(
-    spark, root: str, schema, till_day: str | dt.date, num_days: int, fmt: str = "%Y-%m-%d"
-) -> DataFrame:
-    """A daily log stored as bare date folders (``root/2026-05-01/part-*.parquet``).
-
-    Only the window's folders are listed (one brace glob), absent days are
-    skipped, and ``day`` comes from each file's path. ``schema`` describes the
-    files (without ``day``). A window with no folder at all gives no rows.
-    """
-    lo, hi = window_bounds(till_day, num_days)
-    names = [(lo + dt.timedelta(days=i)).strftime(fmt) for i in range((hi - lo).days + 1)]
-    pattern = f"{root.rstrip('/')}/{{{','.join(names)}}}"
-    try:
-        rows = spark.read.schema(schema).parquet(pattern)
-    except AnalysisException as err:
-        # A glob that matches no folder is reported as a missing path.
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema).withColumn("day", F.lit(None).cast("date"))
-    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-    return rows.withColumn("day", F.to_date(folder, _java_pattern(fmt)))
-
-
-def _java_pattern(fmt: str) -> str:
-    """Spark's date pattern for the strftime codes used in folder names."""
-    return fmt.replace("%Y", "yyyy").replace("%m", "MM").replace("%d", "dd")

@@ -155,18 +155,15 @@ def test_a_half_written_base_is_ignored(spark, scratch_dir):
 
 
 def test_dated_folders_read_the_window_and_skip_absent_days(spark, scratch_dir):
-    from likewise.sources.window import read_dated_folders
+    from likewise.sources.folders import read_folders
 
     log = _log(spark)
     for day in (DAYS[0], DAYS[2]):
         log.where(F.col("day") == day).drop("day").write.parquet(f"{scratch_dir}/{day.isoformat()}")
-    file_schema = schemas.DEVICE_LOG.fields[:4] + schemas.DEVICE_LOG.fields[5:]
-    from pyspark.sql import types as T
-
-    rows = read_dated_folders(spark, scratch_dir, T.StructType(file_schema), DAYS[2], 3)
+    rows = read_folders(spark, scratch_dir, schemas.DEVICE_LOG, DAYS[2], 3)
     got = _rows(rows.select("deviceId", "day", "source"))
     assert got == _rows(log.where(F.col("day").isin(DAYS[0], DAYS[2])).select("deviceId", "day", "source"))
-    assert read_dated_folders(spark, scratch_dir, T.StructType(file_schema), dt.date(2030, 1, 1), 2).count() == 0
+    assert read_folders(spark, scratch_dir, schemas.DEVICE_LOG, dt.date(2030, 1, 1), 2).count() == 0
 
 
 def test_streamed_feature_table_matches_the_batch_build(spark, scratch_dir):

@@ -3,12 +3,14 @@
 Each stage is a function of the session, the documents that its predecessor
 kept and the folder of source tables. ``run`` applies all of them and stores
 every stage's result before the next one reads it, so a lost executor costs one
-stage at most. All stages but the last return documents.
+stage at most. All stages but the last return documents. They decide on each row
+by itself, so a doc_id may be null or repeated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from likewise.config import run_dir
 from likewise.llm.exact_duplicates import exact_duplicates
@@ -16,7 +18,12 @@ from likewise.llm.languages import UNKNOWN, identify_languages, learn_languages
 from likewise.llm.mixture import mix_sources
 from likewise.llm.near_duplicates import near_duplicate_groups
 from likewise.llm.packing import pack_documents, tokenizer_file
-from likewise.llm.selection import select_documents
+from likewise.llm.selection import ROW, number_rows, select_documents
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """Numbered rows with their number as doc_id."""
+    return docs.withColumn("doc_id", F.col(ROW)).drop(ROW)
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,7 +44,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Thin out sources that are over their share of nine tenths of all words; half is to be English."""
-    return select_documents(docs, mix_sources(docs, ["lang", "source"], {("en",): 3.0}, share=0.9))
+    rows = number_rows(docs)
+    chosen = mix_sources(_by_row(rows), ["lang", "source"], {("en",): 3.0}, share=0.9)
+    return select_documents(rows, chosen, key=ROW).drop(ROW)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

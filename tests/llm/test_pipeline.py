@@ -33,3 +33,10 @@ def test_stages_take_effect(spark, documents, scratch_dir):
     assert 45 <= len(kept["mixture"]) < 60
     packed = corpus_pipeline.run(spark, scratch_dir).collect()
     assert {r.doc_id for r in packed} == kept["mixture"]
+
+
+def test_mixture_keeps_rows_without_ids(spark, documents, scratch_dir):
+    docs = documents([(None if i % 2 else i, f"text {i} " * 20, "aa", f"s{i % 2}") for i in range(80)])
+    kept = corpus_pipeline.mix(spark, docs, scratch_dir).collect()
+    assert 66 <= len(kept) <= 72 and len({r.text for r in kept}) == len(kept)
+    assert sum(r.doc_id is None for r in kept) >= 33

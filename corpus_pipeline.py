@@ -28,18 +28,21 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without any letter."""
-    found = identify_languages(docs, learn_languages(docs))
-    return select_documents(docs, found.filter(found.lang_pred == UNKNOWN), listed=False)
+    rows = number_rows(docs)
+    found = identify_languages(_by_row(rows), learn_languages(docs))
+    return select_documents(rows, found.filter(found.lang_pred == UNKNOWN), listed=False, key=ROW).drop(ROW)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first of all documents with the same text."""
-    return select_documents(docs, exact_duplicates(docs).filter("NOT kept"), listed=False)
+    """Keep one of all rows with the same text: the smallest doc_id, or the first row if ids are null or repeated."""
+    rows = number_rows(docs)
+    return select_documents(rows, exact_duplicates(_by_row(rows)).filter("NOT kept"), listed=False, key=ROW).drop(ROW)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate group."""
-    return select_documents(docs, near_duplicate_groups(docs).filter("NOT kept"), listed=False)
+    """Keep one row of each near-duplicate group."""
+    rows = number_rows(docs)
+    return select_documents(rows, near_duplicate_groups(_by_row(rows)).filter("NOT kept"), listed=False, key=ROW).drop(ROW)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

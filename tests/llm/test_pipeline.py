@@ -40,3 +40,19 @@ def test_mixture_keeps_rows_without_ids(spark, documents, scratch_dir):
     kept = corpus_pipeline.mix(spark, docs, scratch_dir).collect()
     assert 66 <= len(kept) <= 72 and len({r.text for r in kept}) == len(kept)
     assert sum(r.doc_id is None for r in kept) >= 33
+
+
+def test_one_row_of_each_text_stays(spark, documents, scratch_dir):
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join(f"w{rng.randint(0, 900)}" for _ in range(120)) for _ in range(5))
+    near = " ".join([*e.split()[:-1], "changed"])
+    # Loaded twice; without ids; one id for two texts, of which one is a copy or has no letter.
+    rows = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (4, e), (None, near), (4, "12 !!"), (None, "34")]
+    docs = documents([(i, t, "aa", "s") for i, t in rows])
+    docs = corpus_pipeline.keep_identified(spark, docs, scratch_dir).checkpoint()
+    assert sorted(r.text for r in docs.collect()) == sorted([a, a, b, b, c, c, d, e, near])
+    exact = corpus_pipeline.drop_copies(spark, docs, scratch_dir).checkpoint()
+    assert sorted(r.text for r in exact.collect()) == sorted([a, b, c, d, e, near])
+    for left in (exact, docs):
+        kept = [r.text for r in corpus_pipeline.drop_near_copies(spark, left, scratch_dir).collect()]
+        assert len(kept) == 5 and {a, b, c, d} < set(kept) <= {a, b, c, d, e, near}

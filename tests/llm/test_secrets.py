@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from likewise.llm.secrets import learn_secrets, scan_documents
+from likewise.llm.secrets import candidates, learn_secrets, scan_documents
 
 
 def _finding(rng, i):
@@ -32,3 +32,14 @@ def test_held_out_findings(spark, documents):
             secret = texts[r.doc_id][r.start - 1 : r.start - 1 + r.length]
             assert hashlib.sha256(secret.encode()).hexdigest() == r.secret_sha256
     assert scan_documents(documents([]), model).collect() == []
+
+
+def test_every_occurrence_is_judged(spark, documents):
+    rng = random.Random(3)
+    train = [(i, *_finding(rng, i), "src") for i in range(600)]
+    model = learn_secrets(spark.createDataFrame(train, "doc_id bigint, text string, label int, source string"))
+    code = hashlib.sha256(b"made up").hexdigest()[:30]
+    text = f'some plain words commit {code} é😀 plain words token = "{code}" plain words 2024 ' + f'password="{code}" words ' * 600
+    found = {r.start for r in scan_documents(documents([text]), model).collect()}
+    places = [i + 1 for i in range(len(text)) if text.startswith(code, i)]
+    assert found == set(places[1:])

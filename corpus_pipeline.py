@@ -27,10 +27,12 @@ def _by_row(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without any letter."""
-    rows = number_rows(docs)
-    found = identify_languages(_by_row(rows), learn_languages(docs))
-    return select_documents(rows, found.filter(found.lang_pred == UNKNOWN), listed=False, key=ROW).drop(ROW)
+    """Drop documents in which no language can be told: those without any letter. A null lang becomes the predicted one."""
+    whole = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+    found = identify_languages(whole, learn_languages(docs), ["text", "others"]).filter(F.col("lang_pred") != UNKNOWN)
+    columns = {c: F.col("text" if c == "text" else f"others.`{c}`") for c in docs.columns}
+    columns["lang"] = F.coalesce(columns["lang"], "lang_pred")
+    return found.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

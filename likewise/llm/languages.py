@@ -9,7 +9,7 @@ gives a score per language. Whole batches are scored by two matrix products.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from likewise.llm.selection import limit_batches
 from likewise.llm.words import slices, text_bytes
@@ -133,11 +134,12 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     return fit(texts, languages)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, carried: Sequence[str] = ()) -> DataFrame:
     """Predict each document's language from its whole text.
 
     Returns doc_id, lang_pred (``und`` for a null text, one without a letter, or
-    if nothing was learned) and score (0 to 1), one row per row of ``docs``.
+    if nothing was learned), score (0 to 1) and the ``carried`` columns, one row
+    per row of ``docs``.
     """
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)  # LANDMARKS x GRAMS bytes a language
@@ -158,12 +160,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                         best = np.where(known, scores.argmax(axis=1), best)
                         score = np.where(known, scores.max(axis=1), 0).astype(float).clip(0, 1)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").cast(pa.int64()), pa.array(names[best], pa.string()), pa.array(score)],
-                        ["doc_id", "lang_pred", "score"],
+                        [batch.column("doc_id").cast(pa.int64()), pa.array(names[best], pa.string()), pa.array(score)]
+                        + [batch.column(c) for c in carried],
+                        ["doc_id", "lang_pred", "score", *carried],
                     )
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(
-        run, "doc_id bigint, lang_pred string, score double"
+    schema = StructType.fromDDL("doc_id bigint, lang_pred string, score double")
+    others = [c for c in carried if c != "text"]
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", *others).mapInArrow(
+        run, StructType([*schema, *(docs.schema[c] for c in carried)])
     )
 
 

@@ -56,3 +56,12 @@ def test_one_row_of_each_text_stays(spark, documents, scratch_dir):
     for left in (exact, docs):
         kept = [r.text for r in corpus_pipeline.drop_near_copies(spark, left, scratch_dir).collect()]
         assert len(kept) == 5 and {a, b, c, d} < set(kept) <= {a, b, c, d, e, near}
+
+
+def test_missing_languages_are_filled_in(spark, documents, scratch_dir):
+    rng = random.Random(9)
+    words = {"aa": ["kalo", "mika", "loka"], "bb": ["struv", "prent", "gurst"]}
+    texts = [(lang, " ".join(rng.choices(words[lang], k=30))) for lang in ["aa", "bb"] * 40]
+    docs = documents([(i, text, lang if i < 60 else None, "s") for i, (lang, text) in enumerate(texts)])
+    got = corpus_pipeline.keep_identified(spark, docs, scratch_dir).collect()
+    assert {r.doc_id: (r.lang, r.text) for r in got} == dict(enumerate(texts))

@@ -1,9 +1,11 @@
 """Scanning for secrets: a pattern proposes candidates, a random forest drops the false ones.
 
 Candidates are long runs of letters, digits and ``+ / _ -`` with at least one
-digit and one letter. The forest sees a candidate's
+digit and one letter, and, whatever their length and characters, values assigned
+to a name like ``password`` and passwords in URLs. The forest sees a candidate's
 length, changes between kinds of characters, how much of it dictionary words
-cover, the path of the document and the words before it. It learns from labelled findings.
+cover, the path of the document and the words before it. It learns from labelled
+findings.
 """
 
 from __future__ import annotations
@@ -25,10 +27,19 @@ CONTEXT = 48
 # Words that name credentials, and parts of paths that hold examples.
 _NAMES = r"(?i)(pass|pwd|secret|token|key|auth|credential|bearer)"
 _EXAMPLES = r"(?i)(test|example|sample|mock|doc|fixture)"
-_CANDIDATE = (
+# A value after a credential's name and = or :, up to its closing quote or else to white space,
+# without closing punctuation. The short look-behinds come first, as they rule out most places.
+_ASSIGNED = (
+    r"(?<=[=:\s\"'])(?<=[=:]\s{0,8}[\"']?)"
+    rf"(?<={_NAMES}[\w.-]{{0,40}}[\"'\])]{{0,2}}\s{{0,8}}[=:]{{1,2}}\s{{0,8}}[\"']?)"
+    r"(?:(?<=\")[^\"\r\n]++(?=\")|(?<=')[^'\r\n]++(?=')|[^\s\"'=:]\S*(?<![\"',;.)\]}])|[^\s\"'=:]\S*)"
+)
+_IN_URL = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/]+(?=@)"
+_RUN = (
     rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{{MIN_CHARS}}})(?=[0-9+/_-]*+[A-Za-z])"
     r"[A-Za-z+/_-]*+[0-9][A-Za-z0-9+/_-]*+"
 )
+_CANDIDATE = f"{_ASSIGNED}|{_IN_URL}|{_RUN}"
 # Lengths are summed up in groups of so many, since every step copies the sums of its group.
 _GROUP = 256
 # Common parts of identifiers that people read; the default dictionary.

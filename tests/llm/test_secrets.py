@@ -43,3 +43,18 @@ def test_every_occurrence_is_judged(spark, documents):
     found = {r.start for r in scan_documents(documents([text]), model).collect()}
     places = [i + 1 for i in range(len(text)) if text.startswith(code, i)]
     assert found == set(places[1:])
+
+
+def test_values_of_credential_names_are_candidates(documents):
+    made_up = {
+        "password=correct-horse-battery": "correct-horse-battery",
+        "so password=P@ss!w0rd#2024, then": "P@ss!w0rd#2024",
+        "pwd: hunter2": "hunter2",
+        'token = "qwertyuiopasdfghjklz"': "qwertyuiopasdfghjklz",
+        '{"api_key": "a b, c", "n": 1}': "a b, c",
+        "db://user:s3cr3tPw9@host": "s3cr3tPw9",
+        "Plain: text = 12": None,
+    }
+    texts = list(made_up)
+    got = {r.doc_id: (r.secret, r.start) for r in candidates(documents(texts)).collect()}
+    assert got == {i: (s, t.index(s) + 1) for i, (t, s) in enumerate(made_up.items()) if s}

@@ -22,7 +22,6 @@ from likewise.llm.words import mix, slices, text_bytes
 BUCKETS = 256
 # Documents per range when neighbours are looked up.
 RANGE_ROWS = 4000
-_WINDOW = 5
 # Places of a triplet's bytes in the window, each kind with its own table of random bytes.
 _TRIPLETS = [(0, 1, 2), (0, 1, 3), (0, 2, 4)]
 _TABLES = (mix(np.arange(9 * 256)) >> np.uint64(56)).astype(np.uint8).reshape(3, 3, 256)
@@ -37,9 +36,9 @@ def digests(column: pa.Array) -> np.ndarray:
     n = len(column)
     rows = np.repeat(np.arange(n, dtype=np.int32), np.diff(bounds))
     counts = np.zeros(n * BUCKETS, np.int64)
-    size = max(0, len(data) - _WINDOW + 1)
-    whole = rows[:size] == rows[len(rows) - size :]
     for places, tables in zip(_TRIPLETS, _TABLES, strict=True):
+        size = max(0, len(data) - places[-1])
+        whole = rows[:size] == rows[len(rows) - size :]
         bucket = np.zeros(size, np.uint8)
         for place, table in zip(places, tables, strict=True):
             bucket ^= table[data[place : place + size]]

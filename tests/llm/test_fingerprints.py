@@ -45,3 +45,9 @@ def test_odd_tables(documents):
     assert alone.edited_sha256 == hashlib.sha256(b"abcdefab").hexdigest() and alone.near_next == 1
     got = fingerprint_documents(documents([(None, "abc"), (2, "abcd"), (2, "abcd")])).collect()
     assert sorted((r.doc_id or 0, r.near_next) for r in got) == [(0, None), (2, 1.0), (2, 1.0)]
+
+
+def test_short_texts_and_ends_count(documents):
+    texts = ["cat", "dog", "bird", "fish", "abcdefgh", "abcdefgx"]
+    got = {r.fingerprint for r in fingerprint_documents(documents(texts)).collect()}
+    assert len(got) == len(texts)

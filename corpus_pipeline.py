@@ -48,10 +48,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Thin out sources that are over their share of nine tenths of all words; half is to be English."""
+    """Choose nine tenths as many words as there are, English with the weight of three other languages.
+
+    Sources over their share are thinned out; documents of scarce ones come up to four times.
+    """
     rows = number_rows(docs)
-    chosen = mix_sources(_by_row(rows), ["lang", "source"], {("en",): 3.0}, share=0.9)
-    return select_documents(rows, chosen, key=ROW).drop(ROW)
+    chosen = mix_sources(_by_row(rows), ["lang", "source"], {("en",): 3.0}, share=0.9, max_epochs=4)
+    return select_documents(rows, chosen, key=ROW, repeat=True).drop(ROW)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

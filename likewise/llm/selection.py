@@ -37,13 +37,16 @@ def number_rows(docs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(folder)
 
 
-def select_documents(docs: DataFrame, ids: DataFrame, listed: bool = True, key: str = "doc_id") -> DataFrame:
+def select_documents(
+    docs: DataFrame, ids: DataFrame, listed: bool = True, key: str = "doc_id", repeat: bool = False
+) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is a doc_id in ``ids`` (or is not, if ``listed`` is false).
 
+    With ``repeat``, a row comes back as often as ``ids`` lists it.
     The ids are stored and counted first; beyond BROADCAST_IDS the join is left to a shuffle.
     """
     checkpoint_root(docs.sparkSession)
     ids = ids.select(F.col("doc_id").cast("bigint").alias(key)).checkpoint()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    return docs.join(ids, key, "left_semi" if listed else "left_anti").select(docs.columns)
+    return docs.join(ids, key, "inner" if repeat else "left_semi" if listed else "left_anti").select(docs.columns)

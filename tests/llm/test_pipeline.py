@@ -65,3 +65,10 @@ def test_missing_languages_are_filled_in(spark, documents, scratch_dir):
     docs = documents([(i, text, lang if i < 60 else None, "s") for i, (lang, text) in enumerate(texts)])
     got = corpus_pipeline.keep_identified(spark, docs, scratch_dir).collect()
     assert {r.doc_id: (r.lang, r.text) for r in got} == dict(enumerate(texts))
+
+
+def test_scarce_languages_repeat(spark, documents, scratch_dir):
+    docs = documents([(i, f"text {i} " * 10, "en" if i < 160 else "fr", "s") for i in range(200)])
+    kept = [r.lang for r in corpus_pipeline.mix(spark, docs, scratch_dir).collect()]
+    # English is due three quarters of 180 documents, French the rest: more than its 40.
+    assert 134 <= kept.count("en") <= 135 and 44 <= kept.count("fr") <= 45

@@ -14,6 +14,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -64,26 +65,43 @@ class ByteRules:
         self.bytes = {i: bytes(map(byte.__getitem__, token)) for token, i in ids.items()} | {i: t for t, i in self.special.items()}
         self.single = [ids[c] for c in sorted(byte, key=byte.get)]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
-        self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)}
+        # Rank and merged id in one number, so that the smallest number is the next merge.
+        self.merges = {(ids[a], ids[b]): rank << 32 | ids[a + b] for rank, (a, b) in enumerate(pairs)}
 
     def merge(self, word: bytes) -> list[int]:
         """A word's ids: the pair that the file lists first is merged, the leftmost of equal ones, until none is left."""
         ids = [self.single[b] for b in word]
+        if len(ids) > LONGEST_WORD:
+            return self._merge_long(ids)
+        find, none = self.merges.get, 1 << 62
+        found = list(map(find, zip(ids, ids[1:], strict=False), repeat(none)))
+        while found and (best := min(found)) < none:
+            i = found.index(best)
+            ids[i : i + 2] = [best & 0xFFFFFFFF]
+            del found[i]
+            if i:
+                found[i - 1] = find((ids[i - 1], ids[i]), none)
+            if i < len(found):
+                found[i] = find((ids[i], ids[i + 1]), none)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same for words of any length, with the pairs in a heap."""
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         waiting = []
 
         def look(i: int) -> None:
             if i >= 0 and after[i] < len(ids) and (found := self.merges.get((ids[i], ids[after[i]]))):
-                heapq.heappush(waiting, (found[0], i, found[1], ids[i], ids[after[i]]))
+                heapq.heappush(waiting, (found, i, ids[i], ids[after[i]]))
 
         for i in range(len(ids) - 1):
             look(i)
         while waiting:
-            _, i, merged, left, right = heapq.heappop(waiting)
+            found, i, left, right = heapq.heappop(waiting)
             j = after[i]
             if ids[i] != left or j >= len(ids) or ids[j] != right:
                 continue  # one of the two has been merged since
-            ids[i], ids[j] = merged, -1
+            ids[i], ids[j] = found & 0xFFFFFFFF, -1
             after[i] = after[j]
             if after[i] < len(ids):
                 before[after[i]] = i
@@ -263,11 +281,6 @@ def _rules(tokenizer_json: str) -> ByteRules:
     return ByteRules(tokenizer_json)
 
 
-@lru_cache(maxsize=2)
-def _lexicon(name: str) -> Lexicon:
-    return Lexicon.open(SparkFiles.get(name))
-
-
 def _gather(pool: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The stretches of ``pool`` end to end."""
     ends = np.cumsum(length)
@@ -326,6 +339,12 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), pa.array(ids, pa.int32()))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, lexicon: str) -> Encoder:
+    """One encoder for all tasks of a worker, which so remembers the words it has merged."""
+    return Encoder(_rules(tokenizer_json), Lexicon.open(SparkFiles.get(lexicon)))
+
+
 def _map_column(docs: DataFrame, column: str, new: str, new_type: str, make: Callable[[], Callable[[pa.Array], pa.Array]]) -> DataFrame:
     """Replace ``column`` by ``new``, computed from whole Arrow columns; the other columns stay as they are."""
     others = [f for f in docs.schema.fields if f.name not in (column, new)]
@@ -349,7 +368,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, lexicon: str, text: str =
     """
     limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # the tokenizer's file, of fixed size
-    return _map_column(docs, text, ids, "array<int>", lambda: Encoder(_rules(shared.value), _lexicon(lexicon)))
+    return _map_column(docs, text, ids, "array<int>", lambda: _encoder(shared.value, lexicon))
 
 
 def decode_ids(docs: DataFrame, tokenizer_json: str, ids: str = "ids", text: str = "text") -> DataFrame:

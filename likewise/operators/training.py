@@ -15,6 +15,8 @@ weights, no intercept -- a constant does not change any ranking):
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -95,3 +97,17 @@ def logistic_weights(
     return every.join(fitted, "feature", "left").select(
         "feature", F.coalesce("weight", F.lit(0.0)).cast("double").alias("weight")
     )
+
+
+def label_installs(features: DataFrame, app_rows: DataFrame, app: int, cutoff: dt.date) -> DataFrame:
+    """Label devices by whether they took up an app after a cut-off day: ``device_id, features, label``.
+
+    ``app_rows`` has ``device_id, day, items``. Kept are the devices of the feature
+    table that had the app on no day up to the cut-off and have any apps later;
+    the label is 1 if the app is among these.
+    """
+    later, has = F.col("day") > F.lit(cutoff), F.array_contains("items", F.lit(app).cast("bigint"))
+    seen = app_rows.groupBy("device_id").agg(
+        F.max(later).alias("_seen"), F.max(later & has).cast("int").alias("label"), F.max(~later & has).alias("_before")
+    )
+    return features.join(seen.where("_seen AND NOT _before"), "device_id").select("device_id", "features", "label")

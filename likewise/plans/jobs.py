@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from likewise import schemas
 from likewise.config import checkpoint_root, run_together
 from likewise.functions.hashing import package_hash
-from likewise.operators import activity, coverage, encode, extract, scoring, seeds, sets, stats
+from likewise.operators import activity, audience, coverage, encode, extract, scoring, seeds, sets, stats, training
 from likewise.operators.joins import all_fit_broadcast, lookup_join
-from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, window_days
+from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, feature_table, window_days
 from likewise.sources import tables, textio
 from likewise.sources.store import FAMILIES, DailyStore
 from likewise.sources.window import day_list, keep_days, scan_day_window
@@ -52,18 +52,18 @@ def fill_daily_store(
     """
     wanted = day_list(window_days(src, till_day, num_days, align))
     producers = _daily_producers(src, wanted, till_day, num_days, hash_fn)
-    done = {(r.family, r.day) for r in store.completed_days().collect()}  # 3 per stored day
+    done = store.completed_days()
     todo = {f: [d for d in wanted if (f, d) not in done] for f in FAMILIES}
     entries = [(f, d) for f in FAMILIES for d in todo[f]]
-    version = store.mark(entries, "started")
+    store.start(entries)
     run_together(
         *[
-            (lambda f=f: store.write_days(f, producers[f](todo[f]), todo[f], version))
+            (lambda f=f: store.write_days(f, producers[f](todo[f]), todo[f], mark=False))
             for f in FAMILIES
             if todo[f]
         ]
     )
-    store.mark(entries, "done", version)
+    store.finish(entries)
     return wanted
 
 
@@ -151,9 +151,9 @@ def add_days_to_store(
     wanted = day_list(window_days(src, last_day, num_days, align=False))
     producers = _daily_producers(src, wanted, last_day, num_days, hash_fn)
     entries = [(f, d) for f in FAMILIES for d in wanted]
-    version = store.mark(entries, "started")
-    run_together(*[(lambda f=f: store.write_days(f, producers[f](wanted), wanted, version)) for f in FAMILIES])
-    store.mark(entries, "done", version)
+    store.start(entries)
+    run_together(*[(lambda f=f: store.write_days(f, producers[f](wanted), wanted, mark=False)) for f in FAMILIES])
+    store.finish(entries)
 
 
 def refresh_period_sets(store: DailyStore, till_day: dt.date, num_days: int) -> DataFrame:
@@ -249,8 +249,10 @@ def labelled_training_export(
     features: DataFrame, seed_lines: DataFrame, out_dir: str, proportion: float, salt: str = "s1"
 ) -> DataFrame:
     """Seeds as positives and a sample of the rest as negatives: one LibSVM file per label."""
+    checkpoint_root(features.sparkSession)
     examples = seeds.training_examples(features, seed_lines, proportion, salt)
-    lines = examples.select("device_id", "label", seeds.libsvm_line(F.col("label")).alias("line"))
+    # Stored once: the lines are written to two files and returned.
+    lines = examples.select("device_id", "label", seeds.libsvm_line(F.col("label")).alias("line")).checkpoint(eager=True)
     run_together(
         *[
             (
@@ -266,6 +268,37 @@ def labelled_training_export(
     return lines.select("device_id", "line")
 
 
+def install_training_set(
+    src: FeatureSources, app: int, cutoff: dt.date, days_before: int, days_after: int, out_path: str
+) -> DataFrame:
+    """Devices that did or did not take up an app after the cut-off, written as one LibSVM file.
+
+    Features come from the ``days_before`` days up to the cut-off, labels from the
+    ``days_after`` days behind it. Devices that had the app before are left
+    out. Returns ``device_id, label, line``.
+    """
+    checkpoint_root(src.device_log.sparkSession)
+    last = cutoff + dt.timedelta(days=days_after)
+    apps = extract.extract_apps(src.device_log.where(F.col("day") <= F.lit(last)))
+    labelled = training.label_installs(feature_table(src, cutoff, days_before), apps, app, cutoff)
+    lines = labelled.select("device_id", "label", seeds.libsvm_line(F.col("label")).alias("line")).checkpoint(eager=True)
+    textio.write_lines(lines.select(F.col("line").alias("value")), out_path, num_files=1)
+    return lines
+
+
+def export_audience_identifiers(audience_rows: DataFrame, registry: DataFrame, prefixes: DataFrame, out_dir: str) -> DataFrame:
+    """Write an audience's MACs, IMEIs and advertising ids as one list each; returns them with their devices."""
+    checkpoint_root(registry.sparkSession)
+    found = audience.audience_identifiers(audience_rows, registry, prefixes).checkpoint(eager=True)
+    run_together(
+        *[
+            (lambda t=t: textio.write_lines(found.where(F.col("type") == t).select("value"), f"{out_dir.rstrip('/')}/{t}", num_files=1))
+            for t in audience.IDENTIFIER_TYPES
+        ]
+    )
+    return found
+
+
 def seed_macs_to_training_set(
     raw: DataFrame, prefixes: DataFrame, registry: DataFrame, features: DataFrame, out_dir: str
 ) -> DataFrame:
@@ -292,21 +325,25 @@ def describe_features(features: DataFrame, out_dir: str, order: int) -> DataFram
     Returns the statistics as rows.
     """
     out = out_dir.rstrip("/")
+    checkpoint_root(features.sparkSession)
+    # Counted once: the rows are both written and returned.
+    found = stats.describe_features(features, order).checkpoint(eager=True)
     writes = []
     if order >= 1:
-        report = textio.feature_report_lines(stats.feature_frequencies(features), stats.record_count(features))
+        frequencies = found.where("kind = 'feature'").select(F.col("feature_a").alias("feature"), "n")
+        report = textio.feature_report_lines(frequencies, found.where("kind = 'records'").select("n"))
         writes.append(
             lambda: textio.write_lines(
                 report, f"{out}/features", num_files=1, sort_within=textio.feature_report_order()
             )
         )
     if order >= 2:
-        pairs = textio.pair_report_lines(stats.feature_pair_counts(features))
+        pairs = textio.pair_report_lines(found.where("kind = 'pair'"))
         writes.append(
             lambda: textio.write_lines(pairs, f"{out}/pairs", num_files=1, sort_within=textio.pair_report_order())
         )
     run_together(*writes)
-    return stats.describe_features(features, order)
+    return found
 
 
 def export_scores(ranked: DataFrame, out_path: str) -> None:

@@ -101,13 +101,8 @@ def day_list(days: DataFrame) -> list[dt.date]:
 def union_sources(
     device_log: DataFrame, till_day, num_days: int, sources: Sequence[str] = DEVICE_SOURCES
 ) -> DataFrame:
-    """UNION ALL of the per-source scans of the window, no de-duplication."""
-    window = scan_day_window(device_log, till_day, num_days)
-    parts = [window.where(F.col("source") == s) for s in sources]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The rows of all given sources in the window, read in one scan; repeated rows stay."""
+    return scan_day_window(device_log, till_day, num_days).where(F.col("source").isin(list(sources)))
 
 
 def latest_day(log: DataFrame) -> dt.date:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from likewise import schemas
@@ -41,7 +44,7 @@ def test_rewriting_a_day_replaces_it(spark, scratch_dir):
     store.write_days("app", daily, DAYS)
     store.write_days("app", daily, [DAYS[1]])
     assert _rows(store.read("app")) == _rows(daily.select("device_id", "day", "items"))
-    assert {r.day for r in store.completed_days("app").collect()} == set(DAYS)
+    assert store.completed_days("app") == {("app", d) for d in DAYS}
 
 
 def test_a_day_rewritten_without_rows_is_empty(spark, scratch_dir):
@@ -49,25 +52,66 @@ def test_a_day_rewritten_without_rows_is_empty(spark, scratch_dir):
     store.write_days("app", daily, DAYS)
     store.write_days("app", daily.limit(0), [DAYS[1]])
     assert {r.day for r in store.read("app").collect()} == {DAYS[0]}
-    assert {r.day for r in store.completed_days("app").collect()} == set(DAYS)
+    assert store.completed_days("app") == {("app", d) for d in DAYS}
 
 
 def test_days_stored_with_another_hash_are_not_complete(spark, scratch_dir):
     DailyStore(spark, scratch_dir, "one").write_days("app", _daily(spark), DAYS)
-    assert DailyStore(spark, scratch_dir, "one").completed_days().count() == 3
-    assert DailyStore(spark, scratch_dir, "other").completed_days().count() == 0
+    assert DailyStore(spark, scratch_dir, "one").completed_days() == {("app", d) for d in DAYS}
+    assert DailyStore(spark, scratch_dir, "other").completed_days() == set()
 
 
 def test_unfinished_write_is_not_complete_and_temp_files_are_skipped(spark, scratch_dir):
     store = DailyStore(spark, scratch_dir)
     daily = _daily(spark)
     store.write_days("app", daily, DAYS[:2])
-    store.mark([("app", DAYS[1])], "started")
+    store.start([("app", DAYS[1])])
     daily.where(F.col("day") == DAYS[0]).select("device_id", "items").write.parquet(f"{store.path('app')}/_temporary/0")
-    assert {r.day for r in store.completed_days("app").collect()} == {DAYS[0]}
+    assert store.completed_days("app") == {("app", DAYS[0])}
     assert _rows(store.read("app")) == _rows(daily.where(F.col("day").isin(DAYS[:2])).select("device_id", "day", "items"))
 
 
+def _files(folder):
+    """Every Parquet file below a folder, hidden and temporary ones included, with its devices."""
+    found = {}
+    for name in glob.glob(f"{folder}/**/*", recursive=True, include_hidden=True):
+        if name.endswith(".parquet") and os.path.isfile(name):
+            table = pq.ParquetFile(name).read()
+            found[name] = set(table.column("device_id").to_pylist()) if "device_id" in table.column_names else set()
+    return found
+
+
+def test_storage_does_not_grow_with_rewrites(spark, scratch_dir):
+    store, daily = DailyStore(spark, scratch_dir), _daily(spark).checkpoint()
+    sizes = []
+    for _ in range(5):
+        store.write_days("app", daily, DAYS)
+        sizes.append((len(_files(scratch_dir)), len(_plan_text(store.read("app")))))
+    assert max(s[0] for s in sizes[1:]) == sizes[1][0] and abs(sizes[4][1] - sizes[2][1]) < 50
+    assert _rows(store.read("app")) == _rows(daily.select("device_id", "day", "items"))
+
+
+def _plan_text(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_erased_devices_leave_no_trace(spark, scratch_dir):
+    store, daily = DailyStore(spark, scratch_dir), _daily(spark).checkpoint()
+    for _ in range(2):  # the second write leaves a replaced version behind
+        store.write_days("app", daily, DAYS)
+    store.write_days("app", daily, [DAYS[0]])
+    ids = spark.createDataFrame([("d2",), ("d2",), ("unknown",), (None,)], "device_id string")
+    before = {name: os.path.getmtime(name) for name in _files(scratch_dir) if "day=2024-03-01" in name}
+    report = sorted(tuple(r) for r in store.erase(ids).collect())
+    assert report == [("app", DAYS[0], 0, 1), ("app", DAYS[1], 1, 1)]
+    assert not any("d2" in devices for devices in _files(scratch_dir).values())
+    assert before and before == {name: os.path.getmtime(name) for name in _files(scratch_dir) if "day=2024-03-01" in name}
+    left = daily.where("device_id <> 'd2'").select("device_id", "day", "items")
+    assert _rows(store.read("app")) == _rows(left)
+    assert sorted(tuple(r)[2:] for r in store.erase(ids).collect()) == [(0, 1), (0, 1)]
+    assert _rows(store.read("app")) == _rows(left)
+
+
 def test_app_set_stream_restarts_without_loss_or_repeats(spark, scratch_dir):
     log = _log(spark)
     landing, sink, ckpt = f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"

@@ -25,6 +25,8 @@ from likewise.sources.window import (
     aligned_days,
     day_list,
     keep_days,
+    latest_day,
+    latest_logged_day,
     present_days,
     scan_day_window,
     weekday_window,
@@ -45,19 +47,29 @@ class FeatureSources:
     app_tags: DataFrame
     aois: DataFrame
     models: DataFrame
+    device_path: str | None = None
+
+    def latest_day(self) -> dt.date:
+        """Most recent day of the device log, from its folders' names if its path is known and has any."""
+        if self.device_path is None:
+            return latest_day(self.device_log)
+        return latest_logged_day(self.device_log.sparkSession, self.device_path, self.device_log)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> "FeatureSources":
-        """Inputs stored as one dataset per table name in ``data_dir``."""
+    def from_folder(
+        cls, spark: SparkSession, data_dir: str, window: tuple[dt.date, dt.date] | None = None
+    ) -> "FeatureSources":
+        """Inputs stored as one dataset per table name in ``data_dir``; of the logs, only the days of ``window``."""
         def path(name: str) -> str:
             return tables.table_path(data_dir, name)
 
         return cls(
-            device_log=tables.read_device_log(spark, path("device_log")),
-            location_log=tables.read_location_log(spark, path("location_log")),
+            device_log=tables.read_device_log(spark, path("device_log"), window),
+            location_log=tables.read_location_log(spark, path("location_log"), window),
             app_tags=dicts.parse_app_tag_dictionary(tables.read_numbered_lines(spark, path("app_tag_dict"))),
             aois=dicts.parse_aoi_dictionary(tables.read_numbered_lines(spark, path("aoi_dict"))),
             models=dicts.parse_model_dictionary(tables.read_numbered_lines(spark, path("model_dict"))),
+            device_path=path("device_log"),
         )
 
 

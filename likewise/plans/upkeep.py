@@ -48,7 +48,7 @@ def roll_period_window(
 ) -> DataFrame:
     """Period sets with each item's last day: stored for a window, then moved on day by day."""
     src = FeatureSources.from_folder(spark, data_dir)
-    till_day = till_day or win.latest_day(src.device_log)
+    till_day = till_day or src.latest_day()
     store = PeriodStore(spark, run_dir(spark, "periods"), num_days)
     roll_window(src, store, till_day - dt.timedelta(days=moves))
     roll_window(src, store, till_day)

@@ -8,14 +8,17 @@ first case and row-group skipping in the second.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from likewise import schemas
 
 DEVICE_SOURCES = ("ta", "ad", "ga")
+Window = tuple[dt.date, dt.date]  # first and last day
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -39,33 +42,48 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_device_log(spark: SparkSession, path: str | Mapping[str, str]) -> DataFrame:
-    """The handset logs.
+def day_folders(spark: SparkSession, path: str) -> dict[dt.date, str]:
+    """The ``day=...`` folders of a log by their day, empty for a log without any. Only names are listed."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/day=*")
+    found = [str(f.getPath().toString()) for f in pattern.getFileSystem(conf).globStatus(pattern) or []]
+    return {dt.date.fromisoformat(name.rsplit("=", 1)[1]): name for name in found}
+
+
+def _read_log(spark: SparkSession, schema: T.StructType, path: str, window: Window | None) -> DataFrame:
+    """A log, or only the days of ``window``: of a log in day folders, no others are opened or listed."""
+    reader = spark.read.schema(schema)
+    if window is None:
+        return reader.parquet(path)
+    folders = day_folders(spark, path)
+    if not folders:
+        return reader.parquet(path).where(F.col("day").between(F.lit(window[0]), F.lit(window[1])))
+    wanted = [folder for day, folder in sorted(folders.items()) if window[0] <= day <= window[1]]
+    return reader.option("basePath", path).parquet(*wanted) if wanted else spark.createDataFrame([], schema)
+
+
+def read_device_log(spark: SparkSession, path: str | Mapping[str, str], window: Window | None = None) -> DataFrame:
+    """The handset logs, or only their rows from the first to the last day of ``window``.
 
     ``path`` is either one dataset with a ``source`` column, or a mapping from
     source name (``ta``, ``ad``, ``ga``) to that source's own dataset; the
     sources are then stacked with UNION ALL and tagged with their name.
     """
     if isinstance(path, Mapping):
-        parts = [
-            spark.read.schema(schemas.DEVICE_LOG)
-            .parquet(p)
-            .withColumn("source", F.lit(name))
-            for name, p in path.items()
-        ]
+        parts = [_read_log(spark, schemas.DEVICE_LOG, p, window).withColumn("source", F.lit(name)) for name, p in path.items()]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return spread(out)
-    return spread(spark.read.schema(schemas.DEVICE_LOG).parquet(path))
+    return spread(_read_log(spark, schemas.DEVICE_LOG, path, window))
 
 
-def read_location_log(spark: SparkSession, path: str) -> DataFrame:
-    return spread(spark.read.schema(schemas.LOCATION_LOG).parquet(path))
+def read_location_log(spark: SparkSession, path: str, window: Window | None = None) -> DataFrame:
+    return spread(_read_log(spark, schemas.LOCATION_LOG, path, window))
 
 
-def read_ad_events(spark: SparkSession, path: str) -> DataFrame:
-    return spread(spark.read.schema(schemas.AD_EVENTS).parquet(path))
+def read_ad_events(spark: SparkSession, path: str, window: Window | None = None) -> DataFrame:
+    return spread(_read_log(spark, schemas.AD_EVENTS, path, window))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:

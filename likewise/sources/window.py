@@ -5,10 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from likewise.sources.tables import DEVICE_SOURCES
+from likewise.sources.tables import DEVICE_SOURCES, day_folders
 
 
 def as_date(day: str | dt.date) -> dt.date:
@@ -110,6 +110,11 @@ def latest_day(log: DataFrame) -> dt.date:
     return log.agg(F.max("day")).first()[0]
 
 
+def latest_logged_day(spark: SparkSession, path: str, log: DataFrame) -> dt.date:
+    """Most recent day of the log at ``path``: from its folders' names, or else from the rows of ``log``."""
+    return max(day_folders(spark, path), default=None) or latest_day(log)
+
+
 def earliest_day(log: DataFrame) -> dt.date:
     """Oldest day present in a daily log (a one-value aggregate)."""
     return log.agg(F.min("day")).first()[0]

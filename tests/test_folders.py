@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from likewise import cli, schemas
+from likewise.plans import catalog
 from likewise.sources import folders
 
 TILL = dt.date(2024, 5, 3)
@@ -42,6 +43,20 @@ def test_rows_get_their_folder_s_day_and_hour(spark, scratch_dir):
     }
 
 
+def test_only_the_window_s_day_folders_are_opened(spark, scratch_dir):
+    # Made-up log rows; the oldest folder holds a broken file.
+    days = [dt.date(2024, 5, n) for n in (1, 2, 3)]
+    log = spark.createDataFrame([("d1", [("a",)], {5: n}, ("M",), day, "ta") for n, day in enumerate(days)], schemas.DEVICE_LOG)
+    path = f"{scratch_dir}/device_log.parquet"
+    log.write.partitionBy("day").parquet(path)
+    with open(f"{path}/day=2024-05-01/part-broken.parquet", "w") as broken:
+        broken.write("made up: not a Parquet file")
+    assert catalog._till(spark, scratch_dir) == days[2]
+    assert {r.day for r in catalog.scan_day_window(spark, scratch_dir, num_days=2).collect()} == set(days[1:])
+    assert {r.day for r in catalog.scan_day_window(spark, scratch_dir, days[1], 1).collect()} == {days[1]}
+    assert catalog.scan_day_window(spark, scratch_dir, dt.date(2030, 1, 1), 2).collect() == []
+
+
 def test_a_root_without_folders_has_no_rows(spark, scratch_dir):
     assert folders.read_location_folders(spark, scratch_dir, TILL, 3).collect() == []
 

@@ -40,6 +40,12 @@ WIDTH = 6
 PLANES = 3
 MAX_APART = 24
 
+# Bits of a set's parity sketch. Every shingle turns one bit over, so two sketches differ in
+# no more bits than the sets have shingles apart: a bound that never leaves out a link. It tells
+# sets of up to about 2,000 shingles apart; longer ones are compared in full.
+PARITY_BITS = 1024
+_ODD = [f"odd_{i}" for i in range(PARITY_BITS // 64)]
+
 _FACTORS = mix(np.arange(1000, 1000 + POSITIONS)) | np.uint64(1)
 _SALTS = mix(np.arange(2000, 2000 + POSITIONS))
 _MARK = [*(f"plane_{i}" for i in range(PLANES)), "size"]
@@ -47,7 +53,7 @@ _SIZE_STEPS = 64  # set sizes are compared in steps of 2^(1/64)
 
 _SIGNED = pa.schema(
     [("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-     ("planes", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]
+     ("planes", pa.list_(pa.int64())), ("odd", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]
 )
 
 
@@ -73,6 +79,20 @@ def _planes(signatures: np.ndarray) -> np.ndarray:
     return np.bitwise_or.reduce(bits << np.arange(POSITIONS, dtype=np.uint64), axis=2)
 
 
+def _parities(sets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For every non-empty set and each of PARITY_BITS classes of hashes, whether it holds an odd number of them."""
+    sizes = np.diff(offsets)
+    sizes = sizes[sizes > 0]
+    ends, out = np.cumsum(sizes), []
+    for first in range(0, len(sizes), 1024):  # bounds the counters
+        some = sizes[first : first + 1024]
+        start = ends[first] - sizes[first]
+        place = (mix(sets[start : start + some.sum()]) >> np.uint64(32)).astype(np.int64) % PARITY_BITS
+        counts = np.bincount(place + np.repeat(np.arange(len(some)) * PARITY_BITS, some), minlength=len(some) * PARITY_BITS)
+        out.append(np.packbits((counts & 1).astype(bool)).view(np.uint64).reshape(len(some), -1))
+    return np.concatenate(out) if out else np.zeros((0, len(_ODD)), np.uint64)
+
+
 def _lists(full: np.ndarray, values: np.ndarray) -> pa.Array:
     """A list column with a row of ``values`` for every full row and empty lists for the others."""
     ends = np.concatenate([[0], np.cumsum(full * values.shape[1])])
@@ -95,7 +115,7 @@ def _sign(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64())]
                     + [pa.array(x.view(np.int64)) for x in folded]
-                    + [_lists(full, _planes(signatures)), _lists(full, _keys(signatures))],
+                    + [_lists(full, x) for x in (_planes(signatures), _parities(sets, offsets), _keys(signatures))],
                     schema=_SIGNED,
                 )
 
@@ -147,6 +167,12 @@ def _close(percent: int, left: str, right: str) -> Column:
     )
 
 
+def _may_be_similar(percent: int, left: str, right: str) -> Column:
+    """What every similar pair fulfils without exception: no more odd bits apart than the threshold allows shingles."""
+    apart = sum(F.bit_count(F.col(f"{left}{c}").bitwiseXOR(F.col(f"{right}{c}"))) for c in _ODD)
+    return apart * (100 + percent) <= (F.col(f"{left}n_shingles") + F.col(f"{right}n_shingles")) * (100 - percent)
+
+
 def _mixed(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Buckets with members in several components; ``main`` is the component with most of them."""
     labels = components(links).withColumnRenamed("id", "doc_id")
@@ -170,7 +196,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     limit_batches(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     signed = docs.mapInArrow(
-        _sign(shingle_words), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, planes array<bigint>, keys array<bigint>"
+        _sign(shingle_words), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, planes array<bigint>, odd array<bigint>, keys array<bigint>"
     ).checkpoint()
     named = signed.filter("n_shingles > 0 AND doc_id IS NOT NULL")
     # Equal sets become one: its smallest document stands for all.
@@ -205,12 +231,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     links = confirmed(pairs, docs, shingle_words, percent).checkpoint()
 
     # Members outside their bucket's main component are compared with all in other components.
-    mixed = _mixed(shared, links)
-    sides = [mixed.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("doc_id", *_MARK, "part", "main")]) for s in "lr"]
+    parities = distinct.select("doc_id", "n_shingles", *[F.get("odd", F.lit(i)).alias(c) for i, c in enumerate(_ODD)])
+    mixed = _mixed(shared, links).join(parities.distinct(), "doc_id")
+    columns = ("doc_id", *_MARK, "part", "main", "n_shingles", *_ODD)
+    sides = [mixed.select("key", *[F.col(c).alias(f"{s}_{c}") for c in columns]) for s in "lr"]
     across = (
         sides[0].filter("l_part != l_main")
         .join(sides[1], "key")
-        .filter((F.col("l_part") != F.col("r_part")) & _close(percent, "l_", "r_"))
+        .filter((F.col("l_part") != F.col("r_part")) & _close(percent, "l_", "r_") & _may_be_similar(percent, "l_", "r_"))
         .select(F.least("l_doc_id", "r_doc_id").alias("a"), F.greatest("l_doc_id", "r_doc_id").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
-from likewise.llm.near_duplicates import near_duplicate_groups
+from likewise.llm.near_duplicates import _parities, near_duplicate_groups
 
 
 def _set(text, size):
@@ -58,6 +59,19 @@ def test_groups_equal_brute_force(documents, size):
     assert got == _expected(numbered, size)
 
 
+def test_parities_differ_no_more_than_the_sets():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64)) for n in (1, 5, 300, 4000)]
+    sets += [np.union1d(s[: len(s) // 2], sets[1]) for s in sets] + [sets[0]] * 1500
+    bits = _parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    assert bits.shape == (len(sets), 16) and (bits[8:] == bits[0]).all()
+    for i in range(8):
+        for j in range(8):
+            apart = int(np.bitwise_count(bits[i] ^ bits[j]).sum())
+            union = len(set(sets[i].tolist()) ^ set(sets[j].tolist()))
+            assert apart <= union and (union > 40 or union - apart < 6)
+
+
 def test_empty_table_and_missing_ids(documents):
     assert near_duplicate_groups(documents([])).collect() == []
     got = near_duplicate_groups(documents([(None, "a b c d e f"), (3, "a b c d e f"), (1, "a b c d e f")])).collect()

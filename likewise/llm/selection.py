@@ -10,7 +10,7 @@ from likewise.config import checkpoint_root, run_dir
 # Ids up to this many are sent to all executors (8 bytes each), so that texts need no shuffle.
 BROADCAST_IDS = 2_000_000
 # The column that tells rows apart where doc_id may be null or repeated.
-ROW = "_row"
+ROW = "_row_of_the_corpus"
 
 # Texts handed to a Python worker at once; Spark's default of 64 MB is held several times over.
 BATCH_BYTES = 8 << 20

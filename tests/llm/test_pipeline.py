@@ -8,6 +8,8 @@ from pathlib import Path
 
 sys.path.insert(0, str(Path(__file__).parents[2]))
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -72,3 +74,18 @@ def test_scarce_languages_repeat(spark, documents, scratch_dir):
     kept = [r.lang for r in corpus_pipeline.mix(spark, docs, scratch_dir).collect()]
     # English is due three quarters of 180 documents, French the rest: more than its 40.
     assert 134 <= kept.count("en") <= 135 and 44 <= kept.count("fr") <= 45
+
+
+def test_documents_stay_when_no_language_is_known(spark, documents, scratch_dir):
+    docs = documents([(i, f"text {i} é", None, "s") for i in range(20)] + [(20, "12 !!"), (21, None)])
+    got = corpus_pipeline.keep_identified(spark, docs, scratch_dir)
+    assert got.columns == docs.columns and sorted(got.collect()) == sorted(docs.where("doc_id < 20").collect())
+
+
+def test_empty_tables_and_columns_of_any_name(spark, documents, scratch_dir):
+    documents([]).write.parquet(f"{scratch_dir}/none/documents.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch_dir}/none").collect() == []
+    docs = documents([(i % 9, f"text {i} " * 20, "aa", "s") for i in range(10)]).withColumn("_row", F.lit("x")).withColumn("others", F.lit(1))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch_dir).checkpoint()
+        assert docs.columns[-2:] == ["_row", "others"] and {r._row for r in docs.collect()} == {"x"}, name

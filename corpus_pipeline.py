@@ -29,9 +29,12 @@ def _by_row(docs: DataFrame) -> DataFrame:
 def keep_identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: those without any letter. A null lang becomes the predicted one."""
     whole = docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
-    found = identify_languages(whole, learn_languages(docs), ["text", "others"]).filter(F.col("lang_pred") != UNKNOWN)
+    # Without a single labelled document every language is unknown, which says nothing about the texts.
+    found = identify_languages(whole, learn_languages(docs), ["text", "others"]).filter(
+        (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    )
     columns = {c: F.col("text" if c == "text" else f"others.`{c}`") for c in docs.columns}
-    columns["lang"] = F.coalesce(columns["lang"], "lang_pred")
+    columns["lang"] = F.coalesce(columns["lang"], F.nullif("lang_pred", F.lit(UNKNOWN)))
     return found.select(*[column.alias(c) for c, column in columns.items()])
 
 

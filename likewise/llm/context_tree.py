@@ -195,7 +195,7 @@ def _counting(shards: int):
                 counts.append(np.add.reduceat(learn[rows], first, dtype=np.int64))
         keys, counts = _added(keys, counts)
         shard = _shard(keys, shards)
-        rows = [(s, key[0].as_py(), _pack(keys[shard == s]), counts[shard == s].tobytes()) for s in range(shards)]
+        rows = [(s, key[0].as_py(), _pack(keys[shard == s]), counts[shard == s].tobytes()) for s in np.unique(shard).tolist()]
         return pa.table(dict(zip(("shard", "block", "keys", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
 
     return run
@@ -317,7 +317,7 @@ def score_documents(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYT
     tops = docs.sparkSession.sparkContext.broadcast((known, *mixtures(known, counts, TOP, 0, TOP - 1)))
     scores = added.filter(~is_word).groupBy("tree").applyInArrow(_weighing(tops), "shard bigint, keys binary, values binary")
     values = scores.union(added.filter(is_word).select("shard", "keys", F.col("counts").alias("values")))
-    answers = parts.groupBy("shard").cogroup(values.groupBy("shard")).applyInArrow(
+    answers = parts.drop("counts").groupBy("shard").cogroup(values.groupBy("shard")).applyInArrow(
         _answering, "block bigint, shard bigint, scores binary, counts binary"
     )
     return (

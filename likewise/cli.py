@@ -18,10 +18,13 @@ from pyspark.sql import SparkSession
 
 from likewise.config import checkpoint_root
 from likewise.functions.hashing import PACKAGE_HASHES
+from likewise.operators import scoring, training
+from likewise.operators.coverage import TOP_APPS
 from likewise.plans import jobs
 from likewise.plans.feature_build import FeatureSources
 from likewise.sources import dictionaries as dicts
 from likewise.sources import folders, tables, textio
+from likewise.sources.window import window_bounds
 from likewise.streaming import active_hours, daily_sets
 from likewise.streaming.feature_table import FeatureTableStream
 
@@ -76,6 +79,31 @@ def training_set(spark, a) -> None:
     jobs.build_training_set(textio.read_feature_table(spark, a.input), a.out, a.label, a.proportion)
 
 
+def install_training_set(spark, a) -> None:
+    a.till_day = a.cutoff + dt.timedelta(days=a.days_after)
+    a.num_days = a.days_before + a.days_after
+    jobs.install_training_set(_sources(spark, a), a.app, a.cutoff, a.days_before, a.days_after, a.out)
+
+
+def top_apps(spark, a) -> None:
+    log = tables.read_device_log(spark, a.device_log, window_bounds(a.till_day, a.num_days))
+    jobs.build_top_app_dictionary(log, a.out, a.size)
+
+
+def train_weights(spark, a) -> None:
+    checkpoint_root(spark)
+    # Labels and fitting read the table several times: parse the text once.
+    features = textio.read_feature_table(spark, a.features).checkpoint(eager=True)
+    jobs.train_weights(training.label_seeds(features, dicts.read_text_lines(spark, a.seeds)), a.num_features, a.out)
+
+
+def audience(spark, a) -> None:
+    weights = dicts.parse_model_weights(dicts.number_lines(spark, a.model))
+    best = scoring.top_k_devices(scoring.score_devices(textio.read_feature_table(spark, a.features), weights), a.size)
+    registry, prefixes = tables.read_registry(spark, a.registry), dicts.read_text_lines(spark, a.prefixes)
+    jobs.export_audience_identifiers(best, registry, prefixes, a.out)
+
+
 def describe(spark, a) -> None:
     # The reports read the table several times: parse the text once.
     checkpoint_root(spark)
@@ -152,14 +180,17 @@ def parser() -> argparse.ArgumentParser:
         c.set_defaults(run=fn)
         return c
 
+    def add_sources(c) -> None:
+        c.add_argument("--device-log", nargs="+", required=True, help="one dataset, or the ta, ad and ga datasets")
+        for name in ("--location-log", "--app-tags", "--aois", "--models", "--out"):
+            c.add_argument(name, required=True)
+        c.add_argument("--bare-folders", action="store_true", help="the logs lie in folders named 2026-06-29, ...")
+
     c = cmd("build-features", build_features, "logs of a day window -> feature table")
-    c.add_argument("--device-log", nargs="+", required=True, help="one dataset, or the ta, ad and ga datasets")
-    for name in ("--location-log", "--app-tags", "--aois", "--models", "--out"):
-        c.add_argument(name, required=True)
+    add_sources(c)
     c.add_argument("--till-day", type=_day, required=True)
     c.add_argument("--num-days", type=int, required=True)
     c.add_argument("--files", type=int, default=None)
-    c.add_argument("--bare-folders", action="store_true", help="the logs lie in folders named 2026-06-29, ...")
     c.add_argument(
         "--package-hash", choices=sorted(PACKAGE_HASHES), default="md5-60",
         help="hash of running package names; must match the apps keys and the app dictionaries",
@@ -185,6 +216,30 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--label", type=int, required=True)
     c.add_argument("--proportion", type=float, required=True)
 
+    c = cmd("install-training-set", install_training_set, "devices that did or did not take up an app -> one LibSVM file")
+    add_sources(c)
+    c.add_argument("--app", type=int, required=True, help="hash of the target app")
+    c.add_argument("--cutoff", type=_day, required=True, help="last day of the features; labels come from later days")
+    c.add_argument("--days-before", type=int, default=30)
+    c.add_argument("--days-after", type=int, default=30)
+
+    c = cmd("top-apps", top_apps, "the most common apps of a window, as the dictionary for top-app encoding")
+    for name in ("--device-log", "--out"):
+        c.add_argument(name, required=True)
+    c.add_argument("--till-day", type=_day, required=True)
+    c.add_argument("--num-days", type=int, required=True)
+    c.add_argument("--size", type=int, default=TOP_APPS)
+
+    c = cmd("train-weights", train_weights, "feature table and seeds -> weight file of a look-alike model")
+    for name in ("--features", "--seeds", "--out"):
+        c.add_argument(name, required=True)
+    c.add_argument("--num-features", type=int, required=True, help="lines of the weight file: the largest feature index")
+
+    c = cmd("audience", audience, "the best devices of a model as lists of MACs, IMEIs and advertising ids")
+    for name in ("--features", "--model", "--registry", "--prefixes", "--out"):
+        c.add_argument(name, required=True)
+    c.add_argument("--size", type=int, default=1000)
+
     c = cmd("describe", describe, "record count, feature and pair reports")
     for name in ("--input", "--out"):
         c.add_argument(name, required=True)

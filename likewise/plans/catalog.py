@@ -633,15 +633,7 @@ def train_lookalike_weights(spark: SparkSession, data_dir: str, till_day: Day =
     """Weights fitted on the non-held-out rows, written as a weight file
     (line n = feature n) and read back with the scorer's reader."""
     fit, _ = training.split_holdout(_labelled(spark, data_dir, till_day, num_days))
-    weights = training.logistic_weights(fit, _n_features(spark, data_dir)).checkpoint(eager=True)
-    out = run_dir(spark, "weights")
-    textio.write_lines(
-        weights.select("feature", F.col("weight").cast("string").alias("value")),
-        out,
-        num_files=1,
-        sort_within=[F.col("feature")],
-    )
-    return dicts.parse_model_weights(textio.numbered_file_lines(spark, out))
+    return jobs.train_weights(fit, _n_features(spark, data_dir), run_dir(spark, "weights"))
 
 
 def seed_lookalike_audience(spark: SparkSession, data_dir: str, till_day: Day = None, num_days: int = STANDARD_DAYS) -> DataFrame:

@@ -19,6 +19,7 @@ from likewise.functions.hashing import package_hash
 from likewise.operators import activity, audience, coverage, encode, extract, scoring, seeds, sets, stats, training
 from likewise.operators.joins import all_fit_broadcast, lookup_join
 from likewise.plans.feature_build import STANDARD_DAYS, FeatureSources, feature_table, window_days
+from likewise.sources import dictionaries as dicts
 from likewise.sources import tables, textio
 from likewise.sources.store import FAMILIES, DailyStore
 from likewise.sources.window import day_list, keep_days, scan_day_window
@@ -286,6 +287,18 @@ def install_training_set(
     return lines
 
 
+def train_weights(labelled: DataFrame, n_features: int, out_path: str) -> DataFrame:
+    """Fit weights on ``device_id, features, label`` rows and write them as a weight file (line n = feature n).
+
+    Returns them as the scorer reads them from that file.
+    """
+    checkpoint_root(labelled.sparkSession)
+    weights = training.logistic_weights(labelled, n_features).checkpoint(eager=True)
+    lines = weights.select("feature", F.col("weight").cast("string").alias("value"))
+    textio.write_lines(lines, out_path, num_files=1, sort_within=[F.col("feature")])
+    return dicts.parse_model_weights(textio.numbered_file_lines(labelled.sparkSession, out_path))
+
+
 def export_audience_identifiers(audience_rows: DataFrame, registry: DataFrame, prefixes: DataFrame, out_dir: str) -> DataFrame:
     """Write an audience's MACs, IMEIs and advertising ids as one list each; returns them with their devices."""
     checkpoint_root(registry.sparkSession)

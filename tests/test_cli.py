@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from compare import spark_rows
 
 from likewise import cli
-from likewise.plans import catalog
+from likewise.plans import campaigns, catalog
 from likewise.sources import textio
 
 
@@ -41,8 +43,6 @@ def test_build_score_describe(spark, data_root, scratch_dir):
 
 
 def test_stream_command_once_then_resume(spark, scratch_dir):
-    import datetime as dt
-
     from pyspark.sql import functions as F
 
     from likewise import schemas
@@ -76,3 +76,55 @@ def test_activity_reads_a_log_without_source_and_odd_log_counts_are_rejected(spa
             "build-features", "--device-log", "a", "b", "--location-log", "c", "--app-tags", "d", "--aois", "e",
             "--models", "f", "--till-day", till, "--num-days", "1", "--out", f"{scratch_dir}/none",
         ])
+
+
+def test_seed_programs(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.001"
+
+    def text(name: str, column: str = "value") -> str:
+        spark.read.parquet(f"{folder}/{name}.parquet").selectExpr(f"{column} AS value").write.text(f"{scratch_dir}/{name}")
+        return f"{scratch_dir}/{name}"
+
+    def lines(name: str) -> list[str]:
+        return sorted(r.value for r in spark.read.text(f"{scratch_dir}/{name}").collect())
+
+    features = f"{scratch_dir}/features"
+    textio.write_lines(textio.features_to_text(catalog.standard_feature_table(spark, folder)), features)
+    prefixes, registry = text("mac_prefixes"), f"{folder}/device_registry.parquet"
+    cli.main(["filter-macs", "--input", text("raw_identifiers"), "--prefixes", prefixes, "--out", f"{scratch_dir}/macs"])
+    cli.main(["resolve-ids", "--column", "mac", "--registry", registry, "--input", f"{scratch_dir}/macs", "--out", f"{scratch_dir}/ids"])
+    # A text list ends its lines at a carriage return, which makes a few more lines match.
+    assert set(lines("ids")) >= {r.device_id for r in catalog.seed_macs_to_devices(spark, folder).collect()} != set()
+    cli.main(["match-seeds", "--seeds", f"{scratch_dir}/ids", "--features", features, "--out", f"{scratch_dir}/matched"])
+    cli.main(["training-set", "--input", f"{scratch_dir}/matched", "--out", f"{scratch_dir}/lines", "--label", "1", "--proportion", "1"])
+    matched = [r.split("\t") for r in lines("matched")]
+    assert {m[0] for m in matched} <= set(lines("ids"))
+    assert lines("lines") == sorted("+1 " + " ".join(f"{f}:1" for f in m[1].split()) for m in matched) != []
+
+    cli.main(["train-weights", "--features", features, "--seeds", text("seed_list"), "--num-features", "261", "--out", f"{scratch_dir}/weights"])
+    assert len(lines("weights")) == 261
+    model = _to_text(spark, folder, "model_weights", f"{scratch_dir}/model")
+    cli.main(["audience", "--features", features, "--model", model, "--registry", registry, "--prefixes", prefixes, "--out", f"{scratch_dir}/audience"])
+    want = campaigns.export_audience_identifiers(spark, folder).collect()
+    assert {t: lines(f"audience/{t}") for t in ("mac", "imei", "idfa")} == {
+        t: sorted(r.value for r in want if r.type == t) for t in ("mac", "imei", "idfa")
+    }
+
+
+def test_programs_on_logs(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.001"
+    till = catalog._till(spark, folder)
+    dictionaries = [x for n, a in (("app_tag_dict", "--app-tags"), ("aoi_dict", "--aois"), ("model_dict", "--models"))
+                    for x in (a, _to_text(spark, folder, n, f"{scratch_dir}/{n}"))]
+    want = campaigns.install_training_set(spark, folder).collect()
+    app = catalog.read_top_app_dictionary(spark, folder).orderBy("features").first().key
+    cli.main([
+        "install-training-set", "--device-log", f"{folder}/device_log.parquet", "--location-log", f"{folder}/location_log.parquet", *dictionaries,
+        "--app", str(app), "--cutoff", str(till - dt.timedelta(days=30)), "--out", f"{scratch_dir}/installs",
+    ])
+    assert sorted(r.value for r in spark.read.text(f"{scratch_dir}/installs").collect()) == sorted(r.line for r in want) != []
+    cli.main([
+        "top-apps", "--device-log", f"{folder}/device_log.parquet", "--till-day", str(till), "--num-days", "60", "--size", "20",
+        "--out", f"{scratch_dir}/top",
+    ])
+    assert [int(r.value.split("\t")[0]) for r in spark.read.text(f"{scratch_dir}/top").collect()] == list(range(1, 21))

@@ -20,7 +20,7 @@ def trace_identifiers(
     carry it and ``with_features`` those among them with a feature row.
     """
     listed = lines.groupBy("value").agg(F.count("*").alias("lines"))
-    genuine = filter_genuine_macs(listed, prefixes).withColumn("_genuine", F.lit(True))
+    genuine = filter_genuine_macs(listed.select("value"), prefixes).withColumn("_genuine", F.lit(True))
     owned = (
         registry.select(F.col("deviceId").alias("device_id"), F.explode(column).alias("_mac"))
         .where(F.col("_mac").isNotNull())

@@ -4,18 +4,19 @@ A text is its words, in lower case, each followed by a space, and an end mark.
 Each byte is predicted from up to ``DEPTH`` bytes before it, as eight binary
 decisions. In every context and decision the Krichevsky-Trofimov estimate of the
 training texts is mixed with that of all longer contexts, weighted by how well
-each explains the training texts. (For contexts shorter than a tree's name, the
-longer ones are those of the name's length.)
+each explains the training texts.
 
 Neither the contexts nor the vocabulary have to fit anywhere as a whole.
 Documents are dealt into blocks. A block sends its distinct contexts and words
-with counts to shards, shards add the blocks up, trees (contexts that share
-their last two bytes) turn counts into probabilities, and each block gets back
-values for just what its own texts contain.
+with counts to shards, and shards add the blocks up. Trees (contexts that share
+their last two bytes) first report how well they explain their counts, which
+weighs the shorter contexts, and then turn counts into probabilities. Each block
+gets back values for just what its own texts contain.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -58,13 +59,10 @@ def _kt(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out - np.log(np.pi)
 
 
-def mixtures(keys: np.ndarray, counts: np.ndarray, depth: int, top: int, stop: int, start: tuple | None = None) -> tuple:
-    """Mix the estimates of contexts of ``top`` to ``stop`` bytes for every key.
+def _levels(keys: np.ndarray, counts: np.ndarray, depth: int, top: int) -> list[tuple]:
+    """Keys, counts and places in the next shorter level for contexts of ``top`` to ``depth`` bytes.
 
-    A key holds the context, latest byte first, then the byte to predict; keys
-    ascend and share their first ``top`` context bytes. Returns two arrays (keys x
-    8 bits): the mixed probability so far of each bit and the weight left for
-    longer contexts. ``start`` has these two for the shorter contexts.
+    A key holds the context, latest byte first, then the byte to predict; keys ascend.
     """
     levels = [(keys, counts.astype(float), None)]
     for _ in range(depth - top):
@@ -72,42 +70,79 @@ def mixtures(keys: np.ndarray, counts: np.ndarray, depth: int, top: int, stop: i
         shorter, parent = np.unique(k >> np.uint64(16) << np.uint64(8) | k & np.uint64(255), return_inverse=True)
         levels[0] = (k, n, parent)
         levels.insert(0, (shorter, np.bincount(parent, n, len(shorter)), None))
-    done = np.zeros((len(keys), 8)) if start is None else start[0].copy()
-    left = np.ones((len(keys), 8)) if start is None else start[1].copy()
+    return levels
+
+
+def _weigh(levels: list[tuple], bit: int, deepest: np.ndarray | None = None) -> tuple[list[tuple], list[np.ndarray], np.ndarray]:
+    """Nodes of one bit by level, the weight of each node's own estimate, and the evidence of the shortest contexts.
+
+    Evidence is the log probability that a context and all longer ones give to the
+    counts; ``deepest`` has that of the longest contexts where they have longer ones.
+    """
+    found = []
+    for k, n, _ in levels:
+        first = np.ones(len(k), bool)
+        first[1:] = k[1:] >> np.uint64(8 - bit) != k[:-1] >> np.uint64(8 - bit)
+        node = np.cumsum(first) - 1
+        half = np.ones(len(k), bool)
+        half[1:] = k[1:] >> np.uint64(7 - bit) != k[:-1] >> np.uint64(7 - bit)
+        branch = np.cumsum(half) - 1
+        total, taken = np.bincount(node, n), np.bincount(branch, n)[branch]
+        found.append((node, first, total, taken, _kt(taken[first], total - taken[first])))
+    own = found[-1][4] if deepest is None else deepest[found[-1][1], bit]
+    weights = [np.ones(len(own))]
+    for i in range(len(levels) - 2, -1, -1):
+        deeper = found[i + 1]
+        below = np.bincount(found[i][0][levels[i + 1][2]][deeper[1]], own, len(found[i][4]))
+        weights.insert(0, 1 / (1 + np.exp(np.clip(below - found[i][4], -500, 500))))
+        own = np.logaddexp(found[i][4], below) - np.log(2)
+    return found, weights, own
+
+
+def evidence(keys: np.ndarray, counts: np.ndarray, depth: int, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys cut to ``top`` bytes of context, and the evidence of each one's node for every bit."""
+    levels = _levels(keys, counts, depth, top)
+    values = np.zeros((len(levels[0][0]), 8))
+    for bit in range(8):
+        found, _, own = _weigh(levels, bit)
+        values[:, bit] = own[found[0][0]]
+    return levels[0][0], values
+
+
+def mixtures(
+    keys: np.ndarray, counts: np.ndarray, depth: int, top: int, stop: int,
+    start: tuple | None = None, deepest: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Mix the estimates of contexts of ``top`` to ``stop`` bytes for every key.
+
+    Keys share their first ``top`` context bytes. Returns three arrays (keys x 8
+    bits): the mixed probability so far of each bit, the weight left for longer
+    contexts, and the estimate of the longest context that training met. ``start``
+    has these for the shorter contexts, ``deepest`` the evidence of the keys if
+    their contexts have longer ones.
+    """
+    levels = _levels(keys, counts, depth, top)
+    start = start or (np.zeros((len(keys), 8)), np.ones((len(keys), 8)), np.full((len(keys), 8), 0.5))
+    done, left, last = (x.copy() for x in start)
+    at = [np.arange(len(keys))]
+    for _, _, parent in levels[:0:-1]:
+        at.insert(0, parent[at[0]])
     for bit in range(8):
-        found = []
-        for k, n, _ in levels:
-            first = np.ones(len(k), bool)
-            first[1:] = k[1:] >> np.uint64(8 - bit) != k[:-1] >> np.uint64(8 - bit)
-            node = np.cumsum(first) - 1
-            half = np.ones(len(k), bool)
-            half[1:] = k[1:] >> np.uint64(7 - bit) != k[:-1] >> np.uint64(7 - bit)
-            branch = np.cumsum(half) - 1
-            total, taken = np.bincount(node, n), np.bincount(branch, n)[branch]
-            found.append((node, first, total, taken, _kt(taken[first], total - taken[first])))
-        own = found[-1][4]
-        weights = [np.ones(len(own))]
-        for i in range(len(levels) - 2, -1, -1):
-            deeper = found[i + 1]
-            below = np.bincount(found[i][0][levels[i + 1][2]][deeper[1]], own, len(found[i][4]))
-            weights.insert(0, 1 / (1 + np.exp(np.clip(below - found[i][4], -500, 500))))
-            own = np.logaddexp(found[i][4], below) - np.log(2)
-        at = [np.arange(len(keys))]
-        for _, _, parent in levels[:0:-1]:
-            at.insert(0, parent[at[0]])
+        found, weights, _ = _weigh(levels, bit, deepest)
         for i in range(stop - top + 1):
             node, _, total, taken, _ = found[i]
             here = node[at[i]]
-            weight = np.where(total[here] > 0, left[:, bit] * weights[i][here], 0)
-            done[:, bit] += weight * (taken[at[i]] + 0.5) / (total[here] + 1)
-            left[:, bit] -= weight
-    return done, left
+            met = total[here] > 0
+            last[:, bit] = np.where(met, (taken[at[i]] + 0.5) / (total[here] + 1), last[:, bit])
+            weight = np.where(met, weights[i][here], 0)
+            done[:, bit] += left[:, bit] * weight * last[:, bit]
+            left[:, bit] *= 1 - weight
+    return done, left, last
 
 
-def _log10(done: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Log probability of whole bytes; contexts that training never met leave their weight to the others."""
-    met = 1 - left
-    return np.log10(np.where(met > 1e-12, done / np.maximum(met, 1e-12), 0.5)).sum(axis=1)
+def _log10(done: np.ndarray, left: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Log probability of whole bytes; contexts that training never met leave their weight to the longest it met."""
+    return np.log10(done + left * last).sum(axis=1)
 
 
 def _streams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -174,13 +209,24 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(shards)).astype(np.int64)
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    """Ascending keys as differences, which compress well."""
-    return np.diff(keys, prepend=np.uint64(0)).tobytes()
+def _pack(values: np.ndarray) -> bytes:
+    """An array, compressed; sorted by place in the item first, since most high bytes are zero."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as differences, which are small."""
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(packed, np.uint64), dtype=np.uint64)
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(packed, np.uint64), dtype=np.uint64)
 
 
 def _counting(shards: int):
@@ -195,7 +241,7 @@ def _counting(shards: int):
                 counts.append(np.add.reduceat(learn[rows], first, dtype=np.int64))
         keys, counts = _added(keys, counts)
         shard = _shard(keys, shards)
-        rows = [(s, key[0].as_py(), _pack(keys[shard == s]), counts[shard == s].tobytes()) for s in np.unique(shard).tolist()]
+        rows = [(s, key[0].as_py(), _pack_keys(keys[shard == s]), _pack(counts[shard == s])) for s in np.unique(shard).tolist()]
         return pa.table(dict(zip(("shard", "block", "keys", "counts"), map(list, zip(*rows, strict=True)), strict=True)))
 
     return run
@@ -204,58 +250,68 @@ def _counting(shards: int):
 def _adding(key: tuple, table: pa.Table) -> pa.Table:
     """Counts over all blocks: the words of a shard in one row, its contexts in a row per tree."""
     keys, counts = _added(
-        [_unpack(k) for k in table["keys"].to_pylist()],
-        [np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()],
+        [_unpack_keys(k) for k in table["keys"].to_pylist()],
+        [_unpack(c, np.int64) for c in table["counts"].to_pylist()],
     )
     tree = np.where(keys < _WORD, keys >> np.uint64(8 * (DEPTH - TOP + 1)), np.uint64(1 << 32)).astype(np.int64)
     cuts = np.flatnonzero(np.concatenate([[True], tree[1:] != tree[:-1], [True]])) if len(tree) else np.zeros(1, int)
-    rows = []
-    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        symbols = np.bincount((keys[a:b] & np.uint64(255)).astype(int), counts[a:b], 256) if tree[a] < 1 << 32 else np.zeros(0)
-        present = np.unique(keys[a:b] & np.uint64(255)).astype(int) if len(symbols) else np.zeros(0, int)
-        rows.append({
-            "tree": int(tree[a]), "shard": key[0].as_py(), "keys": _pack(keys[a:b]), "counts": counts[a:b].tobytes(),
+    return pa.Table.from_pylist([
+        {
+            "tree": int(tree[a]), "shard": key[0].as_py(), "keys": _pack_keys(keys[a:b]), "counts": _pack(counts[a:b]),
             "tokens": int(counts[a:b].sum()), "types": int((counts[a:b] > 0).sum()),
-            "symbols": [{"byte": int(s), "n": int(symbols[s])} for s in present],
-        })
-    return pa.Table.from_pylist(rows, schema=_ADDED)
+        }
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True)
+    ], schema=_ADDED)
 
 
 _ADDED = pa.schema([
     ("tree", pa.int64()), ("shard", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("tokens", pa.int64()),
-    ("types", pa.int64()), ("symbols", pa.list_(pa.struct([("byte", pa.int64()), ("n", pa.int64())]))),
+    ("types", pa.int64()),
 ])
 
 
+def _tree_counts(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """A tree's keys by shard, and all of them with their counts."""
+    packed = [_unpack_keys(k) for k in table["keys"].to_pylist()]
+    return packed, *_added(packed, [_unpack(c, np.int64) for c in table["counts"].to_pylist()])
+
+
+def _explaining(key: tuple, table: pa.Table) -> pa.Table:
+    """How well a tree explains its counts: for each byte to predict, its count and the evidence of eight bits."""
+    _, keys, counts = _tree_counts(table)
+    shorter, values = evidence(keys, counts, DEPTH, TOP)
+    totals = np.bincount((keys & np.uint64(255)).astype(int), counts, 256)[(shorter & np.uint64(255)).astype(int)]
+    return pa.table({"keys": [shorter.tobytes()], "counts": [totals.tobytes()], "evidence": [values.tobytes()]})
+
+
 def _weighing(tops):
     """Probabilities of one tree's contexts; ``tops`` has the mixtures of contexts shorter than a tree's."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        shards, packed = table["shard"].to_pylist(), [_unpack(k) for k in table["keys"].to_pylist()]
-        keys, counts = _added(packed, [np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()])
-        known, done, left = tops.value
+        packed, keys, counts = _tree_counts(table)
+        known, *shorter = tops.value
         at = np.searchsorted(known, np.uint64(key[0].as_py() << 8) | keys & np.uint64(255))
-        scores = _log10(*mixtures(keys, counts, DEPTH, TOP, DEPTH, (done[at], left[at]))).astype(np.float32)
-        values = [scores[np.searchsorted(keys, k)].tobytes() for k in packed]
-        return pa.table({"shard": shards, "keys": [_pack(k) for k in packed], "values": values})
+        scores = _log10(*mixtures(keys, counts, DEPTH, TOP, DEPTH, tuple(x[at] for x in shorter))).astype(np.float32)
+        values = [_pack(scores[np.searchsorted(keys, k)]) for k in packed]
+        return pa.table({"shard": table["shard"], "keys": table["keys"], "values": values})
 
     return run
 
 
 def _answering(key: tuple, parts: pa.Table, values: pa.Table) -> pa.Table:
     """For each block of a shard, the values of its keys in their order: scores of contexts, counts of words."""
-    keys = [_unpack(k) for k in values["keys"].to_pylist()]
+    keys = [_unpack_keys(k) for k in values["keys"].to_pylist()]
     kinds = [np.float32 if k[0] < _WORD else np.int64 for k in keys]
-    found = [np.frombuffer(v, t).astype(np.float64) for v, t in zip(values["values"].to_pylist(), kinds, strict=True)]
+    found = [_unpack(v, t).astype(np.float64) for v, t in zip(values["values"].to_pylist(), kinds, strict=True)]
     keys, found = np.concatenate(keys), np.concatenate(found)
     order = np.argsort(keys)
     keys, found = keys[order], found[order]
     scores, counts = [], []
     for packed in parts["keys"].to_pylist():
-        own = _unpack(packed)
+        own = _unpack_keys(packed)
         value = found[np.searchsorted(keys, own)]
-        scores.append(value[own < _WORD].astype(np.float32).tobytes())
-        counts.append(value[own >= _WORD].astype(np.int64).tobytes())
+        scores.append(_pack(value[own < _WORD].astype(np.float32)))
+        counts.append(_pack(value[own >= _WORD].astype(np.int64)))
     return pa.table({"block": parts["block"], "shard": parts["shard"], "scores": scores, "counts": counts})
 
 
@@ -267,7 +323,7 @@ def _scoring(shards: int):
         keys = np.unique(np.concatenate([own for _, found in batches for own, _, _ in found]))
         shard, value = _shard(keys, shards), np.zeros(len(keys))
         for s, scores, counts in zip(*(answers[c].to_pylist() for c in ("shard", "scores", "counts")), strict=True):
-            value[shard == s] = np.concatenate([np.frombuffer(scores, np.float32), np.frombuffer(counts, np.int64)])
+            value[shard == s] = np.concatenate([_unpack(scores, np.float32), _unpack(counts, np.int64)])
         out = []
         for batch, found in batches:
             n = batch.num_rows
@@ -279,6 +335,7 @@ def _scoring(shards: int):
                 "doc_id": batch.column("doc_id"), "learn": batch.column("learn"),
                 "n_tokens": np.bincount(words, minlength=n), "n_known": np.bincount(words, count > 0, n).astype(np.int64),
                 "log_counts": np.bincount(words, np.log10(count + 1), n), "score": np.bincount(rows, score, n),
+                "n_bytes": np.bincount(rows, minlength=n),
             }))
         return pa.concat_tables(out)
 
@@ -291,8 +348,8 @@ def score_documents(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYT
     ``docs`` needs doc_id and text (null: empty). Returns one row per row of it:
     doc_id, learn, n_tokens (words and the end mark), n_known (tokens that occur
     in training texts), train_tokens, base_score (log10 probability by token
-    frequencies, one added to each) and score (log10 probability by the context
-    tree). A null ``learn`` counts as false. If there is nothing to learn from,
+    frequencies, one added to each), score (log10 probability by the context
+    tree) and bits_per_byte (its code length; spaces and the end mark count). A null ``learn`` counts as false. If there is nothing to learn from,
     every bit has probability one half.
     """
     checkpoint_root(docs.sparkSession)
@@ -306,16 +363,21 @@ def score_documents(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYT
     parts = blocks.applyInArrow(_counting(shards), "shard bigint, block bigint, keys binary, counts binary").checkpoint()
     added = parts.groupBy("shard").applyInArrow(
         _adding,
-        "tree bigint, shard bigint, keys binary, counts binary, tokens bigint, types bigint, symbols array<struct<byte:bigint,n:bigint>>",
+        "tree bigint, shard bigint, keys binary, counts binary, tokens bigint, types bigint",
     ).checkpoint()
     is_word = F.col("tree") == 1 << 32
     total = added.filter(is_word).agg(F.sum("tokens"), F.sum("types")).first()
     tokens, types = total[0] or 0, total[1] or 0
-    # Two bytes of context and the next: at most 2^24 rows, some ten thousand in practice.
-    pairs = added.filter(~is_word).select("tree", F.inline("symbols")).groupBy("tree", "byte").agg(F.sum("n").alias("n")).toArrow()
-    known, counts = _added([(pairs["tree"].to_numpy() * 256 + pairs["byte"].to_numpy()).astype(np.uint64)], [pairs["n"].to_numpy()])
-    tops = docs.sparkSession.sparkContext.broadcast((known, *mixtures(known, counts, TOP, 0, TOP - 1)))
-    scores = added.filter(~is_word).groupBy("tree").applyInArrow(_weighing(tops), "shard bigint, keys binary, values binary")
+    trees = added.filter(~is_word).groupBy("tree")
+    # Two bytes of context and the next: at most 2^24 keys, some ten thousand in practice.
+    tops = trees.applyInArrow(_explaining, "keys binary, counts binary, evidence binary").toArrow()
+    known, counts, below = (
+        np.frombuffer(b"".join(tops[c].to_pylist()), t) for c, t in (("keys", np.uint64), ("counts", float), ("evidence", float))
+    )
+    order = np.argsort(known)
+    known, counts, below = known[order], counts[order], below.reshape(-1, 8)[order]
+    tops = docs.sparkSession.sparkContext.broadcast((known, *mixtures(known, counts, TOP, 0, TOP - 1, deepest=below)))
+    scores = trees.applyInArrow(_weighing(tops), "shard bigint, keys binary, values binary")
     values = scores.union(added.filter(is_word).select("shard", "keys", F.col("counts").alias("values")))
     answers = parts.drop("counts").groupBy("shard").cogroup(values.groupBy("shard")).applyInArrow(
         _answering, "block bigint, shard bigint, scores binary, counts binary"
@@ -324,11 +386,13 @@ def score_documents(docs: DataFrame, learn: Column, block_bytes: int = BLOCK_BYT
         blocks.cogroup(answers.groupBy("block"))
         .applyInArrow(
             _scoring(shards),
-            "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, log_counts double, score double",
+            "doc_id bigint, learn boolean, n_tokens bigint, n_known bigint, log_counts double, score double, "
+            "n_bytes bigint",
         )
         .select(
             "doc_id", "learn", "n_tokens", "n_known", F.lit(tokens).cast("bigint").alias("train_tokens"),
             (F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(tokens + types + 1)))).alias("base_score"), "score",
+            (-F.col("score") / (math.log10(2) * F.col("n_bytes"))).alias("bits_per_byte"),
         )
     )
 
@@ -338,5 +402,6 @@ def document_scores(spark, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return score_documents(docs, ~held_out).select(
-        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score",
+        "bits_per_byte",
     )

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from likewise.llm.context_tree import DEPTH, TOP, score_documents
+from likewise.llm.context_tree import DEPTH, score_documents
 
 
 def _stream(text):
@@ -33,23 +33,17 @@ def _model(texts):
         if context:
             children[context[:-1], prefix].append(context)
     weight = {}
-    # Contexts shorter than TOP weigh the estimates of TOP bytes, not the whole trees below these.
-    for last, depths in ((DEPTH, range(TOP, DEPTH + 1)), (TOP, range(TOP))):
-        evidence = {}
-        for context, prefix in sorted(counts, key=lambda x: -len(x[0])):
-            if len(context) > last:
-                continue
-            a, b = counts[context, prefix]
-            own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
-            if len(context) == last:
-                evidence[context, prefix], share = own, 1.0
-            else:
-                below = sum(evidence[c, prefix] for c in children[context, prefix])
-                high = max(own, below)
-                evidence[context, prefix] = high + math.log((math.exp(own - high) + math.exp(below - high)) / 2)
-                share = 1 / (1 + math.exp(min(500, below - own)))
-            if len(context) in depths:
-                weight[context, prefix] = share
+    evidence = {}
+    for context, prefix in sorted(counts, key=lambda x: -len(x[0])):
+        a, b = counts[context, prefix]
+        own = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        if len(context) == DEPTH:
+            evidence[context, prefix], weight[context, prefix] = own, 1.0
+            continue
+        below = sum(evidence[c, prefix] for c in children[context, prefix])
+        high = max(own, below)
+        evidence[context, prefix] = high + math.log((math.exp(own - high) + math.exp(below - high)) / 2)
+        weight[context, prefix] = 1 / (1 + math.exp(min(500, below - own)))
     return counts, weight
 
 
@@ -59,14 +53,15 @@ def _score(model, text):
     for i in range(DEPTH, len(data)):
         bits = f"{data[i]:08b}"
         for k in range(8):
-            p, left = 0.0, 1.0
+            p, left, last = 0.0, 1.0, 0.5
             for d in range(DEPTH + 1):
                 node = data[i - d : i][::-1], bits[:k]
                 if node not in counts:
                     break
-                p += left * weight[node] * (counts[node][int(bits[k])] + 0.5) / (sum(counts[node]) + 1)
+                last = (counts[node][int(bits[k])] + 0.5) / (sum(counts[node]) + 1)
+                p += left * weight[node] * last
                 left *= 1 - weight[node]
-            out += math.log10(p / (1 - left) if left < 1 else 0.5)
+            out += math.log10(p + left * last)
     return out
 
 
@@ -90,6 +85,7 @@ def test_equals_direct_recursion(documents, block_bytes):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(tokens[w] > 0 for w in own), total)
         assert r.base_score == pytest.approx(base, rel=1e-9)
         assert r.score == pytest.approx(_score(model, t), rel=1e-5)
+        assert r.bits_per_byte == pytest.approx(-r.score / math.log10(2) / len(_stream(t)[1]))
 
 
 def test_odd_tables(documents):

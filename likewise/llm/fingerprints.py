@@ -22,6 +22,8 @@ from likewise.llm.words import mix, slices, text_bytes
 BUCKETS = 256
 # Documents per range when neighbours are looked up.
 RANGE_ROWS = 4000
+# One row per range is sent to all executors; larger tables get longer ranges.
+MAX_RANGES = 1_000_000
 # Places of a triplet's bytes in the window, each kind with its own table of random bytes.
 _TRIPLETS = [(0, 1, 2), (0, 1, 3), (0, 2, 4)]
 _TABLES = (mix(np.arange(9 * 256)) >> np.uint64(56)).astype(np.uint8).reshape(3, 3, 256)
@@ -116,20 +118,21 @@ def with_following(docs: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:
     cuts = [i / 128 for i in range(129)]
     n, found = docs.agg(F.count("*"), F.percentile_approx("doc_id", cuts, 10_000)).first()
     found = sorted(set(found or [0]))
-    splits = max(1, -(-n // (range_rows * len(found))))
+    splits = max(1, min(-(-n // (range_rows * len(found))), MAX_RANGES // len(found)))
     quantile = _range_of(F.col("doc_id"), found[1:])
     lows = F.array(*map(F.lit, found))
     widths = F.array(*[F.lit(float(max(1, b - a))) for a, b in zip(found, [*found[1:], found[-1] + 1], strict=True)])
     part = (F.col("doc_id").cast("double") - F.get(lows, quantile)) / F.get(widths, quantile) * splits
     at = quantile * splits + F.least(F.greatest(F.floor(part), F.lit(0)), F.lit(splits - 1))
     ranged = docs.withColumn("range", at.cast("int"))
-    # One row per range; the range before the first is the last.
-    firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("doc_id"))
-    order = Window.orderBy("range")
-    last = firsts.agg(F.max("range").alias("last"))
-    firsts = firsts.withColumn("before", F.lag("range").over(order)).crossJoin(F.broadcast(last)).select(
-        "doc_id", F.coalesce("before", "last").alias("before")
-    )
+    # One row per range, with the range before it. Before the first of a quantile comes the last of
+    # the quantile before, and before the very first the very last.
+    firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("doc_id")).withColumn("quantile", F.floor(F.col("range") / splits))
+    ends = firsts.groupBy("quantile").agg(F.max("range").alias("end"))
+    earlier = F.coalesce(F.lag("end").over(Window.orderBy("quantile")), F.max("end").over(Window.partitionBy(F.lit(0))))
+    ends = ends.select("quantile", earlier.alias("earlier"))
+    before = F.lag("range").over(Window.partitionBy("quantile").orderBy("range"))
+    firsts = firsts.join(F.broadcast(ends), "quantile").select("doc_id", F.coalesce(before, "earlier").alias("before"))
     sent = (
         ranged.join(F.broadcast(firsts), "doc_id", "left")
         .select("doc_id", "text", F.explode(F.array_compact(F.array(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -255,6 +256,21 @@ def test_streamed_feature_table_matches_the_batch_build(spark, scratch_dir):
     )
     assert _rows(rare.read()) == want
 
+    # Later files (made up): a late row of one device, then the log that completes day 2.
+    built = []
+    write = stream._write_version
+    stream._write_version = lambda days, changed: (built.append(changed and _rows(changed)), write(days, changed))
+    late = [("d2", [], {9: 1}, ("M",), DAYS[0], "ad"), ("d4", [], {7: 1}, ("M",), DAYS[1], "ga")]
+    for row, changed in zip(late, (["d2"], ["d1", "d2", "d4"]), strict=True):
+        more = spark.createDataFrame([row], schemas.DEVICE_LOG)
+        more.write.mode("append").partitionBy("day").parquet(f"{scratch_dir}/devices")
+        src = replace(src, device_log=src.device_log.union(more))
+        stream.start_device_stream(f"{scratch_dir}/devices", f"{scratch_dir}/ck-d").awaitTermination()
+        assert built.pop() == [(d,) for d in changed] and not built
+        assert _rows(stream.read()) == _rows(feature_table(src, DAYS[1], 2))
+    stream.refresh()
+    assert built == [None] and _rows(stream.read()) == _rows(feature_table(src, DAYS[1], 2))
+
 
 def test_build_over_a_window_without_aligned_days_is_empty(spark, data_root, scratch_dir):
     from likewise.plans import jobs

@@ -28,6 +28,11 @@ def test_window_reaches_the_scan(spark, folder):
     assert "PushedFilters: [IsNotNull(day), GreaterThanOrEqual(day," in plan
 
 
+def test_daily_sets_are_shuffled_whole_and_once(spark, folder):
+    plan = _plan(catalog.daily_app_sets(spark, folder))
+    assert "Generate" not in plan and plan.count("hashpartitioning(") == 1
+
+
 def test_model_extraction_reads_only_the_model_field(spark, folder):
     plan = _plan(catalog.extract_models(spark, folder))
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]

@@ -43,3 +43,12 @@ def test_moves(spark, scratch_dir):
     assert store.till_day == day[4] and found() == {"a": [("v", 3), ("x", 2)], "b": [("w", 4)]}
     store.move(daily(), day[6])  # no logs
     assert found() == {"b": [("w", 4)]}
+
+
+def test_a_move_writes_only_the_new_day(spark, scratch_dir):
+    store = PeriodStore(spark, scratch_dir, 3)
+    for n, devices in ((1, "abc"), (2, "a")):
+        day = dt.date(2024, 5, n)
+        store.move({"aoi": spark.createDataFrame([(d, day, ["x"]) for d in devices], DAILY)}, day)
+    written = spark.read.parquet(f"{scratch_dir}/sets").groupBy("layer").count().collect()
+    assert {r.layer: r["count"] for r in written} == {0: 3, 1: 1}

@@ -272,6 +272,21 @@ def test_streamed_feature_table_matches_the_batch_build(spark, scratch_dir):
     assert built == [None] and _rows(stream.read()) == _rows(feature_table(src, DAYS[1], 2))
 
 
+def test_many_changed_devices_are_not_picked_out(spark, scratch_dir, monkeypatch):
+    from likewise.streaming import feature_table
+
+    # Made-up dictionaries and sets of two devices that a new batch changes.
+    words = spark.createDataFrame([(str(n), [n]) for n in (7, 8, 9)], "key string, features array<int>")
+    tags = words.withColumn("key", F.col("key").cast("bigint"))
+    stream = feature_table.FeatureTableStream(spark, scratch_dir, tags, words, words, DAYS[0], 1)
+    stream._built_days = []
+    stream.app.write_batch(_daily(spark), 1)
+    stream._new_batches = [(stream.app, 1)]
+    assert _rows(stream._changed(DAYS)) == [("d1",), ("d2",)]
+    monkeypatch.setattr(feature_table, "MAX_CHANGED", 1)
+    assert stream._changed(DAYS) is None
+
+
 def test_build_over_a_window_without_aligned_days_is_empty(spark, data_root, scratch_dir):
     from likewise.plans import jobs
     from likewise.plans.feature_build import FeatureSources

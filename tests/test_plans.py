@@ -3,8 +3,11 @@ predicates, pruned columns and distributed ranking."""
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from likewise.operators import activity, extract
 from likewise.plans import catalog
 
 
@@ -94,3 +97,11 @@ def test_ad_event_time_bounds_reach_the_scan(spark, folder):
 
     every_day = sorted(map(tuple, activity.active_hours(events).where(F.col("day") == day).collect()))
     assert one_day == every_day
+
+
+def test_apps_are_counted_in_small_tasks(spark, folder, monkeypatch):
+    log = catalog._device_log(spark, folder)
+    monkeypatch.setattr(extract, "ROWS_PER_TASK", log.count() // 50)
+    for rows in (activity.counted_apps(log),):
+        tasks = [int(n) for n in re.findall(r"hashpartitioning\(device_id#\d+, (\d+)\)", _plan(rows))]
+        assert len(tasks) == 1 and tasks[0] >= 50

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from likewise.operators import activity, extract
+from likewise.operators import activity, coverage, extract
 from likewise.plans import catalog
 
 
@@ -102,6 +102,6 @@ def test_ad_event_time_bounds_reach_the_scan(spark, folder):
 def test_apps_are_counted_in_small_tasks(spark, folder, monkeypatch):
     log = catalog._device_log(spark, folder)
     monkeypatch.setattr(extract, "ROWS_PER_TASK", log.count() // 50)
-    for rows in (activity.counted_apps(log),):
+    for rows in (activity.counted_apps(log), coverage.app_mentions(log)):
         tasks = [int(n) for n in re.findall(r"hashpartitioning\(device_id#\d+, (\d+)\)", _plan(rows))]
         assert len(tasks) == 1 and tasks[0] >= 50

@@ -72,6 +72,13 @@ def test_unfinished_write_is_not_complete_and_temp_files_are_skipped(spark, scra
     assert _rows(store.read("app")) == _rows(daily.where(F.col("day").isin(DAYS[:2])).select("device_id", "day", "items"))
 
 
+def test_daily_sets_are_stored_without_another_shuffle(spark, scratch_dir):
+    store, models = DailyStore(spark, scratch_dir), sets.daily_model_sets(extract.extract_models(_log(spark)))
+    for family, daily in (("app", _daily(spark)), ("model", models)):
+        plan = store._slotted(family, daily, {day: 0 for day in DAYS})._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1 and "Exchange hashpartitioning(day" in plan
+
+
 def _files(folder):
     """Every Parquet file below a folder, hidden and temporary ones included, with its devices."""
     found = {}

@@ -14,6 +14,7 @@ from likewise import schemas
 from likewise.operators import extract, sets
 from likewise.sources.store import DailyStore
 from likewise.streaming import active_hours, daily_sets
+from likewise.streaming.sinks import PartialSetSink
 
 DAYS = [dt.date(2024, 3, d) for d in (1, 2, 3)]
 
@@ -79,6 +80,20 @@ def test_daily_sets_are_stored_without_another_shuffle(spark, scratch_dir):
         assert plan.count("Exchange ") == 1 and "Exchange hashpartitioning(day" in plan
 
 
+def test_streamed_app_sets_are_never_split_into_a_row_per_app(spark, scratch_dir, monkeypatch):
+    _log(spark).write.parquet(f"{scratch_dir}/landing")
+    plans, write = [], PartialSetSink.write_batch
+
+    def record(sink, partial, batch_id):
+        plans.append(partial._jdf.queryExecution().executedPlan().toString())
+        write(sink, partial, batch_id)
+
+    monkeypatch.setattr(PartialSetSink, "write_batch", record)
+    daily_sets.start_daily_app_sets(spark, f"{scratch_dir}/landing", f"{scratch_dir}/sink", f"{scratch_dir}/ckpt").awaitTermination()
+    assert len(plans) == 1 and "Generate" not in plans[0]
+    assert _rows(daily_sets.read_daily_app_sets(spark, f"{scratch_dir}/sink")) == _rows(_daily(spark))
+
+
 def _files(folder):
     """Every Parquet file below a folder, hidden and temporary ones included, with its devices."""
     found = {}
